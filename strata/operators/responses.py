@@ -82,8 +82,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return responses.select(
         "response_id",
         F.when(ok, F.lit("ok")).otherwise(failure_reason(F.col("http_status"), F.col("body"))).alias("status"),
-        F.when(ok, F.coalesce(F.size(page["data"]), F.lit(0))).cast("int").alias("n_posts"),
-        F.when(ok, F.coalesce(F.size(page["includes"]["users"]), F.lit(0))).cast("int").alias("n_users"),
+        F.when(ok, F.coalesce(F.array_size(page["data"]), F.lit(0))).cast("int").alias("n_posts"),
+        F.when(ok, F.coalesce(F.array_size(page["includes"]["users"]), F.lit(0))).cast("int").alias("n_users"),
         F.when(ok, page["meta"]["next_token"]).alias("next_token"),
     )
 
@@ -127,7 +127,7 @@ def fetch_chain_audit(responses: DataFrame) -> DataFrame:
         .agg(
             F.max_by(
                 F.struct(
-                    F.coalesce(F.size(F.col("page.data")), F.lit(0)).alias("n_posts"),
+                    F.coalesce(F.array_size(F.col("page.data")), F.lit(0)).alias("n_posts"),
                     F.col("page.meta.next_token").alias("next_token"),
                 ),
                 "fetched_at",
@@ -173,7 +173,7 @@ def daily_landing_summary(responses: DataFrame) -> DataFrame:
         .agg(
             F.max_by(
                 F.struct(
-                    F.coalesce(F.size(F.col("page.data")), F.lit(0)).alias("n_posts"),
+                    F.coalesce(F.array_size(F.col("page.data")), F.lit(0)).alias("n_posts"),
                     F.col("page.meta.next_token").alias("next_token"),
                 ),
                 "fetched_at",
