@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import markets
 from strata.session import scratch_path, use_utc
+from strata.sources.csv import CSV_OPTIONS
 from strata.sources.lake import write_partitions
 from strata.sources.tables import load
 
@@ -100,7 +101,7 @@ def market_daily_load(
         .distinct()
     )
     write_partitions(
-        rows, f"{target}/bars", ["ticker", "ds"], "csv", {"header": "true"}, requested=landed
+        rows, f"{target}/bars", ["ticker", "ds"], "csv", CSV_OPTIONS, requested=landed
     )
     catch_up = markets.missing_price_partitions(bars, symbols, start, end)
     catch_up.write.mode("overwrite").parquet(f"{target}/catch_up")
@@ -120,7 +121,7 @@ def price_range_export(
         .sortWithinPartitions("ticker", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", "true")
+        .options(**CSV_OPTIONS)
         .partitionBy("ticker")
         .csv(target)
     )
