@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from strata.operators import engagement, posts, responses
-from strata.session import use_utc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from strata.functions.payloads import SILVER_POST_COLUMNS
+from strata.operators import engagement, explore, posts, requests, responses, users
+from strata.plans import social as social_plans
+from strata.session import scratch_path, use_utc
+from strata.sources.bronze import read_bronze
+from strata.sources.lake import read_partitions, read_table, write_partitions, write_snapshot
 from strata.sources.tables import load
 
 
@@ -70,3 +78,194 @@ def bad_post_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def late_posts(spark: SparkSession, root: str) -> DataFrame:
     return posts.late_posts(_responses(spark, root))
+
+
+# ---- layered runs (Bronze, Silver, Gold) -------------------------------------------------------
+
+
+def _day_span(raw: DataFrame):
+    row = raw.agg(F.min("extract_date").alias("lo"), F.max("extract_date").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def _lake(spark: SparkSession, lake: str | None, name: str) -> str:
+    return lake or scratch_path(spark, name)
+
+
+def land_bronze_pages(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Land the responses as Bronze (kept pages by search day, failures quarantined) and return
+    Bronze as read back from storage."""
+    target = _lake(spark, lake, "social-lake")
+    social_plans.land_bronze(_responses(spark, root), target)
+    return read_bronze(spark, f"{target}/bronze").select(
+        "topic_id", "extract_date", "fetch_id", "page_no", "fetched_at", "body"
+    )
+
+
+def _landed(spark: SparkSession, root: str, lake: str | None, name: str):
+    raw = _responses(spark, root)
+    target = _lake(spark, lake, name)
+    social_plans.land_bronze(raw, target)
+    return raw, target
+
+
+def bronze_to_silver(spark: SparkSession, root: str, process_date=None, lake: str | None = None) -> DataFrame:
+    """Incremental Silver run for one processing date (default: the latest search day); returns
+    the Silver tweet partition as written."""
+    raw, target = _landed(spark, root, lake, "social-lake")
+    day = process_date or _day_span(raw)[1]
+    social_plans.bronze_to_silver(spark, f"{target}/bronze", f"{target}/silver", day)
+    tweets = social_plans.read_silver_tweets(spark, f"{target}/silver")
+    return tweets.where(F.col("process_date") == F.lit(day).cast("date")).drop("process_date")
+
+
+def bronze_to_silver_cumulative(spark: SparkSession, root: str, process_date=None, lake: str | None = None) -> DataFrame:
+    """Cumulative Silver run: every Bronze day up to the processing date copied into one new
+    partition, each row keeping its page's extract_date."""
+    raw, target = _landed(spark, root, lake, "social-lake")
+    day = process_date or _day_span(raw)[1]
+    social_plans.bronze_to_silver(spark, f"{target}/bronze", f"{target}/silver", day, mode="cumulative")
+    schema = T.StructType([*social_plans.SILVER_TWEET_SCHEMA.fields[:-1], T.StructField("extract_date", T.DateType()), T.StructField("process_date", T.DateType())])
+    tweets = social_plans.read_silver_tweets(spark, f"{target}/silver", schema=schema)
+    return tweets.where(F.col("process_date") == F.lit(day).cast("date")).drop("process_date")
+
+
+def silver_users(spark: SparkSession, root: str, process_date=None, lake: str | None = None) -> DataFrame:
+    """The Silver user partition of one processing date (default: the latest search day)."""
+    raw, target = _landed(spark, root, lake, "social-lake")
+    day = process_date or _day_span(raw)[1]
+    social_plans.bronze_to_silver(spark, f"{target}/bronze", f"{target}/silver", day)
+    users = read_table(spark, f"{target}/silver/user", social_plans.SILVER_USER_SCHEMA)
+    return users.where(F.col("process_date") == F.lit(day).cast("date")).drop("process_date")
+
+
+def silver_to_gold(spark: SparkSession, root: str, process_date=None, lake: str | None = None) -> DataFrame:
+    """Gold run: incremental Silver for every search day up to the processing date (one job),
+    then the Gold snapshot of that date, read back."""
+    raw, target = _landed(spark, root, lake, "social-lake")
+    day = process_date or _day_span(raw)[1]
+    social_plans.bronze_to_silver_all_days(spark, target, end=day)
+    social_plans.silver_to_gold(spark, f"{target}/silver", f"{target}/gold", day)
+    return social_plans.read_gold(spark, f"{target}/gold", day).drop("process_date")
+
+
+def social_daily_backfill(spark: SparkSession, root: str, start=None, end=None, lake: str | None = None) -> DataFrame:
+    """Extract, Silver and Gold for [start, end] (default: every search day) in one go."""
+    raw = _responses(spark, root)
+    if start is None or end is None:
+        lo, hi = _day_span(raw)
+        start, end = start or lo, end or hi
+    return social_plans.daily_backfill(spark, raw, _lake(spark, lake, "social-lake"), start, end)
+
+
+def cumulative_gold_replay(spark: SparkSession, root: str, start=None, end=None, lake: str | None = None) -> DataFrame:
+    """Replay daily cumulative runs over [start, end] (default: every search day) and return the
+    last Gold snapshot, with its repeated counting."""
+    raw, target = _landed(spark, root, lake, "social-lake")
+    if start is None or end is None:
+        lo, hi = _day_span(raw)
+        start, end = start or lo, end or hi
+    return social_plans.cumulative_replay(spark, target, start, end)
+
+
+def read_silver_partitions(spark: SparkSession, root: str, dates=None, lake: str | None = None) -> DataFrame:
+    """Write incremental Silver for every day, then read only the listed process_date partitions
+    (default: all of them)."""
+    raw, target = _landed(spark, root, lake, "social-lake")
+    social_plans.bronze_to_silver_all_days(spark, target)
+    silver = f"{target}/silver/tweet"
+    if dates is None:
+        df = read_table(spark, silver, social_plans.SILVER_TWEET_SCHEMA)
+    else:
+        df = read_partitions(spark, silver, "process_date", dates, social_plans.SILVER_TWEET_SCHEMA)
+    return df.select("process_date", "id", "author_id", "created_at", "like_count")
+
+
+def gold_snapshot_roundtrip(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Write daily engagement as a JSON Lines snapshot (null fields omitted) and read it back typed."""
+    gold = daily_engagement(spark, root)
+    target = _lake(spark, lake, "gold-roundtrip")
+    snapshot_day = _day_span(_responses(spark, root))[1]
+    write_snapshot(gold, target, "process_date", snapshot_day)
+    return social_plans.read_gold(spark, target, snapshot_day).drop("process_date")
+
+
+# ---- users, keyed posts, search ----------------------------------------------------------------
+
+
+def user_profiles_latest(spark: SparkSession, root: str) -> DataFrame:
+    return users.user_profiles_latest(users.user_occurrences(_responses(spark, root)))
+
+
+def user_history(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Spells of unchanged user names, written as the history table and returned."""
+    history = users.user_history(users.user_occurrences(_responses(spark, root)))
+    target = _lake(spark, lake, "user-history")
+    history.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def upsert_posts(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Keyed post table: day partials written idempotently by search day, then merged by id."""
+    target = _lake(spark, lake, "keyed-posts")
+    partials = posts.post_day_partials(posts.post_occurrences(_responses(spark, root)))
+    write_partitions(partials, f"{target}/partials", ["extract_date"], "parquet")
+    merged = posts.keyed_posts(spark.read.parquet(f"{target}/partials"))
+    merged.write.mode("overwrite").parquet(f"{target}/current")
+    return spark.read.parquet(f"{target}/current")
+
+
+def search_posts(spark: SparkSession, root: str, query: str | None = None, start=None, end=None) -> DataFrame:
+    """Kept posts matching every word of ``query`` (default: the first saved search's query) and
+    created within [start, end) (default: the whole searched span)."""
+    raw = _responses(spark, root)
+    if query is None or start is None or end is None:
+        row = raw.agg(
+            F.min_by("query", "topic_id").alias("q"), F.min("window_start").alias("lo"), F.max("window_end").alias("hi")
+        ).first()
+        query = query if query is not None else row["q"]
+        start, end = start or row["lo"], end or row["hi"]
+    return posts.search_posts(raw, query, start, end)
+
+
+def daily_engagement_by_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Daily engagement per saved search and creation date, with the search's label."""
+    daily = engagement.daily_engagement(posts.kept_posts(_responses(spark, root), "topic_id"), by=("topic_id",))
+    topics = load(spark, root, "search_topics").select("topic_id", "label")
+    return daily.join(topics, "topic_id", "left").select(
+        "topic_id", "label", "created_date", "n_tweets", "n_like", "n_quote", "n_reply", "n_retweet"
+    )
+
+
+def profile_post_columns(spark: SparkSession, root: str) -> DataFrame:
+    flat = posts.kept_posts(_responses(spark, root)).select(*SILVER_POST_COLUMNS)
+    return explore.profile_columns(flat)
+
+
+# ---- request planning --------------------------------------------------------------------------
+
+# Placeholder base of the search service; deployments pass their own.
+DEFAULT_SEARCH_BASE = "https://api.example.com"
+# Default planning horizon after the latest topic start, in weeks.
+DEFAULT_PLAN_WEEKS = 12
+
+
+def build_search_requests(spark: SparkSession, root: str, start=None, end=None, base_url: str = DEFAULT_SEARCH_BASE) -> DataFrame:
+    """Per-day search requests of the saved topics over [start, end] (default: from the first
+    topic start to twelve weeks after the last)."""
+    use_utc(spark)
+    topics = load(spark, root, "search_topics")
+    if start is None or end is None:
+        row = topics.agg(F.min("active_from").alias("lo"), F.max("active_from").alias("hi")).first()
+        start = start or row["lo"]
+        end = end or row["hi"] + dt.timedelta(weeks=DEFAULT_PLAN_WEEKS)
+    return requests.build_search_requests(topics, start, end, base_url)
+
+
+def unfetched_search_days(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Active topic-days in [start, end] (default: the searched span) with no usable page yet."""
+    raw = _responses(spark, root)
+    if start is None or end is None:
+        lo, hi = _day_span(raw)
+        start, end = start or lo, end or hi
+    return requests.unfetched_search_days(load(spark, root, "search_topics"), raw, start, end)

@@ -199,3 +199,230 @@ FROM (SELECT extract_date, count(*) AS n_responses, count(*) FILTER (WHERE NOT o
       FROM r GROUP BY extract_date) d
 """
 )
+
+DAILY_SUMS = """
+SELECT created_date,
+       count(DISTINCT author_id)::BIGINT AS n_tweets,
+       sum(like_count)::BIGINT AS n_like,
+       sum(quote_count)::BIGINT AS n_quote,
+       sum(reply_count)::BIGINT AS n_reply,
+       sum(retweet_count)::BIGINT AS n_retweet,
+       strftime(created_date, '%a') AS weekday
+FROM dated GROUP BY created_date
+"""
+
+# Landing, Silver and Gold runs with default parameters (the latest search day; every day).
+LAND_BRONZE_PAGES_SQL = KEPT_PAGES + """
+SELECT topic_id, extract_date, fetch_id, page_no, fetched_at, body FROM pages
+"""
+
+BRONZE_TO_SILVER_SQL = KEPT_PAGES + """
+SELECT author_id, conversation_id, created_at, id, like_count, quote_count, reply_count, retweet_count, text
+FROM posts WHERE extract_date = (SELECT max(extract_date) FROM search_responses)
+"""
+
+BRONZE_TO_SILVER_CUMULATIVE_SQL = KEPT_PAGES + """
+SELECT author_id, conversation_id, created_at, id, like_count, quote_count, reply_count, retweet_count, text,
+       extract_date
+FROM posts WHERE extract_date <= (SELECT max(extract_date) FROM search_responses)
+"""
+
+SILVER_USERS_SQL = KEPT_PAGES + """
+SELECT u ->> 'created_at' AS created_at, u ->> 'id' AS id, u ->> 'name' AS name, u ->> 'username' AS username
+FROM (SELECT unnest(from_json(json_extract(body, '$.includes.users'), '["json"]')) AS u FROM pages
+      WHERE extract_date = (SELECT max(extract_date) FROM search_responses))
+"""
+
+SILVER_TO_GOLD_SQL = KEPT_PAGES + DAILY_SUMS
+SOCIAL_DAILY_BACKFILL_SQL = KEPT_PAGES + DAILY_SUMS
+GOLD_SNAPSHOT_ROUNDTRIP_SQL = KEPT_PAGES + DAILY_SUMS
+
+CUMULATIVE_GOLD_REPLAY_SQL = KEPT_PAGES + """
+SELECT created_date,
+       count(DISTINCT author_id)::BIGINT AS n_tweets,
+       sum(like_count * copies)::BIGINT AS n_like,
+       sum(quote_count * copies)::BIGINT AS n_quote,
+       sum(reply_count * copies)::BIGINT AS n_reply,
+       sum(retweet_count * copies)::BIGINT AS n_retweet,
+       strftime(created_date, '%a') AS weekday
+FROM (SELECT *, (SELECT max(extract_date) FROM search_responses) - extract_date + 1 AS copies FROM dated)
+GROUP BY created_date
+"""
+
+READ_SILVER_PARTITIONS_SQL = KEPT_PAGES + """
+SELECT extract_date AS process_date, id, author_id, created_at, like_count FROM posts
+"""
+
+APPROX_DAILY_AUTHORS_EXACT_SQL = KEPT_PAGES + """
+SELECT created_date, count(DISTINCT author_id)::BIGINT AS approx_authors, count(*)::BIGINT AS n_posts
+FROM dated GROUP BY created_date
+"""
+
+DAILY_ENGAGEMENT_BY_TOPIC_SQL = KEPT_PAGES + """
+SELECT d.topic_id, t.label, d.created_date,
+       count(DISTINCT author_id)::BIGINT AS n_tweets, sum(like_count)::BIGINT AS n_like,
+       sum(quote_count)::BIGINT AS n_quote, sum(reply_count)::BIGINT AS n_reply,
+       sum(retweet_count)::BIGINT AS n_retweet
+FROM dated d LEFT JOIN search_topics t USING (topic_id)
+GROUP BY d.topic_id, t.label, d.created_date
+"""
+
+PROFILE_POST_COLUMNS_SQL = KEPT_PAGES + """
+SELECT ordinal::INTEGER AS ordinal, column_name, data_type, non_null::BIGINT AS non_null,
+       (SELECT count(*) FROM posts)::BIGINT AS n_rows
+FROM (
+  SELECT 1 AS ordinal, 'author_id' AS column_name, 'string' AS data_type, count(author_id) AS non_null FROM posts
+  UNION ALL SELECT 2, 'conversation_id', 'string', count(conversation_id) FROM posts
+  UNION ALL SELECT 3, 'created_at', 'string', count(created_at) FROM posts
+  UNION ALL SELECT 4, 'id', 'string', count(id) FROM posts
+  UNION ALL SELECT 5, 'like_count', 'bigint', count(like_count) FROM posts
+  UNION ALL SELECT 6, 'quote_count', 'bigint', count(quote_count) FROM posts
+  UNION ALL SELECT 7, 'reply_count', 'bigint', count(reply_count) FROM posts
+  UNION ALL SELECT 8, 'retweet_count', 'bigint', count(retweet_count) FROM posts
+  UNION ALL SELECT 9, 'text', 'string', count(text) FROM posts
+)
+"""
+
+POSTS_WITH_AUTHORS_SQL = KEPT_PAGES + """,
+page_users AS (
+  SELECT response_id, unnest(lst) AS u, generate_subscripts(lst, 1) AS pos
+  FROM (SELECT response_id, from_json(json_extract(body, '$.includes.users'), '["json"]') AS lst FROM pages)
+),
+first_user AS (
+  SELECT response_id, u ->> 'id' AS author_id, arg_min(u ->> 'username', pos) AS username,
+         arg_min(u ->> 'name', pos) AS name
+  FROM page_users WHERE u IS NOT NULL AND (u ->> 'id') IS NOT NULL GROUP BY ALL
+)
+SELECT p.id, p.author_id, p.created_at, p.text, p.extract_date, f.username, f.name
+FROM posts p LEFT JOIN first_user f ON p.response_id = f.response_id AND p.author_id = f.author_id
+WHERE p.is_post
+"""
+
+LATE_POSTS_SQL = KEPT_PAGES + """,
+timed AS (
+  SELECT extract_date, window_start, TRY_CAST(created_at AS TIMESTAMPTZ) AS created FROM posts
+  WHERE is_post AND regexp_matches(created_at,
+    '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$')
+)
+SELECT extract_date, count(*)::BIGINT AS n_posts,
+       count(*) FILTER (WHERE created < window_start)::BIGINT AS n_late,
+       max(CASE WHEN created < window_start THEN epoch_us(window_start) - epoch_us(created) END) / 3600000000.0 AS max_late_hours
+FROM timed WHERE created IS NOT NULL GROUP BY extract_date
+"""
+
+FETCH_CHAIN_AUDIT_SQL = "WITH" + RESPONSE_STATUS + """,
+per_page AS (
+  SELECT fetch_id, page_no,
+         arg_max(coalesce(json_array_length(json_extract(body, '$.data')), 0), fetched_at) AS n_posts,
+         arg_max(json_extract_string(body, '$.meta.next_token'), fetched_at) AS next_token
+  FROM r WHERE ok GROUP BY ALL
+),
+per_fetch AS (
+  SELECT fetch_id, count(*) AS n_pages, max(page_no) AS max_page, sum(n_posts) AS n_posts,
+         arg_max(next_token IS NOT NULL, page_no) AS truncated
+  FROM per_page GROUP BY fetch_id
+)
+SELECT a.fetch_id, a.topic_id, a.extract_date, a.n_responses::BIGINT AS n_responses, a.n_errors::BIGINT AS n_errors,
+       coalesce(p.n_pages, 0)::BIGINT AS n_pages, p.max_page::INTEGER AS max_page,
+       coalesce(p.max_page - p.n_pages, 0)::BIGINT AS missing_pages,
+       coalesce(p.truncated, false) AS truncated, coalesce(p.n_posts, 0)::BIGINT AS n_posts
+FROM (SELECT fetch_id, any_value(topic_id) AS topic_id, any_value(extract_date) AS extract_date,
+             count(*) AS n_responses, count(*) FILTER (WHERE NOT ok) AS n_errors
+      FROM r GROUP BY fetch_id) a
+LEFT JOIN per_fetch p USING (fetch_id)
+"""
+
+OK_USERS = "WITH" + RESPONSE_STATUS + """,
+users_all AS (
+  SELECT response_id, fetched_at, u ->> 'id' AS id, u ->> 'name' AS name, u ->> 'username' AS username,
+         u ->> 'created_at' AS created_at
+  FROM (SELECT response_id, fetched_at, unnest(from_json(json_extract(body, '$.includes.users'), '["json"]')) AS u
+        FROM r WHERE ok)
+  WHERE u IS NOT NULL AND (u ->> 'id') IS NOT NULL
+)"""
+
+USER_PROFILES_LATEST_SQL = OK_USERS + """
+SELECT id, arg_max(name, fetched_at) AS name, arg_max(username, fetched_at) AS username,
+       arg_max(created_at, fetched_at) AS created_at, count(DISTINCT response_id)::BIGINT AS n_pages,
+       max(fetched_at) AS last_seen
+FROM users_all GROUP BY id
+"""
+
+USER_HISTORY_SQL = OK_USERS + """,
+occ AS (SELECT DISTINCT id, fetched_at, username, name FROM users_all),
+marked AS (
+  SELECT *, row_number() OVER w AS rn, lag(username) OVER w AS pu, lag(name) OVER w AS pn
+  FROM occ WINDOW w AS (PARTITION BY id ORDER BY fetched_at, username NULLS FIRST, name NULLS FIRST)
+),
+starts AS (SELECT * FROM marked WHERE rn = 1 OR pu IS DISTINCT FROM username OR pn IS DISTINCT FROM name)
+SELECT id, username, name, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to,
+       lead(fetched_at) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY id ORDER BY fetched_at, username NULLS FIRST, name NULLS FIRST)
+"""
+
+UPSERT_POSTS_SQL = "WITH" + RESPONSE_STATUS + """,
+occ AS (
+  SELECT fetched_at, p ->> 'id' AS id, p ->> 'author_id' AS author_id, p ->> 'created_at' AS created_at,
+         p ->> 'text' AS text,
+         TRY_CAST(p -> 'public_metrics' ->> 'like_count' AS BIGINT) AS like_count,
+         TRY_CAST(p -> 'public_metrics' ->> 'quote_count' AS BIGINT) AS quote_count,
+         TRY_CAST(p -> 'public_metrics' ->> 'reply_count' AS BIGINT) AS reply_count,
+         TRY_CAST(p -> 'public_metrics' ->> 'retweet_count' AS BIGINT) AS retweet_count
+  FROM (SELECT fetched_at, unnest(from_json(json_extract(body, '$.data'), '["json"]')) AS p FROM r WHERE ok)
+  WHERE p IS NOT NULL AND (p ->> 'id') IS NOT NULL
+)
+SELECT id, author_id, created_at, text, like_count, quote_count, reply_count, retweet_count,
+       last_fetched_at, first_seen, n_seen
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn,
+         max(fetched_at) OVER (PARTITION BY id) AS last_fetched_at,
+         min(fetched_at) OVER (PARTITION BY id) AS first_seen,
+         count(*) OVER (PARTITION BY id)::BIGINT AS n_seen
+  FROM occ
+) WHERE rn = 1
+"""
+
+SEARCH_POSTS_SQL = KEPT_PAGES + """,
+q AS (
+  SELECT list_distinct(list_filter(regexp_split_to_array(nfc_normalize(lower(arg_min(query, topic_id))), '[^\\p{L}\\p{N}]+'), lambda w: w <> '')) AS words,
+         min(window_start) AS lo, max(window_end) AS hi
+  FROM search_responses
+)
+SELECT id, author_id, created_at, text, extract_date
+FROM posts, q
+WHERE is_post
+  AND regexp_matches(created_at,
+    '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})$')
+  AND TRY_CAST(created_at AS TIMESTAMPTZ) >= q.lo AND TRY_CAST(created_at AS TIMESTAMPTZ) < q.hi
+  AND list_has_all(regexp_split_to_array(nfc_normalize(lower(text)), '[^\\p{L}\\p{N}]+'), q.words)
+"""
+
+BUILD_SEARCH_REQUESTS_SQL = """
+WITH b AS (SELECT min(active_from) AS lo, max(active_from) + INTERVAL 84 DAY AS hi FROM search_topics),
+days AS (
+  SELECT t.topic_id, t.query, d::DATE AS day
+  FROM search_topics t, b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)
+  WHERE t.active_from <= d::DATE AND (t.active_to IS NULL OR d::DATE <= t.active_to)
+)
+SELECT topic_id, day, day::TIMESTAMPTZ AS window_start, (day + 1)::TIMESTAMPTZ AS window_end,
+       strftime(day, '%Y-%m-%d') AS ds, strftime(day, '%Y%m%d') AS ds_nodash,
+       strftime(day, '%Y-%m-%dT%H:%M:%S.00Z') AS start_time,
+       strftime(day + 1, '%Y-%m-%dT%H:%M:%S.00Z') AS end_time,
+       'https://api.example.com/2/tweets/search/recent?query=' || replace(url_encode(query), '+', '%20')
+         || '&tweet.fields=author_id,conversation_id,created_at,id,in_reply_to_user_id,public_metrics,lang,text'
+         || '&expansions=author_id&user.fields=id,name,username,created_at&start_time='
+         || strftime(day, '%Y-%m-%dT%H:%M:%S.00Z') || '&end_time=' || strftime(day + 1, '%Y-%m-%dT%H:%M:%S.00Z') AS url
+FROM days
+"""
+
+UNFETCHED_SEARCH_DAYS_SQL = "WITH" + RESPONSE_STATUS + """,
+b AS (SELECT min(extract_date) AS lo, max(extract_date) AS hi FROM search_responses),
+expected AS (
+  SELECT t.topic_id, d::DATE AS day
+  FROM search_topics t, b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)
+  WHERE t.active_from <= d::DATE AND (t.active_to IS NULL OR d::DATE <= t.active_to)
+)
+SELECT e.topic_id, e.day, (SELECT count(*) FROM r WHERE r.topic_id = e.topic_id AND r.extract_date = e.day AND NOT r.ok)::BIGINT AS n_failed
+FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.topic_id = e.topic_id AND r.extract_date = e.day AND r.ok)
+"""

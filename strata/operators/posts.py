@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import event_date, parse_instant
 from strata.functions.payloads import METRIC_FIELDS, SILVER_POST_COLUMNS, SILVER_USER_COLUMNS
+from strata.functions.text import words
 from strata.operators.responses import kept_response_ids, parsed_ok_responses
 
 
@@ -142,3 +143,62 @@ def late_posts(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("created") < F.col("window_start")).alias("n_late"),
         F.max(F.when(F.col("created") < F.col("window_start"), late_hours)).alias("max_late_hours"),
     )
+
+
+def query_words(query: str) -> list[str]:
+    """Distinct lower-cased NFC words of a search query (maximal runs of letters or digits)."""
+    import unicodedata
+
+    import regex
+
+    text = unicodedata.normalize("NFC", query.lower())
+    return list(dict.fromkeys(w for w in regex.split(r"[^\p{L}\p{N}]+", text) if w))
+
+
+def search_posts(responses: DataFrame, query: str, start, end) -> DataFrame:
+    """Kept posts containing every query word (ignoring case and accent composition) and created
+    within [start, end) as an instant."""
+    wanted = query_words(query)
+    posts = kept_posts(responses, "extract_date").where("is_post")
+    created = parse_instant(F.col("created_at"))
+    in_range = (created >= F.lit(start).cast("timestamp")) & (created < F.lit(end).cast("timestamp"))
+    timed = posts.where(in_range)
+    if wanted:
+        missing = F.array_except(F.array(*[F.lit(w) for w in wanted]), words(F.col("text")))
+        timed = timed.where(F.array_size(missing) == 0)
+    return timed.select("id", "author_id", "created_at", "text", "extract_date")
+
+
+def post_occurrences(responses: DataFrame) -> DataFrame:
+    """Non-null posts with an id from every ok response (all fetch runs), with fetch time and day."""
+    posts = explode_posts(parsed_ok_responses(responses, "extract_date", "fetched_at"), "response_id", "extract_date", "fetched_at")
+    return posts.where(F.col("is_post") & F.col("id").isNotNull())
+
+
+UPSERT_FIELDS = ["author_id", "created_at", "text", *METRIC_FIELDS]
+
+
+def post_day_partials(occurrences: DataFrame) -> DataFrame:
+    """Per (extract_date, id): the latest occurrence, first fetch time and occurrence count.
+
+    Stored partitioned by day, these partials make a day's merge idempotent: rerunning a day
+    replaces its partition instead of adding to the counts.
+    """
+    return occurrences.groupBy("extract_date", "id").agg(
+        F.max_by(F.struct(*UPSERT_FIELDS, "fetched_at"), "fetched_at").alias("latest"),
+        F.min("fetched_at").alias("first_seen"),
+        F.count("*").alias("n_seen"),
+    )
+
+
+def keyed_posts(partials: DataFrame) -> DataFrame:
+    """The keyed post table: one row per id merged from its day partials."""
+    merged = partials.groupBy("id").agg(
+        F.max_by(F.col("latest"), F.col("latest.fetched_at")).alias("latest"),
+        F.min("first_seen").alias("first_seen"),
+        F.sum("n_seen").cast("long").alias("n_seen"),
+    )
+    return merged.select(
+        "id", *[F.col(f"latest.{c}").alias(c) for c in UPSERT_FIELDS],
+        F.col("latest.fetched_at").alias("last_fetched_at"), "first_seen", "n_seen",
+    )

@@ -16,6 +16,26 @@ CASES = [
     (social.repeated_posts, social_sql.REPEATED_POSTS_SQL),
     (social.bad_post_timestamps, social_sql.BAD_POST_TIMESTAMPS_SQL),
     (social.daily_landing_summary, social_sql.DAILY_LANDING_SUMMARY_SQL),
+    (social.land_bronze_pages, social_sql.LAND_BRONZE_PAGES_SQL),
+    (social.bronze_to_silver, social_sql.BRONZE_TO_SILVER_SQL),
+    (social.bronze_to_silver_cumulative, social_sql.BRONZE_TO_SILVER_CUMULATIVE_SQL),
+    (social.silver_users, social_sql.SILVER_USERS_SQL),
+    (social.silver_to_gold, social_sql.SILVER_TO_GOLD_SQL),
+    (social.social_daily_backfill, social_sql.SOCIAL_DAILY_BACKFILL_SQL),
+    (social.cumulative_gold_replay, social_sql.CUMULATIVE_GOLD_REPLAY_SQL),
+    (social.read_silver_partitions, social_sql.READ_SILVER_PARTITIONS_SQL),
+    (social.gold_snapshot_roundtrip, social_sql.GOLD_SNAPSHOT_ROUNDTRIP_SQL),
+    (social.daily_engagement_by_topic, social_sql.DAILY_ENGAGEMENT_BY_TOPIC_SQL),
+    (social.profile_post_columns, social_sql.PROFILE_POST_COLUMNS_SQL),
+    (social.posts_with_authors, social_sql.POSTS_WITH_AUTHORS_SQL),
+    (social.late_posts, social_sql.LATE_POSTS_SQL),
+    (social.fetch_chain_audit, social_sql.FETCH_CHAIN_AUDIT_SQL),
+    (social.user_profiles_latest, social_sql.USER_PROFILES_LATEST_SQL),
+    (social.user_history, social_sql.USER_HISTORY_SQL),
+    (social.upsert_posts, social_sql.UPSERT_POSTS_SQL),
+    (social.search_posts, social_sql.SEARCH_POSTS_SQL),
+    (social.build_search_requests, social_sql.BUILD_SEARCH_REQUESTS_SQL),
+    (social.unfetched_search_days, social_sql.UNFETCHED_SEARCH_DAYS_SQL),
 ]
 
 
