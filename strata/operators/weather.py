@@ -140,3 +140,22 @@ def city_name_check(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
         F.count_if(mismatch).alias("n_mismatch"),
         F.count_distinct("name").alias("n_raw_variants"),
     )
+
+
+def read_forecast_csv(spark, path: str) -> DataFrame:
+    """Read forecast CSV files (header, optional unnamed row-number column) into typed rows with
+    ``datetime`` as a date; columns are bound by header name."""
+    from pyspark.sql import types as T
+
+    from strata.sources.csv import read_csv
+
+    schema = T.StructType(
+        [
+            T.StructField("city_id", T.LongType()),
+            T.StructField("semana", T.DateType()),
+            T.StructField("datetime", T.StringType()),
+            *[T.StructField(c, T.DoubleType()) for c in TEMPERATURE_COLUMNS],
+            *[T.StructField(c, T.StringType()) for c in CONDITION_COLUMNS],
+        ]
+    )
+    return read_csv(spark, path, schema).withColumn("datetime", strict_date(F.col("datetime")))
