@@ -7,3 +7,11 @@ plain function from DataFrame to DataFrame, with reading and writing at the edge
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions (pandas UDFs, fetchers) to Python workers by value, so executors
+# do not need the package installed on their own path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

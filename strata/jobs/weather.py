@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import weather
+from strata.plans import weather as weather_plans
 from strata.session import scratch_path, use_utc
-from strata.sources.csv import CSV_OPTIONS
-from strata.sources.lake import write_partitions
 from strata.sources.tables import load
 
 # Placeholder base of the forecast service; deployments pass their own.
@@ -88,17 +86,7 @@ def weather_requests(spark: SparkSession, root: str, start=None, end=None, base_
 def weather_weekly_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split each city's latest weekly download into raw, temperature and condition CSV tables
     partitioned by week and city; unreadable rows go to a quarantine.  A rerun of a week replaces
-    it, also when the new download has no readable rows."""
+    it, also when the new download has no readable rows.  Returns the raw rows."""
     forecasts = _load(spark, root, "forecast_days")
-    target = out or scratch_path(spark, "weather-weekly")
-    raw = weather.raw_table(forecasts).persist(StorageLevel.MEMORY_AND_DISK)
-    weeks = forecasts.select("semana", "city_id").distinct()
-    csv = CSV_OPTIONS
-    keys = ["semana", "city_id"]
-    write_partitions(raw, f"{target}/raw", keys, "csv", csv, requested=weeks)
-    write_partitions(raw.select(*keys, "day", *weather.TEMPERATURE_COLUMNS), f"{target}/temperatures", keys, "csv", csv, requested=weeks)
-    write_partitions(raw.select(*keys, "day", *weather.CONDITION_COLUMNS), f"{target}/conditions", keys, "csv", csv, requested=weeks)
-    unreadable = weather.latest_download_rows(forecasts).where(F.col("day").isNull()).drop("day")
-    unreadable.withColumn("reason", F.lit("bad_date")).write.mode("overwrite").parquet(f"{target}/quarantine")
-    raw.unpersist()
+    weather_plans.weekly_load(forecasts, out or scratch_path(spark, "weather-weekly"))
     return weather.raw_table(forecasts)

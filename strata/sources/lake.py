@@ -105,3 +105,11 @@ def read_partitions(
     """Read only the listed partitions; the filter on the partition column prunes folders at listing."""
     df = read_table(spark, root, schema, fmt)
     return df.where(F.col(key).isin(list(values)))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
