@@ -28,14 +28,21 @@ def _post_columns(post: Column) -> list[Column]:
 
 def explode_posts(pages: DataFrame, *carry: str) -> DataFrame:
     """One row per element of ``page.data``: carried columns, Silver post columns and
-    ``is_post``, which is false for a null element (whose fields are all null)."""
-    exploded = pages.select(*carry, F.explode(F.col("page.data")).alias("post"))
+    ``is_post``, which is false for a null element (whose fields are all null).
+
+    ``posexplode_outer`` followed by a filter on the position keeps the optimizer from inferring
+    ``size(data) > 0`` filters, which it would push below the parse and evaluate the JSON parse
+    again for each of them.
+    """
+    exploded = pages.select(*carry, F.posexplode_outer(F.col("page.data")).alias("post_pos", "post"))
+    exploded = exploded.where(F.col("post_pos").isNotNull())
     return exploded.select(*carry, *_post_columns(F.col("post")), F.col("post").isNotNull().alias("is_post"))
 
 
 def explode_users(pages: DataFrame, *carry: str) -> DataFrame:
     """One row per element of ``page.includes.users``, with its position on the page."""
-    exploded = pages.select(*carry, F.posexplode(F.col("page.includes.users")).alias("user_pos", "user"))
+    exploded = pages.select(*carry, F.posexplode_outer(F.col("page.includes.users")).alias("user_pos", "user"))
+    exploded = exploded.where(F.col("user_pos").isNotNull())
     return exploded.select(
         *carry, "user_pos", *[F.col("user")[c].alias(c) for c in SILVER_USER_COLUMNS],
         F.col("user").isNotNull().alias("is_user"),
@@ -49,13 +56,13 @@ def kept_posts(responses: DataFrame, *carry: str) -> DataFrame:
     the kept response ids, so raw bodies never cross a shuffle.
     """
     keep = list(dict.fromkeys(["response_id", *carry]))
-    posts = explode_posts(parsed_ok_responses(responses, *keep), *keep)
+    posts = explode_posts(parsed_ok_responses(responses, *keep, check=False), *keep)
     return posts.join(kept_response_ids(responses), "response_id", "left_semi")
 
 
 def kept_users(responses: DataFrame, *carry: str) -> DataFrame:
     keep = list(dict.fromkeys(["response_id", *carry]))
-    users = explode_users(parsed_ok_responses(responses, *keep), *keep)
+    users = explode_users(parsed_ok_responses(responses, *keep, check=False), *keep)
     return users.join(kept_response_ids(responses), "response_id", "left_semi")
 
 
