@@ -54,6 +54,16 @@ PAGE_SCHEMA = T.StructType(
     ]
 )
 
+# Shape of a page for counting: elements are parsed as empty structs (their fields are skipped, not
+# materialised), which is all that array sizes and the paging cursor need.
+PAGE_SHAPE_SCHEMA = T.StructType(
+    [
+        T.StructField("data", T.ArrayType(T.StructType([]))),
+        T.StructField("includes", T.StructType([T.StructField("users", T.ArrayType(T.StructType([])))])),
+        T.StructField("meta", T.StructType([T.StructField("next_token", T.StringType())])),
+    ]
+)
+
 # Flat Silver post columns, in the order the Silver table stores them.
 SILVER_POST_COLUMNS = ["author_id", "conversation_id", "created_at", "id", *METRIC_FIELDS, "text"]
 SILVER_USER_COLUMNS = ["created_at", "id", "name", "username"]

@@ -87,19 +87,29 @@ def kept_page_days(responses: DataFrame) -> DataFrame:
 def posts_with_authors(responses: DataFrame) -> DataFrame:
     """Each kept post with the username and name its own page lists for its author.
 
-    Posts and users are joined on (response_id, author id), both narrow; the first listing wins
-    when a page lists the author twice.
+    The author is looked up inside the page before exploding it (the first listed user with the
+    post's author id), so enriching needs no join and no shuffle: each page is parsed once and
+    carries its own user list.
     """
-    posts = kept_posts(responses, "extract_date").where("is_post")
-    users = (
-        kept_users(responses)
-        .where(F.col("id").isNotNull())
-        .groupBy("response_id", F.col("id").alias("author_id"))
-        .agg(F.min_by(F.struct("username", "name"), "user_pos").alias("u"))
-    )
-    return posts.join(users, ["response_id", "author_id"], "left").select(
-        "id", "author_id", "created_at", "text", "extract_date",
-        F.col("u.username").alias("username"), F.col("u.name").alias("name"),
+    pages = parsed_ok_responses(responses, "extract_date", check=False)
+    users = F.col("page.includes.users")
+
+    def with_author(post):
+        match = F.filter(users, lambda u: u["id"] == post["author_id"])
+        return F.struct(post.alias("post"), F.get(match, 0).alias("author"))
+
+    enriched = pages.select(
+        "response_id", "extract_date", F.posexplode_outer(F.transform(F.col("page.data"), with_author)).alias("pos", "e")
+    ).where(F.col("pos").isNotNull() & F.col("e.post").isNotNull())
+    kept = enriched.join(kept_response_ids(responses), "response_id", "left_semi")
+    return kept.select(
+        F.col("e.post.id").alias("id"),
+        F.col("e.post.author_id").alias("author_id"),
+        F.col("e.post.created_at").alias("created_at"),
+        F.col("e.post.text").alias("text"),
+        "extract_date",
+        F.col("e.author.username").alias("username"),
+        F.col("e.author.name").alias("name"),
     )
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.payloads import is_json_object, parse_page
+from strata.functions.payloads import PAGE_SHAPE_SCHEMA, is_json_object, parse_page
 
 KEY_COLUMNS = ["response_id", "topic_id", "extract_date", "fetch_id", "page_no", "fetched_at"]
 
@@ -83,7 +83,7 @@ def parsed_ok_responses(responses: DataFrame, *extra: str, check: bool = True, s
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per response: parse status and, for ok rows, post and user counts and the cursor."""
     ok = ok_flag(F.col("http_status"), F.col("body"))
-    page = parse_page(F.col("body"))
+    page = parse_page(F.col("body"), PAGE_SHAPE_SCHEMA)
     return responses.select(
         "response_id",
         F.when(ok, F.lit("ok")).otherwise(failure_reason(F.col("http_status"), F.col("body"))).alias("status"),
@@ -124,7 +124,7 @@ def fetch_chain_audit(responses: DataFrame) -> DataFrame:
     parsed = responses.select(
         *KEY_COLUMNS,
         ok_flag(F.col("http_status"), F.col("body")).alias("ok"),
-        parse_page(F.col("body")).alias("page"),
+        parse_page(F.col("body"), PAGE_SHAPE_SCHEMA).alias("page"),
     )
     per_page = (
         parsed.where("ok")
@@ -170,7 +170,7 @@ def daily_landing_summary(responses: DataFrame) -> DataFrame:
     parsed = responses.select(
         *KEY_COLUMNS,
         ok_flag(F.col("http_status"), F.col("body")).alias("ok"),
-        F.when(ok_flag(F.col("http_status"), F.col("body")), parse_page(F.col("body"))).alias("page"),
+        F.when(ok_flag(F.col("http_status"), F.col("body")), parse_page(F.col("body"), PAGE_SHAPE_SCHEMA)).alias("page"),
     )
     per_page = (
         parsed.where("ok")
