@@ -81,3 +81,9 @@ def is_json_object(body: Column) -> Column:
 def parse_page(body: Column, schema: T.StructType = PAGE_SCHEMA) -> Column:
     """Parse a body into the declared page struct; line breaks inside the text are fine."""
     return F.from_json(body, schema, {"mode": "PERMISSIVE"})
+
+
+def page_cursor(body: Column) -> Column:
+    """The paging cursor ``meta.next_token`` of a stored body; null when absent.  A cursor on the
+    last stored page of a chain reveals an extract that was cut off."""
+    return F.get_json_object(body, "$.meta.next_token")

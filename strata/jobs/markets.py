@@ -126,3 +126,8 @@ def price_range_export(
         .csv(target)
     )
     return rows
+
+
+def daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily close-to-close returns per symbol from the landed hourly bars."""
+    return markets.daily_returns(_load(spark, root, "hourly_bars"))

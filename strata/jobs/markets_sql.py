@@ -135,3 +135,9 @@ SELECT ticker, ts, open, high, low, close, volume FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, ts ORDER BY fetched_at DESC) AS rn FROM landed
 ) WHERE rn = 1
 """
+
+DAILY_RETURNS_SQL = "WITH d AS (" + DAILY_BARS_SQL + """)
+SELECT ticker, day, close, lag(close) OVER w AS prev_close,
+       CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS daily_return
+FROM d WINDOW w AS (PARTITION BY ticker ORDER BY day)
+"""

@@ -32,6 +32,11 @@ def weekday_engagement(spark: SparkSession, root: str) -> DataFrame:
     return engagement.weekday_engagement(daily_engagement(spark, root))
 
 
+def engagement_inflation(spark: SparkSession, root: str) -> DataFrame:
+    """Likes per creation date counted once and as the cumulative daily runs count them."""
+    return engagement.engagement_inflation(posts.kept_posts(_responses(spark, root), "extract_date"))
+
+
 def approx_daily_authors(spark: SparkSession, root: str) -> DataFrame:
     return engagement.approx_daily_authors(posts.kept_posts(_responses(spark, root)))
 

@@ -426,3 +426,11 @@ SELECT e.topic_id, e.day, (SELECT count(*) FROM r WHERE r.topic_id = e.topic_id
 FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.topic_id = e.topic_id AND r.extract_date = e.day AND r.ok)
 """
+
+ENGAGEMENT_INFLATION_SQL = KEPT_PAGES + """
+SELECT created_date, sum(like_count)::BIGINT AS n_like,
+       sum(like_count * greatest((SELECT max(extract_date) FROM dated) - extract_date + 1, 0))::BIGINT AS n_like_cumulative,
+       CASE WHEN sum(like_count) > 0
+            THEN sum(like_count * greatest((SELECT max(extract_date) FROM dated) - extract_date + 1, 0))::DOUBLE / sum(like_count) END AS inflation
+FROM dated GROUP BY created_date
+"""

@@ -90,3 +90,8 @@ def weather_weekly_load(spark: SparkSession, root: str, out: str | None = None)
     forecasts = _load(spark, root, "forecast_days")
     weather_plans.weekly_load(forecasts, out or scratch_path(spark, "weather-weekly"))
     return weather.raw_table(forecasts)
+
+
+def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature changes between the last two downloads of re-downloaded city-weeks."""
+    return weather.forecast_revisions(_load(spark, root, "forecast_days"))

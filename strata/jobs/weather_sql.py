@@ -87,3 +87,17 @@ SELECT c.city_id, d::DATE AS semana, (d::DATE + 7) AS range_end,
 FROM cities c, b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)
 WHERE dayofweek(d) = 1 AND c.tracked_from <= d::DATE
 """
+
+FORECAST_REVISIONS_SQL = """
+WITH rows AS (
+  SELECT *, CASE WHEN regexp_matches(datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                 THEN TRY_CAST(datetime AS DATE) END AS day,
+         dense_rank() OVER (PARTITION BY city_id, semana ORDER BY fetched_at DESC) AS rk
+  FROM forecast_days
+),
+n AS (SELECT * FROM rows WHERE rk = 1 AND day IS NOT NULL),
+o AS (SELECT * FROM rows WHERE rk = 2 AND day IS NOT NULL)
+SELECT n.city_id, n.semana, n.day, o.fetched_at AS previous_fetched_at, n.fetched_at AS latest_fetched_at,
+       n.tempmin - o.tempmin AS tempmin_change, n.temp - o.temp AS temp_change, n.tempmax - o.tempmax AS tempmax_change
+FROM n JOIN o ON n.city_id = o.city_id AND n.semana = o.semana AND n.day = o.day
+"""

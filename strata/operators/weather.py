@@ -159,3 +159,26 @@ def read_forecast_csv(spark, path: str) -> DataFrame:
         ]
     )
     return read_csv(spark, path, schema).withColumn("datetime", strict_date(F.col("datetime")))
+
+
+def forecast_revisions(forecasts: DataFrame) -> DataFrame:
+    """For city-weeks downloaded more than once: how the latest download changed each day's
+    temperatures against the download before it.
+
+    Downloads are ranked within one city-week (a handful of rows), so the window stays small.
+    """
+    rows = forecasts.withColumn("day", strict_date(F.col("datetime"))).where(F.col("day").isNotNull())
+    rank = F.dense_rank().over(Window.partitionBy("city_id", "semana").orderBy(F.col("fetched_at").desc()))
+    ranked = rows.withColumn("_rank", rank).where(F.col("_rank") <= 2)
+    cols = ["fetched_at", *TEMPERATURE_COLUMNS]
+    latest = ranked.where("_rank = 1").select("city_id", "semana", "day", *[F.col(c).alias(f"new_{c}") for c in cols])
+    before = ranked.where("_rank = 2").select("city_id", "semana", "day", *[F.col(c).alias(f"old_{c}") for c in cols])
+    joined = latest.join(before, ["city_id", "semana", "day"])
+    return joined.select(
+        "city_id",
+        "semana",
+        "day",
+        F.col("old_fetched_at").alias("previous_fetched_at"),
+        F.col("new_fetched_at").alias("latest_fetched_at"),
+        *[(F.col(f"new_{c}") - F.col(f"old_{c}")).alias(f"{c}_change") for c in TEMPERATURE_COLUMNS],
+    )

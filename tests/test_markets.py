@@ -21,6 +21,7 @@ CASES = [
     (markets.expand_price_requests, markets_sql.EXPAND_PRICE_REQUESTS_SQL),
     (markets.market_daily_load, markets_sql.MARKET_DAILY_LOAD_SQL),
     (markets.price_range_export, markets_sql.PRICE_RANGE_EXPORT_SQL),
+    (markets.daily_returns, markets_sql.DAILY_RETURNS_SQL),
 ]
 
 

@@ -36,6 +36,7 @@ CASES = [
     (social.search_posts, social_sql.SEARCH_POSTS_SQL),
     (social.build_search_requests, social_sql.BUILD_SEARCH_REQUESTS_SQL),
     (social.unfetched_search_days, social_sql.UNFETCHED_SEARCH_DAYS_SQL),
+    (social.engagement_inflation, social_sql.ENGAGEMENT_INFLATION_SQL),
 ]
 
 

@@ -18,6 +18,8 @@ CASES = [
     (weather.weather_quality_check, weather_sql.WEATHER_QUALITY_CHECK_SQL),
     (weather.city_name_check, weather_sql.CITY_NAME_CHECK_SQL),
     (weather.missing_forecast_weeks, weather_sql.MISSING_FORECAST_WEEKS_SQL),
+    (weather.weather_requests, weather_sql.WEATHER_REQUESTS_SQL),
+    (weather.forecast_revisions, weather_sql.FORECAST_REVISIONS_SQL),
 ]
 
 
