@@ -49,18 +49,27 @@ def train_churn_classifier(spark: SparkSession, root: str, model_path: str | Non
 
 
 def churn_holdout_evaluation(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
-    """Hold out accounts whose id is divisible by ``folds``, train on the rest, evaluate held-out."""
+    """Hold out accounts whose id is divisible by ``folds``, train on the rest, evaluate held-out.
+
+    All rows are scored once and the counts of both sides come from one conditional aggregate.
+    """
     use_utc(spark)
-    rows = churn.training_rows(load(spark, root, "churn_accounts"))
-    held = F.col("account_id") % folds == 0
-    train, test = rows.where(~held).cache(), rows.where(held)
-    model = churn.fit_churn_model(train)
-    scored = evaluation.scored_pairs(model.transform(churn.prepare(test)).select("label", "prediction"))
-    test_metrics = scored.agg(*evaluation.metric_aggregates()).select(
-        F.col("n_rows").alias("n_test"), *evaluation.metric_columns()
+    rows = churn.training_rows(load(spark, root, "churn_accounts")).withColumn(
+        "held_out", F.col("account_id") % folds == 0
+    ).cache()
+    model = churn.fit_churn_model(rows.where(~F.col("held_out")))
+    scored = model.transform(churn.prepare(rows)).select("held_out", "label", "prediction")
+    held = F.col("held_out")
+    pos = lambda c: F.col(c) == F.lit(1.0)
+    counts = scored.agg(
+        F.count_if(~held).alias("n_train"),
+        F.count_if(held).alias("n_rows"),
+        F.count_if(held & (F.col("label") == F.col("prediction"))).alias("n_correct"),
+        F.count_if(held & pos("label") & pos("prediction")).alias("n_tp"),
+        F.count_if(held & pos("prediction")).alias("n_pred_pos"),
+        F.count_if(held & pos("label")).alias("n_label_pos"),
     )
-    n_train = train.agg(F.count("*").alias("n_train"))
-    return n_train.crossJoin(test_metrics).select("n_train", "n_test", "accuracy", "precision", "recall", "f1")
+    return counts.select("n_train", F.col("n_rows").alias("n_test"), *evaluation.metric_columns())
 
 
 def score_churn_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -77,5 +86,5 @@ def training_report(spark: SparkSession, root: str, normalize: bool = False, per
     use_utc(spark)
     train = churn.training_rows(load(spark, root, "churn_accounts")).cache()
     model = churn.fit_churn_model(train)
-    cells = evaluation.matrix_cells_row(_scored(spark, root), normalize, percentage)
-    return evaluation.report_text(cells, churn.training_summary_metrics(model, spark))
+    metrics = churn.training_summary_metrics(model)
+    return evaluation.report_with_metrics(_scored(spark, root), metrics, normalize, percentage)

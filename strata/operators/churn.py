@@ -94,7 +94,7 @@ def score_accounts(model: PipelineModel, accounts: DataFrame) -> DataFrame:
     )
 
 
-def training_summary_metrics(model: PipelineModel, spark) -> DataFrame:
+def training_summary_metrics(model: PipelineModel) -> dict:
     """Accuracy, and precision, recall and F1 for label 1, from the model's training summary.
 
     A reloaded model carries no summary; that is reported as an error instead of silently
@@ -107,10 +107,12 @@ def training_summary_metrics(model: PipelineModel, spark) -> DataFrame:
     labels = [float(x) for x in s.labels]
     idx = labels.index(1.0) if 1.0 in labels else None
     pick = lambda values: float(values[idx]) if idx is not None else 0.0
-    return spark.createDataFrame(
-        [(float(s.accuracy), pick(s.precisionByLabel), pick(s.recallByLabel), pick(s.fMeasureByLabel()))],
-        "accuracy double, precision double, recall double, f1 double",
-    )
+    return {
+        "accuracy": float(s.accuracy),
+        "precision": pick(s.precisionByLabel),
+        "recall": pick(s.recallByLabel),
+        "f1": pick(s.fMeasureByLabel()),
+    }
 
 
 def training_metrics(model: PipelineModel, train: DataFrame) -> DataFrame:

@@ -124,39 +124,63 @@ def _num(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("null"))
 
 
-def report_text(matrix_row: DataFrame, metrics_row: DataFrame, labels: dict | None = None) -> DataFrame:
-    """Render one matrix row (tp, fn, fp, tn) and one metrics row into the fixed-width report."""
+def report_lines(cells: dict, metrics: dict, labels: dict | None = None) -> Column:
+    """The fixed-width report text from matrix cells (tp, fn, fp, tn) and the four metrics, given
+    as Columns (or literals) of one row."""
     lab = {**REPORT_LABELS, **(labels or {})}
-    both = matrix_row.crossJoin(metrics_row)
     lines = [
         F.lit(" " * 20 + lab["predicted"]),
         F.lit(" " * 15 + lab["positive"] + " " * 5 + lab["negative"]),
-        F.concat(F.lit(" " * 4 + lab["positive"] + " " * 6), _num(F.col("c_tp")), F.lit(" " * 7), _num(F.col("c_fn"))),
+        F.concat(F.lit(" " * 4 + lab["positive"] + " " * 6), _num(cells["tp"]), F.lit(" " * 7), _num(cells["fn"])),
         F.lit(lab["actual"]),
-        F.concat(F.lit(" " * 4 + lab["negative"] + " " * 2), _num(F.col("c_fp")), F.lit(" " * 7), _num(F.col("c_tn"))),
+        F.concat(F.lit(" " * 4 + lab["negative"] + " " * 2), _num(cells["fp"]), F.lit(" " * 7), _num(cells["tn"])),
         F.lit(""),
-        F.concat(F.lit(lab["accuracy"] + ": "), _num(F.col("accuracy"))),
-        F.concat(F.lit(lab["precision"] + ": "), _num(F.col("precision"))),
-        F.concat(F.lit(lab["recall"] + ": "), _num(F.col("recall"))),
-        F.concat(F.lit(lab["f1"] + ": "), _num(F.col("f1"))),
+        F.concat(F.lit(lab["accuracy"] + ": "), _num(metrics["accuracy"])),
+        F.concat(F.lit(lab["precision"] + ": "), _num(metrics["precision"])),
+        F.concat(F.lit(lab["recall"] + ": "), _num(metrics["recall"])),
+        F.concat(F.lit(lab["f1"] + ": "), _num(metrics["f1"])),
     ]
-    return both.select(F.concat(*[F.concat(line, F.lit("\n")) for line in lines]).alias("report"))
+    return F.concat(*[F.concat(line, F.lit("\n")) for line in lines]).alias("report")
 
 
-def matrix_cells_row(pred: DataFrame, normalize: bool, percentage: bool) -> DataFrame:
-    """One row ``c_tp, c_fn, c_fp, c_tn`` of (possibly normalised) matrix cells."""
-    m = confusion_matrix(pred, normalize, percentage)
-    return m.agg(
-        F.max_by("pred_pos", "actual").alias("c_tp"),
-        F.max_by("pred_neg", "actual").alias("c_fn"),
-        F.min_by("pred_pos", "actual").alias("c_fp"),
-        F.min_by("pred_neg", "actual").alias("c_tn"),
-    )
+def matrix_cell_columns(normalize: bool, percentage: bool) -> dict:
+    """Report cells computed from the confusion counts ``tp, fn, fp, tn`` of one aggregated row."""
+    pos_total, neg_total = F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn")
+    return {
+        "tp": _matrix_cell(F.col("tp"), pos_total, normalize, percentage),
+        "fn": _matrix_cell(F.col("fn"), pos_total, normalize, percentage),
+        "fp": _matrix_cell(F.col("fp"), neg_total, normalize, percentage),
+        "tn": _matrix_cell(F.col("tn"), neg_total, normalize, percentage),
+    }
 
 
 def evaluation_report(pred: DataFrame, normalize: bool = False, percentage: bool = True, labels: dict | None = None) -> DataFrame:
-    """Printable report: the confusion matrix followed by accuracy, precision, recall and F1."""
-    return report_text(matrix_cells_row(pred, normalize, percentage), classification_metrics(pred), labels)
+    """Printable report: the confusion matrix followed by accuracy, precision, recall and F1.
+
+    Cells and metrics come from one conditional aggregate, one pass over the predictions.  Cells
+    count exact (label, prediction) pairs; metrics use every row with both values present.
+    """
+    typed = pred.select(F.col("label").cast("double").alias("label"), F.col("prediction").cast("double").alias("prediction"))
+    both = F.col("label").isNotNull() & F.col("prediction").isNotNull()
+    metric_parts = [
+        F.count_if(both).alias("n_rows"),
+        F.count_if(both & (F.col("label") == F.col("prediction"))).alias("n_correct"),
+        F.count_if(_is("label", 1.0) & _is("prediction", 1.0)).alias("n_tp"),
+        F.count_if(both & _is("prediction", 1.0)).alias("n_pred_pos"),
+        F.count_if(both & _is("label", 1.0)).alias("n_label_pos"),
+    ]
+    row = typed.agg(*confusion_cells(), *metric_parts)
+    metrics = dict(zip(["accuracy", "precision", "recall", "f1"], metric_columns()))
+    return row.select(report_lines(matrix_cell_columns(normalize, percentage), metrics, labels))
+
+
+def report_with_metrics(pred: DataFrame, metrics: dict, normalize: bool = False, percentage: bool = True, labels: dict | None = None) -> DataFrame:
+    """Report of the predictions' confusion matrix with metrics supplied from elsewhere (for
+    example a model's training summary), given as plain numbers."""
+    typed = pred.select(F.col("label").cast("double").alias("label"), F.col("prediction").cast("double").alias("prediction"))
+    row = typed.agg(*confusion_cells())
+    lits = {k: F.lit(float(v)) for k, v in metrics.items()}
+    return row.select(report_lines(matrix_cell_columns(normalize, percentage), lits, labels))
 
 
 def prediction_quality_check(pred: DataFrame, accounts: DataFrame) -> DataFrame:

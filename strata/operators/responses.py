@@ -130,20 +130,15 @@ def fetch_chain_audit(responses: DataFrame) -> DataFrame:
         parsed.where("ok")
         .groupBy("fetch_id", "page_no")
         .agg(
-            F.max_by(
-                F.struct(
-                    F.coalesce(F.array_size(F.col("page.data")), F.lit(0)).alias("n_posts"),
-                    F.col("page.meta.next_token").alias("next_token"),
-                ),
-                "fetched_at",
-            ).alias("last")
+            F.max_by(F.coalesce(F.array_size(F.col("page.data")), F.lit(0)), "fetched_at").alias("n_posts"),
+            F.max_by(F.col("page.meta.next_token").isNotNull(), "fetched_at").alias("has_cursor"),
         )
     )
     per_fetch_pages = per_page.groupBy("fetch_id").agg(
         F.count("*").alias("n_pages"),
         F.max("page_no").alias("max_page"),
-        F.max_by(F.col("last.next_token").isNotNull(), "page_no").alias("truncated"),
-        F.sum(F.col("last.n_posts").cast("long")).alias("n_posts"),
+        F.max_by("has_cursor", "page_no").alias("truncated"),
+        F.sum(F.col("n_posts").cast("long")).alias("n_posts"),
     )
     per_fetch = parsed.groupBy("fetch_id").agg(
         F.first("topic_id").alias("topic_id"),
@@ -176,19 +171,14 @@ def daily_landing_summary(responses: DataFrame) -> DataFrame:
         parsed.where("ok")
         .groupBy("extract_date", "fetch_id", "page_no")
         .agg(
-            F.max_by(
-                F.struct(
-                    F.coalesce(F.array_size(F.col("page.data")), F.lit(0)).alias("n_posts"),
-                    F.col("page.meta.next_token").alias("next_token"),
-                ),
-                "fetched_at",
-            ).alias("last")
+            F.max_by(F.coalesce(F.array_size(F.col("page.data")), F.lit(0)), "fetched_at").alias("n_posts"),
+            F.max_by(F.col("page.meta.next_token").isNotNull(), "fetched_at").alias("has_cursor"),
         )
     )
     per_fetch = per_page.groupBy("extract_date", "fetch_id").agg(
         F.count("*").alias("n_pages"),
-        F.sum(F.col("last.n_posts").cast("long")).alias("n_posts"),
-        F.max_by(F.col("last.next_token").isNotNull(), "page_no").alias("truncated"),
+        F.sum(F.col("n_posts").cast("long")).alias("n_posts"),
+        F.max_by("has_cursor", "page_no").alias("truncated"),
     )
     pages_by_day = per_fetch.groupBy("extract_date").agg(
         F.sum("n_pages").alias("n_pages"),
