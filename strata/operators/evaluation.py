@@ -185,27 +185,27 @@ def report_with_metrics(pred: DataFrame, metrics: dict, normalize: bool = False,
 
 def prediction_quality_check(pred: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per model version: rows, exact repeats, null or unknown labels, invalid or inconsistent
-    predictions and rows whose account is missing from the account extract."""
+    predictions and rows whose account is missing from the account extract.
+
+    Identical rows are first collapsed with their multiplicity (one shuffle of the predictions);
+    every count is then a weighted sum over the collapsed rows, which are also the only rows joined
+    with the account ids.
+    """
+    collapsed = pred.groupBy(*pred.columns).agg(F.count("*").alias("_m"))
     known = accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
-    tagged = pred.join(known, "account_id", "left")
+    tagged = collapsed.join(known, "account_id", "left")
+    m = F.col("_m")
+    weighted = lambda cond: F.sum(F.when(cond, m).otherwise(F.lit(0)))
     valid = F.col("prediction").isin(0.0, 1.0)
     expected = F.when(F.col("probability") >= 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
     per_version = tagged.groupBy("model_version").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("label").isNull()).alias("n_null_label"),
-        F.count_if(F.col("label").isNotNull() & ~F.col("label").isin(0.0, 1.0)).alias("n_other_label"),
-        F.count_if(F.col("prediction").isNull() | ~valid).alias("n_bad_prediction"),
-        F.count_if(~F.col("prediction").eqNullSafe(expected)).alias("n_inconsistent"),
-        F.count_if(F.col("_known").isNull()).alias("n_orphan"),
-    )
-    distinct_rows = pred.distinct().groupBy("model_version").agg(F.count("*").alias("n_distinct"))
-    return per_version.join(distinct_rows, "model_version").select(
-        "model_version",
-        "n_rows",
-        (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"),
-        "n_null_label",
-        "n_other_label",
-        "n_bad_prediction",
-        "n_inconsistent",
-        "n_orphan",
+        F.sum(m).alias("n_rows"),
+        F.sum(m - 1).alias("n_repeated"),
+        weighted(F.col("label").isNull()).alias("n_null_label"),
+        weighted(F.col("label").isNotNull() & ~F.col("label").isin(0.0, 1.0)).alias("n_other_label"),
+        weighted(F.col("prediction").isNull() | ~valid).alias("n_bad_prediction"),
+        weighted(~F.col("prediction").eqNullSafe(expected)).alias("n_inconsistent"),
+        weighted(F.col("_known").isNull()).alias("n_orphan"),
     )
+    counts = ["n_rows", "n_repeated", "n_null_label", "n_other_label", "n_bad_prediction", "n_inconsistent", "n_orphan"]
+    return per_version.select("model_version", *[F.col(c).cast("long").alias(c) for c in counts])

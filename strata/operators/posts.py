@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import event_date, parse_instant
 from strata.functions.payloads import METRIC_FIELDS, SILVER_POST_COLUMNS, SILVER_USER_COLUMNS
 from strata.functions.text import words
-from strata.operators.responses import kept_response_ids, parsed_ok_responses
+from strata.operators.responses import kept_page_keys, kept_response_ids, parsed_ok_responses
 
 
 def _post_columns(post: Column) -> list[Column]:
@@ -80,8 +80,7 @@ def flatten_users(responses: DataFrame) -> DataFrame:
 
 def kept_page_days(responses: DataFrame) -> DataFrame:
     """Distinct extract_date values holding at least one kept page."""
-    ids = kept_response_ids(responses)
-    return responses.select("response_id", "extract_date").join(ids, "response_id", "left_semi").select("extract_date").distinct()
+    return kept_page_keys(responses).select("extract_date").distinct()
 
 
 def posts_with_authors(responses: DataFrame) -> DataFrame:

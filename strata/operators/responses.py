@@ -48,16 +48,22 @@ def latest_fetches(responses: DataFrame) -> DataFrame:
     )
 
 
-def kept_response_ids(responses: DataFrame) -> DataFrame:
-    """``response_id`` of every kept page: latest ok response per page of the latest fetch."""
+def kept_page_keys(responses: DataFrame) -> DataFrame:
+    """``response_id`` and ``extract_date`` of every kept page: the latest ok response per page of
+    the latest fetch run of its topic and day."""
     status = with_status(responses)
     latest_ok = (
         status.where("ok")
-        .groupBy("fetch_id", "page_no")
+        .groupBy("fetch_id", "page_no", "extract_date")
         .agg(F.max_by("response_id", "fetched_at").alias("response_id"))
     )
     current = latest_fetches(status).select("fetch_id")
-    return latest_ok.join(current, "fetch_id", "left_semi").select("response_id")
+    return latest_ok.join(current, "fetch_id", "left_semi").select("response_id", "extract_date")
+
+
+def kept_response_ids(responses: DataFrame) -> DataFrame:
+    """``response_id`` of every kept page."""
+    return kept_page_keys(responses).select("response_id")
 
 
 def kept_pages(responses: DataFrame) -> DataFrame:
@@ -119,40 +125,55 @@ def quarantine_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def fetch_chain_audit(responses: DataFrame) -> DataFrame:
-    """Per fetch run: responses, errors, pages received, gaps and whether paging was cut off."""
-    parsed = responses.select(
-        *KEY_COLUMNS,
-        ok_flag(F.col("http_status"), F.col("body")).alias("ok"),
-        parse_page(F.col("body"), PAGE_SHAPE_SCHEMA).alias("page"),
-    )
-    per_page = (
-        parsed.where("ok")
-        .groupBy("fetch_id", "page_no")
-        .agg(
-            F.max_by(F.coalesce(F.array_size(F.col("page.data")), F.lit(0)), "fetched_at").alias("n_posts"),
-            F.max_by(F.col("page.meta.next_token").isNotNull(), "fetched_at").alias("has_cursor"),
-        )
-    )
-    per_fetch_pages = per_page.groupBy("fetch_id").agg(
-        F.count("*").alias("n_pages"),
-        F.max("page_no").alias("max_page"),
-        F.max_by("has_cursor", "page_no").alias("truncated"),
-        F.sum(F.col("n_posts").cast("long")).alias("n_posts"),
-    )
-    per_fetch = parsed.groupBy("fetch_id").agg(
-        F.first("topic_id").alias("topic_id"),
-        F.first("extract_date").alias("extract_date"),
+def page_stats(responses: DataFrame) -> DataFrame:
+    """One row per (extract_date, topic_id, fetch_id, page_no): responses, failures, whether an ok
+    response exists, and the post count and cursor presence of the latest ok response.
+
+    This is the only step that reads bodies (with a shape-only parse); the audits below roll it up
+    in a chain of aggregations over one scan.
+    """
+    ok = ok_flag(F.col("http_status"), F.col("body"))
+    shape = parse_page(F.col("body"), PAGE_SHAPE_SCHEMA)
+    narrow = responses.select(
+        "extract_date", "topic_id", "fetch_id", "page_no",
+        ok.alias("ok"),
+        F.when(ok, F.col("fetched_at")).alias("ok_at"),
+        F.when(ok, F.coalesce(F.array_size(shape["data"]), F.lit(0))).alias("n_posts"),
+        F.when(ok, shape["meta"]["next_token"].isNotNull()).alias("has_cursor"),
+    )
+    return narrow.groupBy("extract_date", "topic_id", "fetch_id", "page_no").agg(
         F.count("*").alias("n_responses"),
-        F.count_if(~F.col("ok")).alias("n_errors"),
+        F.count_if(~F.col("ok")).alias("n_failed"),
+        F.max(F.col("ok")).alias("page_ok"),
+        F.max_by("n_posts", "ok_at").alias("n_posts"),
+        F.max_by("has_cursor", "ok_at").alias("has_cursor"),
+    )
+
+
+def fetch_stats(pages: DataFrame) -> DataFrame:
+    """Per fetch run from ``page_stats``: responses, errors, ok pages, last ok page, cut-off, posts."""
+    ok_page = F.when(F.col("page_ok"), F.col("page_no"))
+    return pages.groupBy("extract_date", "topic_id", "fetch_id").agg(
+        F.sum("n_responses").alias("n_responses"),
+        F.sum("n_failed").alias("n_errors"),
+        F.count_if("page_ok").alias("n_pages"),
+        F.max(ok_page).alias("max_page"),
+        F.max_by("has_cursor", ok_page).alias("truncated"),
+        F.sum(F.when(F.col("page_ok"), F.col("n_posts"))).alias("n_posts"),
     )
-    return per_fetch.join(per_fetch_pages, "fetch_id", "left").select(
+
+
+def fetch_chain_audit(responses: DataFrame) -> DataFrame:
+    """Per fetch run: responses, errors, pages received, gaps and whether paging was cut off with
+    a cursor still pending."""
+    fetches = fetch_stats(page_stats(responses))
+    return fetches.select(
         "fetch_id",
         "topic_id",
         "extract_date",
-        "n_responses",
-        "n_errors",
-        F.coalesce("n_pages", F.lit(0)).cast("long").alias("n_pages"),
+        F.col("n_responses").cast("long").alias("n_responses"),
+        F.col("n_errors").cast("long").alias("n_errors"),
+        F.col("n_pages").cast("long").alias("n_pages"),
         F.col("max_page").cast("int").alias("max_page"),
         F.coalesce(F.col("max_page") - F.col("n_pages"), F.lit(0)).cast("long").alias("missing_pages"),
         F.coalesce("truncated", F.lit(False)).alias("truncated"),
@@ -161,55 +182,30 @@ def fetch_chain_audit(responses: DataFrame) -> DataFrame:
 
 
 def daily_landing_summary(responses: DataFrame) -> DataFrame:
-    """Per search day: topics landed, fetch runs, refetched topics, failures, pages, posts, cut-offs."""
-    parsed = responses.select(
-        *KEY_COLUMNS,
-        ok_flag(F.col("http_status"), F.col("body")).alias("ok"),
-        F.when(ok_flag(F.col("http_status"), F.col("body")), parse_page(F.col("body"), PAGE_SHAPE_SCHEMA)).alias("page"),
-    )
-    per_page = (
-        parsed.where("ok")
-        .groupBy("extract_date", "fetch_id", "page_no")
-        .agg(
-            F.max_by(F.coalesce(F.array_size(F.col("page.data")), F.lit(0)), "fetched_at").alias("n_posts"),
-            F.max_by(F.col("page.meta.next_token").isNotNull(), "fetched_at").alias("has_cursor"),
-        )
-    )
-    per_fetch = per_page.groupBy("extract_date", "fetch_id").agg(
-        F.count("*").alias("n_pages"),
-        F.sum(F.col("n_posts").cast("long")).alias("n_posts"),
-        F.max_by("has_cursor", "page_no").alias("truncated"),
-    )
-    pages_by_day = per_fetch.groupBy("extract_date").agg(
+    """Per search day: topics landed, fetch runs, refetched topics, failures, pages, posts and
+    cut-off chains, rolled up page -> fetch -> topic -> day from one scan."""
+    fetches = fetch_stats(page_stats(responses))
+    topics = fetches.groupBy("extract_date", "topic_id").agg(
+        F.count("*").alias("n_fetch"),
+        F.max(F.col("n_pages") > 0).alias("any_ok"),
+        F.sum("n_responses").alias("n_responses"),
+        F.sum("n_errors").alias("n_failed"),
         F.sum("n_pages").alias("n_pages"),
         F.sum("n_posts").alias("n_posts"),
         F.count_if("truncated").alias("n_truncated"),
     )
-    fetches_per_topic = parsed.groupBy("extract_date", "topic_id").agg(
-        F.count_distinct("fetch_id").alias("n_fetch"),
-        F.max(F.col("ok").cast("int")).alias("any_ok"),
-    )
-    topics_by_day = fetches_per_topic.groupBy("extract_date").agg(
-        F.sum("any_ok").alias("n_topics"),
+    days = topics.groupBy("extract_date").agg(
+        F.count_if("any_ok").alias("n_topics"),
         F.sum("n_fetch").alias("n_fetches"),
         F.count_if(F.col("n_fetch") > 1).alias("n_refetched"),
+        F.sum("n_responses").alias("n_responses"),
+        F.sum("n_failed").alias("n_failed"),
+        F.sum("n_pages").alias("n_pages"),
+        F.sum("n_posts").alias("n_posts"),
+        F.sum("n_truncated").alias("n_truncated"),
     )
-    rows_by_day = parsed.groupBy("extract_date").agg(
-        F.count("*").alias("n_responses"),
-        F.count_if(~F.col("ok")).alias("n_failed"),
-    )
-    return (
-        rows_by_day.join(topics_by_day, "extract_date")
-        .join(pages_by_day, "extract_date", "left")
-        .select(
-            "extract_date",
-            F.col("n_topics").cast("long").alias("n_topics"),
-            F.col("n_fetches").cast("long").alias("n_fetches"),
-            F.col("n_refetched").cast("long").alias("n_refetched"),
-            "n_responses",
-            "n_failed",
-            F.coalesce("n_pages", F.lit(0)).cast("long").alias("n_pages"),
-            F.coalesce("n_posts", F.lit(0)).cast("long").alias("n_posts"),
-            F.coalesce("n_truncated", F.lit(0)).cast("long").alias("n_truncated"),
-        )
+    return days.select(
+        "extract_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+          ["n_topics", "n_fetches", "n_refetched", "n_responses", "n_failed", "n_pages", "n_posts", "n_truncated"]],
     )
