@@ -64,6 +64,17 @@ PAGE_SHAPE_SCHEMA = T.StructType(
     ]
 )
 
+def _page_with_post_fields(*names: str) -> T.StructType:
+    """A page schema whose posts carry only the named fields (a pruned parse)."""
+    post = T.StructType([f for f in POST_SCHEMA.fields if f.name in names])
+    return T.StructType([T.StructField("data", T.ArrayType(post))])
+
+
+# Pruned page schemas: engagement reads authors, creation times and metrics; timestamp checks
+# read creation times only.
+ENGAGEMENT_PAGE_SCHEMA = _page_with_post_fields("author_id", "created_at", "public_metrics")
+TIMESTAMP_PAGE_SCHEMA = _page_with_post_fields("created_at")
+
 # Flat Silver post columns, in the order the Silver table stores them.
 SILVER_POST_COLUMNS = ["author_id", "conversation_id", "created_at", "id", *METRIC_FIELDS, "text"]
 SILVER_USER_COLUMNS = ["created_at", "id", "name", "username"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.payloads import SILVER_POST_COLUMNS
+from strata.functions.payloads import ENGAGEMENT_PAGE_SCHEMA, SILVER_POST_COLUMNS
 from strata.operators import engagement, explore, posts, requests, responses, users
 from strata.plans import social as social_plans
 from strata.session import scratch_path, use_utc
@@ -22,9 +22,14 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "search_responses")
 
 
+def _engagement_posts(spark: SparkSession, root: str, *carry: str) -> DataFrame:
+    """Kept posts parsed with only the fields engagement reads (authors, times, metrics)."""
+    return posts.kept_posts(_responses(spark, root), *carry, schema=ENGAGEMENT_PAGE_SCHEMA)
+
+
 def daily_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Gold: per creation date, distinct authors and summed engagement of all kept posts."""
-    return engagement.daily_engagement(posts.kept_posts(_responses(spark, root)))
+    return engagement.daily_engagement(_engagement_posts(spark, root))
 
 
 def weekday_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -34,15 +39,15 @@ def weekday_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_inflation(spark: SparkSession, root: str) -> DataFrame:
     """Likes per creation date counted once and as the cumulative daily runs count them."""
-    return engagement.engagement_inflation(posts.kept_posts(_responses(spark, root), "extract_date"))
+    return engagement.engagement_inflation(_engagement_posts(spark, root, "extract_date"))
 
 
 def approx_daily_authors(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.approx_daily_authors(posts.kept_posts(_responses(spark, root)))
+    return engagement.approx_daily_authors(_engagement_posts(spark, root))
 
 
 def top_engagement_days(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return engagement.top_engagement_days(posts.kept_posts(_responses(spark, root)), k)
+    return engagement.top_engagement_days(_engagement_posts(spark, root), k)
 
 
 def parse_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +240,7 @@ def search_posts(spark: SparkSession, root: str, query: str | None = None, start
 
 def daily_engagement_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Daily engagement per saved search and creation date, with the search's label."""
-    daily = engagement.daily_engagement(posts.kept_posts(_responses(spark, root), "topic_id"), by=("topic_id",))
+    daily = engagement.daily_engagement(_engagement_posts(spark, root, "topic_id"), by=("topic_id",))
     topics = load(spark, root, "search_topics").select("topic_id", "label")
     return daily.join(topics, "topic_id", "left").select(
         "topic_id", "label", "created_date", "n_tweets", "n_like", "n_quote", "n_reply", "n_retweet"

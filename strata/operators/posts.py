@@ -10,19 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import event_date, parse_instant
-from strata.functions.payloads import METRIC_FIELDS, SILVER_POST_COLUMNS, SILVER_USER_COLUMNS
+from strata.functions.payloads import (
+    METRIC_FIELDS,
+    SILVER_POST_COLUMNS,
+    SILVER_USER_COLUMNS,
+    TIMESTAMP_PAGE_SCHEMA,
+)
 from strata.functions.text import words
-from strata.operators.responses import kept_page_keys, kept_response_ids, parsed_ok_responses
+from strata.operators.responses import kept_page_keys, kept_parsed_pages, parsed_ok_responses
 
 
-def _post_columns(post: Column) -> list[Column]:
+def _post_columns(post: Column, fields: set[str] | None = None) -> list[Column]:
+    """Silver post columns of a parsed post; fields missing from a pruned schema come out null."""
+    def field(name: str, dtype: str = "string") -> Column:
+        return post[name] if fields is None or name in fields else F.lit(None).cast(dtype)
+
+    metrics = [
+        (post["public_metrics"][m] if fields is None or "public_metrics" in fields else F.lit(None).cast("bigint")).alias(m)
+        for m in METRIC_FIELDS
+    ]
     return [
-        post["author_id"].alias("author_id"),
-        post["conversation_id"].alias("conversation_id"),
-        post["created_at"].alias("created_at"),
-        post["id"].alias("id"),
-        *[post["public_metrics"][m].alias(m) for m in METRIC_FIELDS],
-        post["text"].alias("text"),
+        field("author_id").alias("author_id"),
+        field("conversation_id").alias("conversation_id"),
+        field("created_at").alias("created_at"),
+        field("id").alias("id"),
+        *metrics,
+        field("text").alias("text"),
     ]
 
 
@@ -34,9 +47,11 @@ def explode_posts(pages: DataFrame, *carry: str) -> DataFrame:
     ``size(data) > 0`` filters, which it would push below the parse and evaluate the JSON parse
     again for each of them.
     """
+    element = pages.schema["page"].dataType["data"].dataType.elementType
+    fields = set(element.fieldNames())
     exploded = pages.select(*carry, F.posexplode_outer(F.col("page.data")).alias("post_pos", "post"))
     exploded = exploded.where(F.col("post_pos").isNotNull())
-    return exploded.select(*carry, *_post_columns(F.col("post")), F.col("post").isNotNull().alias("is_post"))
+    return exploded.select(*carry, *_post_columns(F.col("post"), fields), F.col("post").isNotNull().alias("is_post"))
 
 
 def explode_users(pages: DataFrame, *carry: str) -> DataFrame:
@@ -49,21 +64,18 @@ def explode_users(pages: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def kept_posts(responses: DataFrame, *carry: str) -> DataFrame:
-    """Post occurrences of kept pages.
+def kept_posts(responses: DataFrame, *carry: str, schema=None) -> DataFrame:
+    """Post occurrences of kept pages, with ``response_id`` and the carried columns.
 
-    Bodies are parsed and exploded where they are read; only the narrow post rows are joined with
-    the kept response ids, so raw bodies never cross a shuffle.
+    ``schema`` may prune the parsed page to the post fields a caller reads; the others are null.
     """
     keep = list(dict.fromkeys(["response_id", *carry]))
-    posts = explode_posts(parsed_ok_responses(responses, *keep, check=False), *keep)
-    return posts.join(kept_response_ids(responses), "response_id", "left_semi")
+    return explode_posts(kept_parsed_pages(responses, *keep, schema=schema), *keep)
 
 
 def kept_users(responses: DataFrame, *carry: str) -> DataFrame:
     keep = list(dict.fromkeys(["response_id", *carry]))
-    users = explode_users(parsed_ok_responses(responses, *keep, check=False), *keep)
-    return users.join(kept_response_ids(responses), "response_id", "left_semi")
+    return explode_users(kept_parsed_pages(responses, *keep), *keep)
 
 
 def flatten_posts(responses: DataFrame) -> DataFrame:
@@ -87,10 +99,9 @@ def posts_with_authors(responses: DataFrame) -> DataFrame:
     """Each kept post with the username and name its own page lists for its author.
 
     The author is looked up inside the page before exploding it (the first listed user with the
-    post's author id), so enriching needs no join and no shuffle: each page is parsed once and
-    carries its own user list.
+    post's author id), so enriching needs no join and no shuffle beyond the page selection.
     """
-    pages = parsed_ok_responses(responses, "extract_date", check=False)
+    pages = kept_parsed_pages(responses, "extract_date")
     users = F.col("page.includes.users")
 
     def with_author(post):
@@ -98,10 +109,9 @@ def posts_with_authors(responses: DataFrame) -> DataFrame:
         return F.struct(post.alias("post"), F.get(match, 0).alias("author"))
 
     enriched = pages.select(
-        "response_id", "extract_date", F.posexplode_outer(F.transform(F.col("page.data"), with_author)).alias("pos", "e")
+        "extract_date", F.posexplode_outer(F.transform(F.col("page.data"), with_author)).alias("pos", "e")
     ).where(F.col("pos").isNotNull() & F.col("e.post").isNotNull())
-    kept = enriched.join(kept_response_ids(responses), "response_id", "left_semi")
-    return kept.select(
+    return enriched.select(
         F.col("e.post.id").alias("id"),
         F.col("e.post.author_id").alias("author_id"),
         F.col("e.post.created_at").alias("created_at"),
@@ -131,7 +141,8 @@ def repeated_posts(responses: DataFrame) -> DataFrame:
 def bad_post_timestamps(responses: DataFrame) -> DataFrame:
     """Per search day with kept pages: posts, and those whose creation time is missing, unreadable
     as a date, or written with a non-UTC offset."""
-    posts = kept_posts(responses, "extract_date").where("is_post")
+    pages = kept_parsed_pages(responses, schema=TIMESTAMP_PAGE_SCHEMA)
+    posts = explode_posts(pages, "extract_date").where("is_post")
     created = F.col("created_at")
     readable = event_date(created).isNotNull()
     counts = posts.groupBy("extract_date").agg(
@@ -140,7 +151,8 @@ def bad_post_timestamps(responses: DataFrame) -> DataFrame:
         F.count_if(created.isNotNull() & ~readable).alias("n_unreadable"),
         F.count_if(readable & ~created.endswith("Z")).alias("n_offset"),
     )
-    return kept_page_days(responses).join(counts, "extract_date", "left").select(
+    days = pages.select("extract_date").distinct()
+    return days.join(counts, "extract_date", "left").select(
         "extract_date",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["n_posts", "n_null", "n_unreadable", "n_offset"]],
     )

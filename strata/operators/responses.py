@@ -15,7 +15,7 @@ at the end, on ``response_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.payloads import PAGE_SHAPE_SCHEMA, is_json_object, parse_page
@@ -66,9 +66,42 @@ def kept_response_ids(responses: DataFrame) -> DataFrame:
     return kept_page_keys(responses).select("response_id")
 
 
+def _latest_ok_of_current_fetch(ok_rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """From ok responses, keep the latest one per (fetch_id, page_no) of each topic-day's latest
+    fetch run.
+
+    The ok rows are shuffled once by ``fetch_id``.  That one partitioning serves both steps: the
+    latest response per page is a window inside it, and the semi join with the latest fetch runs
+    (computed from four narrow key columns) reuses it, so only the small side moves.  A fetch run
+    holds at most the paging cap of pages, so no partition group grows with a hot topic or day.
+    """
+    per_page = Window.partitionBy("fetch_id", "page_no").orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
+    latest = (
+        ok_rows.repartition("fetch_id")
+        .withColumn("_rank", F.row_number().over(per_page))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
+    current = latest_fetches(responses.select("topic_id", "extract_date", "fetch_id", "fetched_at")).select("fetch_id")
+    return latest.join(current, "fetch_id", "left_semi")
+
+
+def kept_parsed_pages(responses: DataFrame, *extra: str, schema=None) -> DataFrame:
+    """Kept pages with their parsed body in column ``page``, reading each body once.
+
+    Bodies are validated and parsed where they are read, with ``schema`` pruned by callers to the
+    fields they use, and only then shuffled for the page selection.
+    """
+    cols = list(dict.fromkeys([*KEY_COLUMNS, *extra]))
+    ok = responses.where(F.col("http_status") == 200).where(is_json_object(F.col("body")))
+    page = parse_page(F.col("body")) if schema is None else parse_page(F.col("body"), schema)
+    return _latest_ok_of_current_fetch(ok.select(*cols, page.alias("page")), responses)
+
+
 def kept_pages(responses: DataFrame) -> DataFrame:
-    """The kept responses themselves, bodies unchanged."""
-    return responses.join(kept_response_ids(responses), "response_id", "left_semi")
+    """The kept responses themselves, bodies unchanged (read once, shuffled once by fetch run)."""
+    ok = responses.where(F.col("http_status") == 200).where(is_json_object(F.col("body")))
+    return _latest_ok_of_current_fetch(ok, responses)
 
 
 def parsed_ok_responses(responses: DataFrame, *extra: str, check: bool = True, schema=None) -> DataFrame:
