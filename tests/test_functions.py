@@ -38,8 +38,8 @@ def test_json_object_check_and_cursor(spark):
 
 
 def test_words_and_urls(spark):
-    # The two strings differ only in accent composition (composed vs decomposed).
-    df = spark.createDataFrame([("Análise  de DADOS!", "são paulo"), ("análise, dados", "a+b")], "t string, u string")
+    # The first text spells the word with a composed accent, the second with a decomposed one.
+    df = spark.createDataFrame([("An\u00e1lise  de DADOS!", "s\u00e3o paulo"), ("ana\u0301lise, dados", "a+b")], "t string, u string")
     rows = df.select(words(F.col("t")).alias("w"), url_path_segment(F.col("u")).alias("u")).collect()
     assert rows[0].w == ["análise", "de", "dados"]
     assert rows[1].w == ["análise", "dados"]
