@@ -120,10 +120,30 @@ def metrics_by_model_version(pred: DataFrame, positive: float = 1.0) -> DataFram
     return per_version.select("model_version", "n_rows", *metric_columns())
 
 
+def shortest_decimal(value: Column) -> Column:
+    """A double as the shortest decimal text that reads back as the same value, in the style of
+    Python's ``repr``: Spark writes 1.0E-4 and 1.5E-5 where that style gives 0.0001 and 1.5e-05."""
+    text = value.cast("string")
+    mantissa = F.regexp_replace(F.regexp_extract(text, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
+    sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(mantissa, r"[-.]", "")
+    return (
+        F.when(~text.contains("E"), text)
+        .when(exponent == -4, F.concat(sign, F.lit("0.000"), digits))
+        .when(exponent < -4, F.concat(mantissa, F.lit("e-"), F.lpad((-exponent).cast("string"), 2, "0")))
+        .otherwise(text)
+    )
+
+
 def _num(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("null"))
 
 
+def _metric(col: Column) -> Column:
+    return F.coalesce(shortest_decimal(col), F.lit("null"))
+
+
 def report_lines(cells: dict, metrics: dict, labels: dict | None = None) -> Column:
     """The fixed-width report text from matrix cells (tp, fn, fp, tn) and the four metrics, given
     as Columns (or literals) of one row."""
@@ -135,10 +155,10 @@ def report_lines(cells: dict, metrics: dict, labels: dict | None = None) -> Colu
         F.lit(lab["actual"]),
         F.concat(F.lit(" " * 4 + lab["negative"] + " " * 2), _num(cells["fp"]), F.lit(" " * 7), _num(cells["tn"])),
         F.lit(""),
-        F.concat(F.lit(lab["accuracy"] + ": "), _num(metrics["accuracy"])),
-        F.concat(F.lit(lab["precision"] + ": "), _num(metrics["precision"])),
-        F.concat(F.lit(lab["recall"] + ": "), _num(metrics["recall"])),
-        F.concat(F.lit(lab["f1"] + ": "), _num(metrics["f1"])),
+        F.concat(F.lit(lab["accuracy"] + ": "), _metric(metrics["accuracy"])),
+        F.concat(F.lit(lab["precision"] + ": "), _metric(metrics["precision"])),
+        F.concat(F.lit(lab["recall"] + ": "), _metric(metrics["recall"])),
+        F.concat(F.lit(lab["f1"] + ": "), _metric(metrics["f1"])),
     ]
     return F.concat(*[F.concat(line, F.lit("\n")) for line in lines]).alias("report")
 

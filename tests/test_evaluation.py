@@ -89,3 +89,10 @@ def test_report_layout(spark):
         "F1: " + repr(2 * 0.6 * 0.75 / (0.6 + 0.75)),
     ]
     assert text.endswith("\n")
+
+
+def test_metric_text_matches_shortest_round_trip(spark):
+    values = [0.7, 2 / 3, 0.0, 1.0, 1e-4, 1.5e-4, 2.5e-5, 1e-7, 0.001, 0.30000000000000004, 0.12345678901234568]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(evaluation.shortest_decimal(df.x)).collect()]
+    assert got == [repr(v) for v in values]
