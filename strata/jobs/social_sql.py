@@ -9,7 +9,7 @@ each (topic_id, extract_date).
 RESPONSE_STATUS = """
 r AS (
   SELECT *,
-         coalesce(http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
+         coalesce(http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
   FROM search_responses
 )"""
 

@@ -43,6 +43,17 @@ def _writer(df: DataFrame, fmt: str, options: dict | None):
     return w
 
 
+def cluster_for_write(df: DataFrame, keys: list[str], spread: int = 1) -> DataFrame:
+    """Shuffle rows so that each partition folder is written by few tasks (few files) instead of
+    by every task.  With ``spread`` > 1 a row hash splits each key over ``spread`` tasks, so a hot
+    key is written in parallel; the partition count is the session's shuffle partition count."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [F.col(k) for k in keys]
+    if spread > 1:
+        by.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
+    return df.repartition(n, *by)
+
+
 def write_partitions(
     df: DataFrame,
     root: str,
@@ -50,14 +61,21 @@ def write_partitions(
     fmt: str = "parquet",
     options: dict | None = None,
     requested: DataFrame | None = None,
+    spread: int = 1,
 ) -> None:
     """Replace the partitions of ``root`` that ``df`` holds rows for, leaving the others.
 
+    Rows are clustered by the partition keys first (see ``cluster_for_write``); ``spread`` > 1
+    splits every key over that many tasks, for keys such as a search day that can hold a large
+    share of all rows.
+
     ``requested`` lists key combinations the run was responsible for; those with no rows in ``df``
     are overwritten with an empty partition.  That list is the run's own partition list (days and
     symbols asked for), so bringing the few empty ones to the driver is bounded by the request.
     """
-    writer = _writer(df, fmt, options).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = _writer(cluster_for_write(df, keys, spread), fmt, options).mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    )
     writer.partitionBy(*keys).save(root)
     if requested is None:
         return
