@@ -55,8 +55,10 @@ def iso_label(ts: Column) -> Column:
 
 
 def ds_label(date: Column) -> Column:
+    """Run label ``yyyy-MM-dd``."""
     return F.date_format(date, "yyyy-MM-dd")
 
 
 def ds_nodash_label(date: Column) -> Column:
+    """Run label ``yyyyMMdd``, used in file names."""
     return F.date_format(date, "yyyyMMdd")

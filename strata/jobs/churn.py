@@ -16,26 +16,32 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """True and false positives and negatives of the scored predictions (one row)."""
     return evaluation.confusion_counts(_scored(spark, root))
 
 
 def confusion_matrix(spark: SparkSession, root: str, normalize: bool = False, percentage: bool = True) -> DataFrame:
+    """Confusion matrix, actual class 1 then 0, as counts or truncated row fractions or percentages, with untruncated rates."""
     return evaluation.confusion_matrix(_scored(spark, root), normalize, percentage)
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy over all scored rows; precision, recall and F1 for the churn class."""
     return evaluation.classification_metrics(_scored(spark, root))
 
 
 def metrics_by_model_version(spark: SparkSession, root: str) -> DataFrame:
+    """Rows used and accuracy, precision, recall and F1 per model version, to compare versions."""
     return evaluation.metrics_by_model_version(_scored(spark, root))
 
 
 def evaluation_report(spark: SparkSession, root: str, normalize: bool = False, percentage: bool = True) -> DataFrame:
+    """Printable report: labelled confusion matrix, then accuracy, precision, recall and F1."""
     return evaluation.evaluation_report(_scored(spark, root), normalize, percentage)
 
 
 def prediction_quality_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per model version: repeated rows, null or unknown labels, invalid or inconsistent predictions and orphan accounts."""
     return evaluation.prediction_quality_check(_scored(spark, root), load(spark, root, "churn_accounts"))
 
 

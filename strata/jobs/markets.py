@@ -36,22 +36,27 @@ def clean_hourly_bars(spark: SparkSession, root: str, quarantine_path: str | Non
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One daily OHLC bar per symbol and UTC day from the latest priced hourly bars."""
     return markets.daily_bars(_load(spark, root, "hourly_bars"))
 
 
 def tick_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly OHLC, volume and tick counts per symbol from deduplicated trade ticks."""
     return markets.tick_bars(_load(spark, root, "trade_ticks"))
 
 
 def bars_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The provider's hourly closes against closes computed from ticks, per symbol and hour."""
     return markets.bars_reconciliation(_load(spark, root, "hourly_bars"), _load(spark, root, "trade_ticks"))
 
 
 def incomplete_price_days(spark: SparkSession, root: str) -> DataFrame:
+    """Landed run dates whose latest file lacks bar hours of the symbol's calendar or has null prices."""
     return markets.incomplete_price_days(_load(spark, root, "hourly_bars"), _load(spark, root, "symbols"))
 
 
 def price_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracked symbol: first and last bar, landed run dates, relandings and null-price bars."""
     return markets.price_coverage_summary(_load(spark, root, "hourly_bars"), _load(spark, root, "symbols"))
 
 

@@ -43,50 +43,62 @@ def engagement_inflation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct authors per creation date in one pass, with exact post counts."""
     return engagement.approx_daily_authors(_engagement_posts(spark, root))
 
 
 def top_engagement_days(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k creation dates with the most likes, ranked; ties go to the later date."""
     return engagement.top_engagement_days(_engagement_posts(spark, root), k)
 
 
 def parse_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed response with its parse status, post and user counts and paging cursor."""
     return responses.parse_responses(_responses(spark, root))
 
 
 def quarantine_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses that cannot be loaded, with the reason and whether a later attempt succeeded."""
     return responses.quarantine_responses(_responses(spark, root))
 
 
 def fetch_chain_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch run: responses, errors, pages, gaps and whether paging was cut off."""
     return responses.fetch_chain_audit(_responses(spark, root))
 
 
 def daily_landing_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per search day: topics landed, fetch runs, refetches, failures, pages, posts and cut-off chains."""
     return responses.daily_landing_summary(_responses(spark, root))
 
 
 def flatten_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Every post occurrence of the kept pages as a flat row, with its page."""
     return posts.flatten_posts(_responses(spark, root))
 
 
 def flatten_users(spark: SparkSession, root: str) -> DataFrame:
+    """Every user object of the kept pages as a flat row, duplicates kept."""
     return posts.flatten_users(_responses(spark, root))
 
 
 def posts_with_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Kept posts with the author profile listed on the same page."""
     return posts.posts_with_authors(_responses(spark, root))
 
 
 def repeated_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts occurring more than once among kept pages (they inflate engagement sums)."""
     return posts.repeated_posts(_responses(spark, root))
 
 
 def bad_post_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Per search day: posts with missing, unreadable or non-UTC creation times."""
     return posts.bad_post_timestamps(_responses(spark, root))
 
 
 def late_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Per search day: posts created before the search window, and the largest delay in hours."""
     return posts.late_posts(_responses(spark, root))
 
 
@@ -204,6 +216,7 @@ def gold_snapshot_roundtrip(spark: SparkSession, root: str, lake: str | None = N
 
 
 def user_profiles_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One current profile per user id, from the most recently fetched page carrying it."""
     return users.user_profiles_latest(users.user_occurrences(_responses(spark, root)))
 
 
@@ -248,6 +261,7 @@ def daily_engagement_by_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_post_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of the flattened post table: type, non-null and row counts."""
     flat = posts.kept_posts(_responses(spark, root)).select(*SILVER_POST_COLUMNS)
     return explore.profile_columns(flat)
 

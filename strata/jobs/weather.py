@@ -24,14 +24,17 @@ def _load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def weather_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, mean and maximum temperature per city, week and day from the latest downloads."""
     return weather.temperatures(_load(spark, root, "forecast_days"))
 
 
 def weather_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Description and icon per city, week and day from the latest downloads."""
     return weather.conditions(_load(spark, root, "forecast_days"))
 
 
 def latest_forecast_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """One forecast per city and day, taken from the most recent request week."""
     return weather.latest_forecast_per_day(_load(spark, root, "forecast_days"))
 
 
@@ -43,6 +46,7 @@ def weather_quality_check(spark: SparkSession, root: str, quarantine_path: str |
 
 
 def city_name_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per city id: rows whose echoed name differs from the tracked name, and raw name variants."""
     return weather.city_name_check(_load(spark, root, "forecast_days"), _load(spark, root, "cities"))
 
 

@@ -28,6 +28,7 @@ def training_rows(accounts: DataFrame) -> DataFrame:
 
 
 def feature_columns(accounts: DataFrame) -> tuple[list[str], list[str]]:
+    """(numeric, categorical) feature column names of the account extract."""
     numeric, categorical = [], []
     for name, dtype in accounts.dtypes:
         if name in EXCLUDED or name == "label":

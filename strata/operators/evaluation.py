@@ -91,6 +91,7 @@ def metric_aggregates(positive: float = 1.0) -> list[Column]:
 
 
 def metric_columns() -> list[Column]:
+    """Accuracy, precision, recall and F1 from the partial counts of ``metric_aggregates``; zero denominators give 0."""
     precision = _ratio(F.col("n_tp"), F.col("n_pred_pos"))
     recall = _ratio(F.col("n_tp"), F.col("n_label_pos"))
     f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).otherwise(F.lit(0.0))

@@ -74,6 +74,7 @@ def kept_posts(responses: DataFrame, *carry: str, schema=None) -> DataFrame:
 
 
 def kept_users(responses: DataFrame, *carry: str) -> DataFrame:
+    """User objects of kept pages with their position on the page."""
     keep = list(dict.fromkeys(["response_id", *carry]))
     return explode_users(kept_parsed_pages(responses, *keep), *keep)
 

@@ -28,6 +28,7 @@ def topic_days(topics: DataFrame, start, end) -> DataFrame:
 
 
 def build_search_requests(topics: DataFrame, start, end, base_url: str) -> DataFrame:
+    """One request per topic and active day: UTC window bounds, partition labels and the search URL."""
     days = topic_days(topics, start, end)
     ws, we = day_start(F.col("day")), day_start(F.date_add("day", 1))
     url = F.concat(

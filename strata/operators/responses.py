@@ -24,6 +24,7 @@ KEY_COLUMNS = ["response_id", "topic_id", "extract_date", "fetch_id", "page_no",
 
 
 def ok_flag(http_status: Column, body: Column) -> Column:
+    """A response is ok when its status is 200 and its body is a JSON object."""
     return (http_status == 200) & is_json_object(body)
 
 

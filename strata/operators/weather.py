@@ -41,14 +41,17 @@ def latest_downloads(forecasts: DataFrame) -> DataFrame:
 
 
 def raw_table(forecasts: DataFrame) -> DataFrame:
+    """Latest-download rows with readable dates and every provider column."""
     return latest_downloads(forecasts).select("city_id", "semana", "day", *PROVIDER_COLUMNS)
 
 
 def temperatures(forecasts: DataFrame) -> DataFrame:
+    """Temperature projection of the latest downloads."""
     return latest_downloads(forecasts).select("city_id", "semana", "day", *TEMPERATURE_COLUMNS)
 
 
 def conditions(forecasts: DataFrame) -> DataFrame:
+    """Condition projection of the latest downloads."""
     return latest_downloads(forecasts).select("city_id", "semana", "day", *CONDITION_COLUMNS)
 
 
@@ -70,6 +73,7 @@ def latest_forecast_per_day(forecasts: DataFrame) -> DataFrame:
 
 
 def quality_reason() -> Column:
+    """First failing check of a raw forecast row, or null."""
     day = strict_date(F.col("datetime"))
     tmin, temp, tmax = F.col("tempmin"), F.col("temp"), F.col("tempmax")
     return (
@@ -104,6 +108,7 @@ def mondays(cities: DataFrame, start, end) -> DataFrame:
 
 
 def missing_forecast_weeks(cities: DataFrame, forecasts: DataFrame, start, end) -> DataFrame:
+    """Tracked city-Mondays in [start, end] without any download."""
     expected = mondays(cities, start, end).select("city_id", "semana")
     landed = forecasts.select("city_id", "semana").distinct()
     return expected.join(landed, ["city_id", "semana"], "left_anti")

@@ -22,6 +22,7 @@ def write_daily_prices(rows: DataFrame, target: str, requested: DataFrame) -> No
 
 
 def landed_files(spark: SparkSession, target: str) -> DataFrame | None:
+    """(ticker, ds) folders already written under ``target``, or None before the first run."""
     if not path_exists(spark, target):
         return None
     return read_table(spark, target, fmt="csv").select("ticker", "ds").distinct()

@@ -22,6 +22,7 @@ CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, base_path: str | None = None) -> DataFrame:
+    """Read header-carrying CSV files as text, drop unnamed index columns and cast by name to ``schema``."""
     reader = (
         spark.read.option("header", "true")
         .option("escape", '"')

@@ -32,6 +32,7 @@ def partition_value(value) -> str:
 
 
 def leaf_path(root: str, keys: list[str], values: Iterable) -> str:
+    """Folder of one partition: ``root/key=value/...``."""
     parts = [f"{k}={partition_value(v)}" for k, v in zip(keys, values)]
     return "/".join([root.rstrip("/"), *parts])
 
