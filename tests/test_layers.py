@@ -170,3 +170,19 @@ def test_approx_authors_within_bound(spark, lake):
         bound = 0.05 * r.n_tweets if r.n_tweets >= 1000 else 50
         assert abs(a.approx_authors - r.n_tweets) <= bound
         assert a.n_posts == n_posts[r.created_date]
+
+
+def test_daily_merges_of_posts_and_user_history(spark, scratch):
+    def page(rid, day, hour, username, likes):
+        return _response(rid, day, rid, [_post(1, "u", f"{day}T01:00:00.000Z", (likes, 0, 0, 0))], fetched_hour=hour,
+                         users_=[{"id": "u", "username": username, "name": "U"}])
+
+    d1 = spark.createDataFrame([page(1, D1, 1, "ana", 1)], RESPONSE_SCHEMA)
+    d2 = spark.createDataFrame([page(2, D2, 1, "bia", 5)], RESPONSE_SCHEMA)
+    for day_rows in (d1, d2, d2):
+        keyed = plans.merge_posts_day(spark, day_rows, f"{scratch}/posts").collect()
+    assert len(keyed) == 1 and keyed[0].like_count == 5 and keyed[0].n_seen == 2
+    plans.merge_user_history_day(spark, d1, f"{scratch}/users", "r1")
+    history = plans.merge_user_history_day(spark, d2, f"{scratch}/users", "r2").orderBy("valid_from").collect()
+    assert [(h.username, h.is_current) for h in history] == [("ana", False), ("bia", True)]
+    assert history[0].valid_to == history[1].valid_from
