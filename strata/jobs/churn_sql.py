@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the churn evaluation jobs return, used to test them."""
+"""Result SQL (DuckDB dialect) stating what the churn evaluation jobs return, used to test them."""
 
 CONFUSION_COUNTS_SQL = """
 SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1)::BIGINT AS tp,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the market jobs return with default parameters."""
+"""Result SQL (DuckDB dialect) stating what the market jobs return with default parameters."""
 
 LATEST_BARS = """
 latest AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the social jobs return, used to test them.
+"""Result SQL (DuckDB dialect) stating what the social jobs return, used to test them.
 
 Each constant reads the landed tables as views named after them.  The shared prefixes spell out
 the validation and page-selection rules once: a response is ok when its status is 200 and its

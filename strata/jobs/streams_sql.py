@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs' final results once everything landed."""
+"""Result SQL (DuckDB dialect) for the streaming jobs' final results once everything landed."""
 
 from strata.jobs.markets_sql import TICK_BARS_SQL
 from strata.jobs.social_sql import RESPONSE_STATUS

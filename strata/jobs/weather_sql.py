@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the weather jobs return with default parameters."""
+"""Result SQL (DuckDB dialect) stating what the weather jobs return with default parameters."""
 
 LATEST_DOWNLOADS = """
 latest AS (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labels of the printed report, as the original notebooks print them (Portuguese).
+# Labels of the printed report (Portuguese by default; pass ``labels`` to change them).
 REPORT_LABELS = {
     "predicted": "Previsto",
     "actual": "Real",

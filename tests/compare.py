@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL in DuckDB over a lake folder and compare rows with Spark."""
+"""Helpers that run result SQL in DuckDB over a lake folder and compare rows with Spark."""
 
 from __future__ import annotations
 

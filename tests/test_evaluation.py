@@ -1,4 +1,4 @@
-"""Evaluation jobs against reference SQL, hand-computed cases and Spark ML's own evaluator."""
+"""Evaluation jobs against result SQL, hand-computed cases and Spark ML's own evaluator."""
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, lake, job, sql):
+def test_job_matches_result_sql(spark, lake, job, sql):
     assert_same_rows(job(spark, lake), sql, lake)
 
 

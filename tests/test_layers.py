@@ -1,4 +1,4 @@
-"""Bronze, Silver and Gold runs on small hand-built responses, including the original scheduler's
+"""Bronze, Silver and Gold runs on small hand-built responses, including the cumulative mode's
 repeated counting, reruns and empty days.  All bodies below are made up for the tests."""
 
 import datetime as dt

@@ -1,4 +1,4 @@
-"""Market jobs against reference SQL, plus hand-built edge cases for bars and calendars."""
+"""Market jobs against result SQL, plus hand-built edge cases for bars and calendars."""
 
 import datetime as dt
 
@@ -26,7 +26,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, lake, job, sql):
+def test_job_matches_result_sql(spark, lake, job, sql):
     assert_same_rows(job(spark, lake), sql, lake)
 
 

@@ -1,4 +1,4 @@
-"""Social jobs agree with their reference SQL on every test lake, including the dirty one."""
+"""Social jobs agree with their result SQL on every test lake, including the dirty one."""
 
 import pytest
 
@@ -41,5 +41,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, lake, job, sql):
+def test_job_matches_result_sql(spark, lake, job, sql):
     assert_same_rows(job(spark, lake), sql, lake)

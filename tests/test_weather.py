@@ -1,4 +1,4 @@
-"""Weather jobs against reference SQL, and CSV round trips that keep quoted text intact."""
+"""Weather jobs against result SQL, and CSV round trips that keep quoted text intact."""
 
 import datetime as dt
 
@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, lake, job, sql):
+def test_job_matches_result_sql(spark, lake, job, sql):
     assert_same_rows(job(spark, lake), sql, lake)
 
 
