@@ -14,6 +14,7 @@ from strata.functions.payloads import (
     METRIC_FIELDS,
     SILVER_POST_COLUMNS,
     SILVER_USER_COLUMNS,
+    ID_PAGE_SCHEMA,
     TIMESTAMP_PAGE_SCHEMA,
 )
 from strata.functions.text import words
@@ -124,13 +125,21 @@ def posts_with_authors(responses: DataFrame) -> DataFrame:
 
 
 def repeated_posts(responses: DataFrame) -> DataFrame:
-    """Post ids occurring more than once among kept pages, with their spread over pages and days."""
-    posts = kept_posts(responses, "extract_date").where(F.col("is_post") & F.col("id").isNotNull())
+    """Post ids occurring more than once among kept pages, with their spread over pages and days.
+
+    Occurrences are first counted per (id, page), which also makes pages distinct, so the only
+    distinct count left (days) is planned as a plain two-level aggregate rather than by expanding
+    every row once per distinct column.
+    """
+    occurrences = kept_posts(responses, "extract_date", schema=ID_PAGE_SCHEMA).where(
+        F.col("is_post") & F.col("id").isNotNull()
+    )
+    per_page = occurrences.groupBy("id", "response_id", "extract_date").agg(F.count("*").alias("n"))
     return (
-        posts.groupBy("id")
+        per_page.groupBy("id")
         .agg(
-            F.count("*").alias("n_occurrences"),
-            F.count_distinct("response_id").alias("n_pages"),
+            F.sum("n").alias("n_occurrences"),
+            F.count("*").alias("n_pages"),
             F.count_distinct("extract_date").alias("n_days"),
             F.min("extract_date").alias("first_date"),
             F.max("extract_date").alias("last_date"),
