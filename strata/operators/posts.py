@@ -17,7 +17,7 @@ from strata.functions.payloads import (
     ID_PAGE_SCHEMA,
     TIMESTAMP_PAGE_SCHEMA,
 )
-from strata.functions.text import words
+from strata.functions.text import may_contain_all, words
 from strata.operators.responses import kept_page_keys, kept_parsed_pages, parsed_ok_responses
 
 
@@ -202,8 +202,10 @@ def search_posts(responses: DataFrame, query: str, start, end) -> DataFrame:
     in_range = (created >= F.lit(start).cast("timestamp")) & (created < F.lit(end).cast("timestamp"))
     timed = posts.where(in_range)
     if wanted:
+        # The regex prefilter runs in the JVM; the exact (NFC) word test only sees its candidates.
+        candidates = timed.where(may_contain_all(F.col("text"), wanted))
         missing = F.array_except(F.array(*[F.lit(w) for w in wanted]), words(F.col("text")))
-        timed = timed.where(F.array_size(missing) == 0)
+        timed = candidates.where(F.array_size(missing) == 0)
     return timed.select("id", "author_id", "created_at", "text", "extract_date")
 
 

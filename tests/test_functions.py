@@ -74,3 +74,13 @@ def test_partition_folder_names():
     assert partition_value(dt.date(2024, 1, 2)) == "2024-01-02"
     assert partition_value("a/b:c") == "a%2Fb%3Ac"
     assert leaf_path("/lake/t/", ["ticker", "ds"], ["X", dt.date(2024, 1, 2)]) == "/lake/t/ticker=X/ds=2024-01-02"
+
+
+def test_prefilter_accepts_any_composition(spark):
+    from strata.functions.text import may_contain_all
+
+    # Made-up texts: the word "ação" composed, fully decomposed, mixed, and absent.
+    texts = ["a\u00e7\u00e3o r\u00e1pida", "ac\u0327a\u0303o", "a\u00e7a\u0303o", "acao"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(may_contain_all(F.col("t"), ["a\u00e7\u00e3o"])).collect()]
+    assert got == [True, True, True, False]
