@@ -47,6 +47,9 @@ def market_extract(
     checkpoint_root(spark)
     requests = requests.checkpoint(eager=True)
     fetched = fetch_prices(requests.select("ticker", "ds", "window_start", "window_end"), fetch)
+    # Fetching has side effects: store the fetched bars in the reliable checkpoint so that later
+    # steps read them instead of calling the service again.
+    fetched = fetched.checkpoint(eager=True)
     rows = fetched.where(markets.in_run_window()).select("ds", "ticker", "ts", *markets.PRICES, "volume")
     write_daily_prices(rows, target, requests.select(*KEYS))
     return requests

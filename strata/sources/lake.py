@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,14 +75,18 @@ def write_partitions(
     are overwritten with an empty partition.  That list is the run's own partition list (days and
     symbols asked for), so bringing the few empty ones to the driver is bounded by the request.
     """
-    writer = _writer(cluster_for_write(df, keys, spread), fmt, options).mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    )
+    clustered = cluster_for_write(df, keys, spread)
+    if requested is not None:
+        # The present keys are read from the same persisted rows that are written, so the input
+        # is computed once.
+        clustered = clustered.persist(StorageLevel.MEMORY_AND_DISK)
+    writer = _writer(clustered, fmt, options).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*keys).save(root)
     if requested is None:
         return
-    present = df.select(*keys).distinct()
+    present = clustered.select(*keys).distinct()
     empty = requested.select(*keys).distinct().join(present, keys, "left_anti").collect()
+    clustered.unpersist()
     if not empty:
         return
     data_schema = T.StructType([f for f in df.schema.fields if f.name not in keys])
