@@ -1,4 +1,4 @@
-"""Churn classifier on the account extract: feature pipeline, fitting, scoring and metrics.
+"""Churn classifier on the account extract: feature stages, fitting, scoring and metrics.
 
 Features are every account column except ``account_id``, ``signup_date`` and the ``churn`` label.
 Missing values are handled inside the model rather than by dropping rows: numeric columns are
@@ -37,8 +37,8 @@ def feature_columns(accounts: DataFrame) -> tuple[list[str], list[str]]:
     return numeric, categorical
 
 
-def churn_pipeline(accounts: DataFrame, max_iter: int = 100, reg_param: float = 0.01) -> Pipeline:
-    """Unfitted pipeline: impute and flag numeric nulls, one-hot categoricals, logistic regression."""
+def churn_estimator(accounts: DataFrame, max_iter: int = 100, reg_param: float = 0.01) -> Pipeline:
+    """Unfitted estimator: impute and flag numeric nulls, one-hot categoricals, logistic regression."""
     numeric, categorical = feature_columns(accounts)
     stages = []
     as_double = [f"{c}__num" for c in numeric]
@@ -59,7 +59,7 @@ def churn_pipeline(accounts: DataFrame, max_iter: int = 100, reg_param: float =
 
 
 def prepare(accounts: DataFrame) -> DataFrame:
-    """Add the typed helper columns the pipeline reads (numeric as double, categoricals as text)."""
+    """Add the typed helper columns the estimator reads (numeric as double, categoricals as text)."""
     numeric, categorical = feature_columns(accounts)
     out = accounts
     for c in numeric:
@@ -71,9 +71,9 @@ def prepare(accounts: DataFrame) -> DataFrame:
 
 
 def fit_churn_model(train: DataFrame, path: str | None = None) -> PipelineModel:
-    """Fit the pipeline on training rows (already deduplicated); optionally save it to ``path``."""
+    """Fit the estimator on training rows (already deduplicated); optionally save it to ``path``."""
     prepared = prepare(train)
-    model = churn_pipeline(train).fit(prepared)
+    model = churn_estimator(train).fit(prepared)
     if path:
         model.write().overwrite().save(path)
     return model
