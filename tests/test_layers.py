@@ -186,3 +186,12 @@ def test_daily_merges_of_posts_and_user_history(spark, scratch):
     history = plans.merge_user_history_day(spark, d2, f"{scratch}/users", "r2").orderBy("valid_from").collect()
     assert [(h.username, h.is_current) for h in history] == [("ana", False), ("bia", True)]
     assert history[0].valid_to == history[1].valid_from
+
+
+def test_layers_in_parquet(spark, scratch, hand_responses):
+    plans.land_bronze(hand_responses, scratch)
+    for day in (D1, D2):
+        plans.bronze_to_silver(spark, f"{scratch}/bronze", f"{scratch}/silver", day, "incremental", fmt="parquet")
+        plans.silver_to_gold(spark, f"{scratch}/silver", f"{scratch}/gold", day, fmt="parquet")
+    gold = _gold_rows(plans.read_gold(spark, f"{scratch}/gold", D2, fmt="parquet"))
+    assert gold == {D1: (2, 16, 2, 3, 3, "Mon"), D2: (1, 7, 0, 0, 2, "Tue")}
