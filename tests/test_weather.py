@@ -43,3 +43,18 @@ def test_requests_and_weeks_share_a_day(spark):
     assert [r.semana for r in req] == [dt.date(2024, 1, 1), dt.date(2024, 1, 8)]
     assert req[0].range_end == dt.date(2024, 1, 8) == req[1].semana
     assert req[0].url == "https://x.test/api/S%C3%A3o%20Paulo/2024-01-01/2024-01-08?unitGroup=metric&include=days&contentType=csv"
+
+
+def test_weekly_load_rerun_empties_a_week(spark, scratch):
+    from strata.plans.weather import weekly_load
+
+    cols = "city_id long, name string, semana date, fetched_at timestamp, datetime string, tempmin double, temp double, tempmax double, feelslike double, humidity double, precip double, precipprob double, preciptype string, windspeed double, conditions string, description string, icon string"
+    week = dt.date(2024, 1, 1)
+    first = [(1, "C", week, dt.datetime(2024, 1, 1, 1), "2024-01-02", 1.0, 2.0, 3.0, None, None, None, None, None, None, "Clear", 'a, "b"', "sun")]
+    weekly_load(spark.createDataFrame(first, cols), scratch)
+    # A later download of the same week whose only row has an unreadable date.
+    later = [(1, "C", week, dt.datetime(2024, 1, 2, 1), "02/01/2024", 1.0, 2.0, 3.0, None, None, None, None, None, None, "Clear", "x", "sun")]
+    weekly_load(spark.createDataFrame(first + later, cols), scratch)
+    raw = spark.read.option("header", "true").csv(f"{scratch}/raw")
+    assert raw.count() == 0
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
