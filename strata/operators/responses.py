@@ -105,17 +105,11 @@ def kept_pages(responses: DataFrame) -> DataFrame:
     return _latest_ok_of_current_fetch(ok, responses)
 
 
-def parsed_ok_responses(responses: DataFrame, *extra: str, check: bool = True, schema=None) -> DataFrame:
-    """Status-200 responses with the parsed body in column ``page``, plus the requested columns.
-
-    ``check=False`` skips the JSON-object test, for callers that semi-join the result with
-    ``kept_response_ids`` (which already holds ok responses only), so a body is scanned once less.
-    ``schema`` may be a pruned page schema holding only the fields the caller reads.
-    """
+def parsed_ok_responses(responses: DataFrame, *extra: str, schema=None) -> DataFrame:
+    """Every ok response (all fetch runs) with the parsed body in column ``page``, plus the
+    requested columns; ``schema`` may prune the parse to the fields a caller reads."""
     cols = list(dict.fromkeys([*KEY_COLUMNS, *extra]))
-    ok = responses.where(F.col("http_status") == 200)
-    if check:
-        ok = ok.where(is_json_object(F.col("body")))
+    ok = responses.where(F.col("http_status") == 200).where(is_json_object(F.col("body")))
     parsed = parse_page(F.col("body")) if schema is None else parse_page(F.col("body"), schema)
     return ok.select(*cols, parsed.alias("page"))
 
