@@ -28,11 +28,17 @@ def price_window(spark: SparkSession, root: str, tickers=None, start=None, end=N
     return markets.price_window(_load(spark, root, "hourly_bars"), tickers, start, end)
 
 
-def clean_hourly_bars(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
-    """Valid deduplicated bars; impossible bars are written to a quarantine table."""
-    valid, quarantined = markets.clean_hourly_bars(_load(spark, root, "hourly_bars"))
-    quarantined.write.mode("overwrite").parquet(quarantine_path or scratch_path(spark, "bar-quarantine"))
-    return valid
+def clean_hourly_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Deduplicate and validate the landed bars into a clean table (one row per symbol and hour)
+    and a quarantine of impossible bars, both written from one persisted pass; returns the clean
+    table."""
+    target = out or scratch_path(spark, "clean-bars")
+    checked = markets.checked_bars(_load(spark, root, "hourly_bars")).persist()
+    valid, quarantined = markets.split_checked_bars(checked)
+    valid.write.mode("overwrite").parquet(f"{target}/clean")
+    quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
+    checked.unpersist()
+    return spark.read.parquet(f"{target}/clean")
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
