@@ -18,7 +18,7 @@ from strata.functions.payloads import (
     TIMESTAMP_PAGE_SCHEMA,
 )
 from strata.functions.text import may_contain_all, words
-from strata.operators.responses import kept_page_keys, kept_parsed_pages, parsed_ok_responses
+from strata.operators.responses import kept_parsed_pages, parsed_ok_responses
 
 
 def _post_columns(post: Column, fields: set[str] | None = None) -> list[Column]:
@@ -92,11 +92,6 @@ def flatten_users(responses: DataFrame) -> DataFrame:
     return users.select("extract_date", *SILVER_USER_COLUMNS)
 
 
-def kept_page_days(responses: DataFrame) -> DataFrame:
-    """Distinct extract_date values holding at least one kept page."""
-    return kept_page_keys(responses).select("extract_date").distinct()
-
-
 def posts_with_authors(responses: DataFrame) -> DataFrame:
     """Each kept post with the username and name its own page lists for its author.
 

@@ -8,9 +8,10 @@ a search are chosen in two steps:
 2. within that run, per page_no, the latest ok response is kept, which drops failed attempts that
    were retried and exact re-deliveries.
 
-Both steps are aggregations over narrow key columns (no bodies), so they combine map-side and stay
-cheap when one day or one topic holds a large share of all responses.  Bodies are only joined back
-at the end, on ``response_id``.
+The latest run per topic and day comes from an aggregation over four narrow key columns, which
+combines map-side however much one day or topic holds.  The pages themselves are read once: bodies
+are validated and parsed in the scan, shuffled once by fetch run, and the per-page choice is a
+window inside that partitioning (a run holds at most the paging cap of pages).
 """
 
 from __future__ import annotations
@@ -37,11 +38,6 @@ def failure_reason(http_status: Column, body: Column) -> Column:
     )
 
 
-def with_status(responses: DataFrame) -> DataFrame:
-    """Narrow projection of every response with its ok flag."""
-    return responses.select(*KEY_COLUMNS, ok_flag(F.col("http_status"), F.col("body")).alias("ok"))
-
-
 def latest_fetches(responses: DataFrame) -> DataFrame:
     """The fetch_id holding the latest response of each (topic_id, extract_date)."""
     return responses.groupBy("topic_id", "extract_date").agg(
@@ -49,24 +45,6 @@ def latest_fetches(responses: DataFrame) -> DataFrame:
     )
 
 
-def kept_page_keys(responses: DataFrame) -> DataFrame:
-    """``response_id`` and ``extract_date`` of every kept page: the latest ok response per page of
-    the latest fetch run of its topic and day."""
-    status = with_status(responses)
-    latest_ok = (
-        status.where("ok")
-        .groupBy("fetch_id", "page_no", "extract_date")
-        .agg(F.max_by("response_id", "fetched_at").alias("response_id"))
-    )
-    current = latest_fetches(status).select("fetch_id")
-    return latest_ok.join(current, "fetch_id", "left_semi").select("response_id", "extract_date")
-
-
-def kept_response_ids(responses: DataFrame) -> DataFrame:
-    """``response_id`` of every kept page."""
-    return kept_page_keys(responses).select("response_id")
-
-
 def _latest_ok_of_current_fetch(ok_rows: DataFrame, responses: DataFrame) -> DataFrame:
     """From ok responses, keep the latest one per (fetch_id, page_no) of each topic-day's latest
     fetch run.
