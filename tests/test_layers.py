@@ -195,3 +195,14 @@ def test_layers_in_parquet(spark, scratch, hand_responses):
         plans.silver_to_gold(spark, f"{scratch}/silver", f"{scratch}/gold", day, fmt="parquet")
     gold = _gold_rows(plans.read_gold(spark, f"{scratch}/gold", D2, fmt="parquet"))
     assert gold == {D1: (2, 16, 2, 3, 3, "Mon"), D2: (1, 7, 0, 0, 2, "Tue")}
+
+
+def test_author_sketches_merge_over_weeks(spark, lake):
+    raw = spark.read.parquet(f"{lake}/search_responses.parquet")
+    kept = posts.kept_posts(raw)
+    daily = engagement.author_sketches(kept).withColumn("week", F.date_trunc("week", "created_date"))
+    weekly = {r.week: r.approx_authors for r in engagement.merge_author_sketches(daily, ("week",)).collect()}
+    exact = engagement.with_created_date(kept).withColumn("week", F.date_trunc("week", "created_date"))
+    for r in exact.groupBy("week").agg(F.count_distinct("author_id").alias("n")).collect():
+        bound = 0.05 * r.n if r.n >= 1000 else 50
+        assert abs(weekly[r.week] - r.n) <= bound
