@@ -206,3 +206,11 @@ def test_author_sketches_merge_over_weeks(spark, lake):
     for r in exact.groupBy("week").agg(F.count_distinct("author_id").alias("n")).collect():
         bound = 0.05 * r.n if r.n >= 1000 else 50
         assert abs(weekly[r.week] - r.n) <= bound
+
+
+def test_engagement_inflation_hand_case(spark, hand_responses):
+    kept = posts.kept_posts(hand_responses, "extract_date")
+    rows = {r.created_date: (r.n_like, r.n_like_cumulative) for r in engagement.engagement_inflation(kept).collect()}
+    assert rows == {D1: (16, 32), D2: (7, 7)}
+    upto_first = {r.created_date: (r.n_like, r.n_like_cumulative) for r in engagement.engagement_inflation(kept, D1).collect()}
+    assert upto_first == {D1: (16, 16)}
