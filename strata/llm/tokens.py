@@ -26,7 +26,7 @@ class WordTokenizer:
     ``max_words`` bounds the remembered words (about 150 bytes each); a full memory is emptied.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._max_words = Tokenizer.from_file(path), max_words
         self._ids: dict[bytes, bytes] = {}
