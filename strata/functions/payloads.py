@@ -85,9 +85,11 @@ def is_json_object(body: Column) -> Column:
     """True when ``body`` is syntactically valid JSON whose top level is an object.
 
     ``json_object_keys`` scans the text without building values, and returns null for invalid
-    JSON, for empty text and for any top-level value that is not an object.
+    JSON, for empty text and for any top-level value that is not an object.  It ignores what follows
+    the object; as the only element of an array, the text must be one value and nothing more.
     """
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
 
 
 def parse_page(body: Column, schema: T.StructType = PAGE_SCHEMA) -> Column:

@@ -39,23 +39,14 @@ def url_path_segment(text: Column) -> Column:
     return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
 
 
-def composition_pattern(word: str) -> str:
-    """Java regex matching ``word`` (lower-case NFC) written with any mix of composed and
-    decomposed characters."""
-    import re
-
-    parts = []
-    for ch in word:
-        forms = list(dict.fromkeys([ch, unicodedata.normalize("NFD", ch)]))
-        parts.append("(?:" + "|".join(re.escape(f) for f in forms) + ")" if len(forms) > 1 else re.escape(ch))
-    return "".join(parts)
-
-
 def may_contain_all(text: Column, wanted: list[str]) -> Column:
-    """JVM-side superset test: the lower-cased text contains every wanted word as a substring, in
-    any composition.  It lets an exact word test in Python run only on candidate rows."""
-    lowered = F.lower(text)
-    test = F.lit(True)
+    """JVM-side superset test: the lower-cased text contains every wanted ASCII word as a substring.
+
+    Words with accents can be written in several compositions and are left to the exact word test in
+    Python, which this test keeps to candidate rows.
+    """
+    lowered, test = F.lower(text), F.lit(True)
     for w in wanted:
-        test = test & lowered.rlike(composition_pattern(w))
+        if w.isascii():
+            test = test & lowered.contains(w)
     return test

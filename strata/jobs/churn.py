@@ -47,11 +47,13 @@ def prediction_quality_check(spark: SparkSession, root: str) -> DataFrame:
 
 def train_churn_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fit on the deduplicated account extract, save the model, and report its metrics on its
-    own training rows."""
+    own training rows, which are kept beside the model as ``<model path>-summary``."""
     use_utc(spark)
     train = churn.training_rows(load(spark, root, "churn_accounts")).cache()
-    model = churn.fit_churn_model(train, model_path or scratch_path(spark, "churn-model"))
-    return churn.training_metrics(model, train)
+    path = model_path or scratch_path(spark, "churn-model")
+    metrics = churn.training_metrics(churn.fit_churn_model(train, path), train)
+    metrics.write.mode("overwrite").parquet(f"{path}-summary")
+    return spark.read.parquet(f"{path}-summary")
 
 
 def churn_holdout_evaluation(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
@@ -63,7 +65,7 @@ def churn_holdout_evaluation(spark: SparkSession, root: str, folds: int = 5) ->
     rows = churn.training_rows(load(spark, root, "churn_accounts")).withColumn(
         "held_out", F.col("account_id") % folds == 0
     ).cache()
-    model = churn.fit_churn_model(rows.where(~F.col("held_out")))
+    model = churn.fit_churn_model(rows.where(~F.col("held_out")).drop("held_out"))
     scored = model.transform(churn.prepare(rows)).select("held_out", "label", "prediction")
     held = F.col("held_out")
     pos = lambda c: F.col(c) == F.lit(1.0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators import markets
 from strata.session import scratch_path, use_utc
 from strata.sources.csv import CSV_OPTIONS
-from strata.sources.lake import write_partitions
+from strata.sources.lake import clear_partitions, write_partitions
 from strata.sources.tables import load
 
 
@@ -136,6 +136,8 @@ def price_range_export(
         .partitionBy("ticker")
         .csv(target)
     )
+    listed = bars.select("ticker").distinct() if tickers is None else spark.createDataFrame([(t,) for t in tickers], "ticker string")
+    clear_partitions(rows, target, ["ticker"], listed, "csv", CSV_OPTIONS)
     return rows
 
 

@@ -39,7 +39,8 @@ def weekday_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_inflation(spark: SparkSession, root: str) -> DataFrame:
     """Likes per creation date counted once and as the cumulative daily runs count them."""
-    return engagement.engagement_inflation(_engagement_posts(spark, root, "extract_date"))
+    last_run_date = _day_span(_responses(spark, root))[1]
+    return engagement.engagement_inflation(_engagement_posts(spark, root, "extract_date"), last_run_date)
 
 
 def approx_daily_authors(spark: SparkSession, root: str) -> DataFrame:
@@ -131,11 +132,20 @@ def _landed(spark: SparkSession, root: str, lake: str | None, name: str):
     return raw, target
 
 
+def _landed_for(spark: SparkSession, root: str, lake: str | None, process_date, earlier: bool):
+    """Land only the days that the run of ``process_date`` (default: the latest search day) reads:
+    that day, and with ``earlier`` all before it.  Returns the day and the lake's folder."""
+    raw, target = _responses(spark, root), _lake(spark, lake, "social-lake")
+    day = process_date or _day_span(raw)[1]
+    on = F.lit(day).cast("date")
+    social_plans.land_bronze(raw.where(F.col("extract_date") <= on if earlier else F.col("extract_date") == on), target)
+    return day, target
+
+
 def bronze_to_silver(spark: SparkSession, root: str, process_date=None, lake: str | None = None) -> DataFrame:
     """Incremental Silver run for one processing date (default: the latest search day); returns
     the Silver tweet partition as written."""
-    raw, target = _landed(spark, root, lake, "social-lake")
-    day = process_date or _day_span(raw)[1]
+    day, target = _landed_for(spark, root, lake, process_date, earlier=False)
     social_plans.bronze_to_silver(spark, f"{target}/bronze", f"{target}/silver", day)
     tweets = social_plans.read_silver_tweets(spark, f"{target}/silver")
     return tweets.where(F.col("process_date") == F.lit(day).cast("date")).drop("process_date")
@@ -144,8 +154,7 @@ def bronze_to_silver(spark: SparkSession, root: str, process_date=None, lake: st
 def bronze_to_silver_cumulative(spark: SparkSession, root: str, process_date=None, lake: str | None = None) -> DataFrame:
     """Cumulative Silver run: every Bronze day up to the processing date copied into one new
     partition, each row keeping its page's extract_date."""
-    raw, target = _landed(spark, root, lake, "social-lake")
-    day = process_date or _day_span(raw)[1]
+    day, target = _landed_for(spark, root, lake, process_date, earlier=True)
     social_plans.bronze_to_silver(spark, f"{target}/bronze", f"{target}/silver", day, mode="cumulative")
     schema = T.StructType([*social_plans.SILVER_TWEET_SCHEMA.fields[:-1], T.StructField("extract_date", T.DateType()), T.StructField("process_date", T.DateType())])
     tweets = social_plans.read_silver_tweets(spark, f"{target}/silver", schema=schema)
@@ -154,8 +163,7 @@ def bronze_to_silver_cumulative(spark: SparkSession, root: str, process_date=Non
 
 def silver_users(spark: SparkSession, root: str, process_date=None, lake: str | None = None) -> DataFrame:
     """The Silver user partition of one processing date (default: the latest search day)."""
-    raw, target = _landed(spark, root, lake, "social-lake")
-    day = process_date or _day_span(raw)[1]
+    day, target = _landed_for(spark, root, lake, process_date, earlier=False)
     social_plans.bronze_to_silver(spark, f"{target}/bronze", f"{target}/silver", day)
     users = read_table(spark, f"{target}/silver/user", social_plans.SILVER_USER_SCHEMA)
     return users.where(F.col("process_date") == F.lit(day).cast("date")).drop("process_date")
@@ -164,8 +172,7 @@ def silver_users(spark: SparkSession, root: str, process_date=None, lake: str |
 def silver_to_gold(spark: SparkSession, root: str, process_date=None, lake: str | None = None) -> DataFrame:
     """Gold run: incremental Silver for every search day up to the processing date (one job),
     then the Gold snapshot of that date, read back."""
-    raw, target = _landed(spark, root, lake, "social-lake")
-    day = process_date or _day_span(raw)[1]
+    day, target = _landed_for(spark, root, lake, process_date, earlier=True)
     social_plans.bronze_to_silver_all_days(spark, target, end=day)
     social_plans.silver_to_gold(spark, f"{target}/silver", f"{target}/gold", day)
     return social_plans.read_gold(spark, f"{target}/gold", day).drop("process_date")

@@ -135,7 +135,7 @@ def city_name_check(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
     """Per city_id in the forecasts: rows, rows whose echoed name differs from the tracked name
     (ignoring case, outer spaces and Unicode composition), raw name variants, and whether the city
     is tracked at all."""
-    canon = lambda c: F.lower(nfc(F.trim(c)))
+    canon = lambda c: F.lower(nfc(F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")))
     tracked = cities.select("city_id", canon(F.col("name")).alias("_tracked"), F.lit(True).alias("_known"))
     rows = forecasts.select("city_id", "name").join(tracked, "city_id", "left")
     mismatch = F.col("_known").isNull() | (canon(F.col("name")) != F.col("_tracked"))

@@ -19,12 +19,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every executor can
-    reach.  Only when the session leaves it unset, as in local runs and tests, a fresh local folder
-    is created and registered as the checkpoint directory.
+    reach.  A local session that leaves it unset, as in tests, gets a fresh local folder, registered as
+    its checkpoint directory; on a cluster that folder would not be shared, so an error is raised.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="strata-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

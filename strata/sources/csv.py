@@ -7,6 +7,8 @@ declared schema would bind columns by position and an extra column would shift e
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,19 +23,33 @@ CSV_OPTIONS = {
 }
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Files under ``path``, grouped by their first line."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    headers = lines.where("block = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header")
+    return [[unquote(f) for f in row["files"]] for row in groups.collect()]
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, base_path: str | None = None) -> DataFrame:
-    """Read header-carrying CSV files as text, drop unnamed index columns and cast by name to ``schema``."""
+    """Read header-carrying CSV files as text, drop unnamed index columns and cast by name to ``schema``.
+
+    Every file's columns are bound by its own header, so files may order them differently or lack some.
+    """
     reader = (
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("multiLine", "true")
         .option("inferSchema", "false")
     )
-    if base_path:
-        reader = reader.option("basePath", base_path)
-    df = reader.csv(path)
-    unnamed = [c for c in df.columns if c == "" or (c.startswith("_c") and c[2:].isdigit())]
-    df = df.drop(*unnamed)
+    groups = _files_by_header(spark, path)
+    if base_path or len(groups) > 1:
+        reader = reader.option("basePath", base_path or path)
+    df = None
+    for files in groups if len(groups) > 1 else [path]:
+        part = reader.csv(files)
+        part = part.drop(*[c for c in part.columns if c == "" or (c.startswith("_c") and c[2:].isdigit())])
+        df = part if df is None else df.unionByName(part, allowMissingColumns=True)
     if schema is None:
         return df
     return df.select(

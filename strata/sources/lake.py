@@ -45,15 +45,10 @@ def _writer(df: DataFrame, fmt: str, options: dict | None):
     return w
 
 
-def cluster_for_write(df: DataFrame, keys: list[str], spread: int = 1) -> DataFrame:
-    """Shuffle rows so that each partition folder is written by few tasks (few files) instead of
-    by every task.  With ``spread`` > 1 a row hash splits each key over ``spread`` tasks, so a hot
-    key is written in parallel; the partition count is the session's shuffle partition count."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by = [F.col(k) for k in keys]
-    if spread > 1:
-        by.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
-    return df.repartition(n, *by)
+def cluster_for_write(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Shuffle rows so that each partition folder is written by few tasks (few files) instead of by
+    every task.  Spark splits a key with very many rows over several tasks, by their measured size."""
+    return df.hint("rebalance", *keys)
 
 
 def write_partitions(
@@ -63,19 +58,16 @@ def write_partitions(
     fmt: str = "parquet",
     options: dict | None = None,
     requested: DataFrame | None = None,
-    spread: int = 1,
 ) -> None:
     """Replace the partitions of ``root`` that ``df`` holds rows for, leaving the others.
 
-    Rows are clustered by the partition keys first (see ``cluster_for_write``); ``spread`` > 1
-    splits every key over that many tasks, for keys such as a search day that can hold a large
-    share of all rows.
+    Rows are clustered by the partition keys first (see ``cluster_for_write``).
 
     ``requested`` lists key combinations the run was responsible for; those with no rows in ``df``
     are overwritten with an empty partition.  That list is the run's own partition list (days and
     symbols asked for), so bringing the few empty ones to the driver is bounded by the request.
     """
-    clustered = cluster_for_write(df, keys, spread)
+    clustered = cluster_for_write(df, keys)
     if requested is not None:
         # The present keys are read from the same persisted rows that are written, so the input
         # is computed once.
@@ -84,14 +76,14 @@ def write_partitions(
     writer.partitionBy(*keys).save(root)
     if requested is None:
         return
-    present = clustered.select(*keys).distinct()
-    empty = requested.select(*keys).distinct().join(present, keys, "left_anti").collect()
+    clear_partitions(clustered, root, keys, requested, fmt, options)
     clustered.unpersist()
-    if not empty:
-        return
-    data_schema = T.StructType([f for f in df.schema.fields if f.name not in keys])
-    spark = df.sparkSession
-    blank = spark.createDataFrame([], data_schema)
+
+
+def clear_partitions(rows: DataFrame, root: str, keys: list[str], requested: DataFrame, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Replace by empty ones the ``requested`` partitions of ``root`` that ``rows`` has nothing for."""
+    empty = requested.select(*keys).distinct().join(rows.select(*keys).distinct(), keys, "left_anti").collect()
+    blank = rows.sparkSession.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name not in keys]))
     for row in empty:
         _writer(blank, fmt, options).mode("overwrite").save(leaf_path(root, keys, [row[k] for k in keys]))
 

@@ -45,15 +45,21 @@ def _requests(spark, topics):
     return spark.createDataFrame([(t, dt.date(2024, 1, 1)) for t in topics], "topic_id long, day date")
 
 
-def test_paging_cap_and_truncation(spark):
+def test_cursors_are_followed_to_the_last_page(spark):
     fake = FakeSearch({1: 1, 2: 3, 3: 100, 4: 101})
-    pages = fetch_search_pages(_requests(spark, [1, 2, 3, 4]), fake, max_pages=100).collect()
+    found = fetch_search_pages(_requests(spark, [1, 2, 3, 4]), fake)
+    assert found.rdd.getNumPartitions() > 1
     per_topic = {}
-    for p in pages:
+    for p in found.collect():
         per_topic.setdefault(p.topic_id, []).append(p)
-    assert {t: len(v) for t, v in per_topic.items()} == {1: 1, 2: 3, 3: 100, 4: 100}
-    assert [t for t, v in per_topic.items() if any(p.truncated for p in v)] == [4]
-    assert all("\n" in p.body for p in pages)
+    assert {t: len(v) for t, v in per_topic.items()} == {1: 1, 2: 3, 3: 100, 4: 101}
+    assert all("\n" in p.body for v in per_topic.values() for p in v)
+
+
+def test_a_cursor_that_leads_back_fails_the_run(spark):
+    circle = lambda request, token: (200, json.dumps({"meta": {"next_token": "b" if token == "a" else "a"}}))
+    with pytest.raises(Exception, match="leads back"):
+        fetch_search_pages(_requests(spark, [1]), circle).collect()
 
 
 def test_failed_page_fails_the_run(spark):

@@ -76,11 +76,12 @@ def test_partition_folder_names():
     assert leaf_path("/lake/t/", ["ticker", "ds"], ["X", dt.date(2024, 1, 2)]) == "/lake/t/ticker=X/ds=2024-01-02"
 
 
-def test_prefilter_accepts_any_composition(spark):
+def test_prefilter_keeps_every_composition(spark):
     from strata.functions.text import may_contain_all
 
-    # Made-up texts: the word "ação" composed, fully decomposed, mixed, and absent.
-    texts = ["a\u00e7\u00e3o r\u00e1pida", "ac\u0327a\u0303o", "a\u00e7a\u0303o", "acao"]
+    # Made-up texts: the word "a\u00e7\u00e3o" composed, fully decomposed, mixed, and absent.
+    texts = ["a\u00e7\u00e3o r\u00e1pida", "ac\u0327a\u0303o", "a\u00e7a\u0303o", "Fast acao"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(may_contain_all(F.col("t"), ["a\u00e7\u00e3o"])).collect()]
-    assert got == [True, True, True, False]
+    kept = lambda *wanted: [r[0] for r in df.select(may_contain_all(F.col("t"), list(wanted))).collect()]
+    assert kept("a\u00e7\u00e3o")[:3] == [True, True, True]
+    assert kept("a\u00e7\u00e3o", "fast") == [False, False, False, True]
