@@ -175,7 +175,7 @@ def pack_documents(docs: DataFrame, path: str, size: int = 2048, windows: int =
         # Windows of neighbouring tasks meet, in an order that a rerun repeats.
         meet = F.floor(F.shiftright("window", 32).bitwiseAND((1 << 24) - 1) / FAN_IN).cast("int")
         left = written.where("open").withColumn("meet", meet)
-        left = (left.repartition(tasks, "meet") if tasks > 1 else left.coalesce(1)).sortWithinPartitions("window", "offset")
+        left = left.repartition(tasks, "meet").sortWithinPartitions("window", "offset")
         packed = left.drop("meet").mapInArrow(_pack_windows(size, windows, level, tasks == 1), PIECES_DDL)
     out = done[0]
     for more in done[1:]:

@@ -70,7 +70,7 @@ def train_on(docs: DataFrame, labelled: DataFrame, domains: list[str], sample: i
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["weights"])
 
     examples = labelled_sample(docs, labelled.select("doc_id", "domain").where(F.col("domain").isin(domains)), sample)
-    weights = examples.coalesce(1).sortWithinPartitions("doc_id").mapInArrow(learn, "weights binary").first()["weights"]
+    weights = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(learn, "weights binary").first()["weights"]
     return np.frombuffer(weights, np.float32).reshape(-1, len(domains))
 
 

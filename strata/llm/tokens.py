@@ -23,13 +23,15 @@ def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
-    ``max_words`` bounds the remembered words (about 150 bytes each); a full memory is emptied.
+    ``max_words`` bounds the remembered words (about 150 bytes each).  They are held in two halves: when
+    the newer is full the older is dropped, and words still in use move over.
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._max_words = Tokenizer.from_file(path), max_words
         self._ids: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._separator = self._encode("\x01")[0]
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._ends_word[[i for word, i in self._tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
@@ -72,10 +74,11 @@ class WordTokenizer:
             raw = text or b""
             words = (raw if b"<|" in raw else raw.lower()).split()
             if missing := set(words).difference(self._ids):
-                if len(self._ids) + len(missing) > self._max_words:
-                    self._ids.clear()
+                if len(self._ids) + len(missing) > self._max_words // 2:
+                    self._older, self._ids = self._ids, {}
                     missing = set(words)
-                self._learn(list(missing))
+                self._ids.update({w: self._older[w] for w in missing if w in self._older})
+                self._learn([w for w in missing if w not in self._ids])
             out.append(b"".join(map(self._ids.__getitem__, words)))
         return out
 

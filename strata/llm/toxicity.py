@@ -83,7 +83,7 @@ def train_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.nda
     """Weights learned from at most ``sample`` labelled documents; only toxic = 1 is used as a label."""
     examples = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int")), sample).mapInArrow(_features, "doc_id long, toxic int, features binary")
     # One task reads the bounded sample, in an order that a rerun repeats.
-    return np.frombuffer(examples.coalesce(1).sortWithinPartitions("doc_id").mapInArrow(_train, "weights binary").first()["weights"], np.float32)
+    return np.frombuffer(examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(_train, "weights binary").first()["weights"], np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, *columns: str) -> DataFrame:

@@ -16,20 +16,23 @@ class WordFeatures:
     """Which words a text holds, as sorted distinct feature numbers below ``DIMENSIONS``.
 
     A word counts as itself, by its first four letters, which words of a family share, and by the
-    signs at its end.  Up to ``max_words`` words are remembered; a full memory is emptied.
+    signs at its end.  Up to ``max_words`` words are remembered, in two
+    halves: when the newer is full the older is dropped, and words still in use move over.
     """
 
     def __init__(self, max_words: int = 500_000):
         self._max_words = max_words
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def of(self, text: bytes | None) -> np.ndarray:
         words = set((text or b"").decode("utf-8", "ignore").lower().encode().split())
         if missing := words.difference(self._known):
-            if len(self._known) + len(missing) > self._max_words:
-                self._known.clear()
+            if len(self._known) + len(missing) > self._max_words // 2:
+                self._older, self._known = self._known, {}
                 missing = words
-            for word in missing:
+            self._known.update({w: self._older[w] for w in missing if w in self._older})
+            for word in missing.difference(self._known):
                 bare = word.strip(_EDGES)
                 start = bare.decode("utf-8", "ignore")[:4].encode()
                 end = word[len(word.rstrip(_EDGES)) :]
