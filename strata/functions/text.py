@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 # Words are maximal runs of Unicode letters or digits.
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
+LINK = r"[hH][tT][tT][pP][sS]?://[^\s\p{Z}\x{85}]*"
 
 
 @F.pandas_udf(T.StringType())
@@ -33,6 +34,11 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda w: w != F.lit("")))
 
 
+def without_links(text: Column) -> Column:
+    """``text`` with a space in place of every web address."""
+    return F.regexp_replace(text, LINK, " ")
+
+
 def url_path_segment(text: Column) -> Column:
     """UTF-8 percent-encoding with spaces as %20 (``url_encode`` writes them as '+', and a
     literal '+' as %2B, so the swap is safe)."""

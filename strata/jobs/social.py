@@ -37,6 +37,16 @@ def weekday_engagement(spark: SparkSession, root: str) -> DataFrame:
     return engagement.weekday_engagement(daily_engagement(spark, root))
 
 
+def weekday_engagement_chart_data(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday totals of authors, likes, quotes and replies, ready to plot from Monday to Sunday."""
+    return engagement.weekday_chart(weekday_engagement(spark, root))
+
+
+def daily_trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words most typical of each creation date's kept posts."""
+    return posts.daily_trending_words(_responses(spark, root))
+
+
 def engagement_inflation(spark: SparkSession, root: str) -> DataFrame:
     """Likes per creation date counted once and as the cumulative daily runs count them."""
     last_run_date = _day_span(_responses(spark, root))[1]

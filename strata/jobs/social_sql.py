@@ -82,6 +82,12 @@ FROM daily WHERE created_date IS NOT NULL GROUP BY 1
 """
 )
 
+WEEKDAY_ENGAGEMENT_CHART_DATA_SQL = f"""
+SELECT list_position(['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'], weekday)::INTEGER AS position,
+       weekday, n_tweets, n_like, n_quote, n_reply
+FROM ({WEEKDAY_ENGAGEMENT_SQL})
+"""
+
 TOP_ENGAGEMENT_DAYS_SQL = (
     KEPT_PAGES
     + """,
@@ -397,6 +403,25 @@ WHERE is_post
   AND list_has_all(regexp_split_to_array(nfc_normalize(lower(text)), '[^\\p{L}\\p{N}]+'), q.words)
 """
 
+DAILY_TRENDING_WORDS_SQL = KEPT_PAGES + """,
+texts AS (
+  SELECT created_date, regexp_replace(text, '(?i)https?://[^\\s\\p{Z}]*', ' ', 'g') AS text
+  FROM dated WHERE is_post AND created_date IS NOT NULL AND text IS NOT NULL
+),
+held AS (
+  SELECT created_date, unnest(list_distinct(regexp_split_to_array(nfc_normalize(lower(text)), '[^\\p{L}\\p{N}]+'))) AS word FROM texts
+),
+counts AS (SELECT created_date, word, count(*) AS n_posts FROM held WHERE word <> '' GROUP BY ALL),
+scored AS (
+  SELECT created_date, word, n_posts,
+         round(n_posts * ln((SELECT count(DISTINCT created_date) FROM texts) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)
+SELECT created_date, row_number() OVER (PARTITION BY created_date ORDER BY score DESC, word)::INTEGER AS rank, word, n_posts, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 BUILD_SEARCH_REQUESTS_SQL = """
 WITH b AS (SELECT min(active_from) AS lo, max(active_from) + INTERVAL 84 DAY AS hi FROM search_topics),
 days AS (

@@ -6,7 +6,7 @@ null element gives one all-null row, so row counts equal summed array lengths.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import event_date, parse_instant
@@ -17,7 +17,7 @@ from strata.functions.payloads import (
     ID_PAGE_SCHEMA,
     TIMESTAMP_PAGE_SCHEMA,
 )
-from strata.functions.text import may_contain_all, words
+from strata.functions.text import may_contain_all, without_links, words
 from strata.operators.responses import kept_parsed_pages, parsed_ok_responses
 
 
@@ -204,6 +204,22 @@ def search_posts(responses: DataFrame, query: str, start, end) -> DataFrame:
     return timed.select("id", "author_id", "created_at", "text", "extract_date")
 
 
+def daily_trending_words(responses: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words most typical of each creation date's posts compared with the other dates.
+
+    A word scores the number of the date's posts that hold it, times the logarithm of all dates over
+    the dates that have it, so words of every day score nothing.  Links are ignored.
+    """
+    created = event_date(F.col("created_at")).alias("created_date")
+    posts = kept_posts(responses).where("is_post").select(created, "text").where("created_date IS NOT NULL AND text IS NOT NULL")
+    dates = posts.agg(F.count_distinct("created_date")).scalar()
+    counts = posts.select("created_date", F.explode(words(without_links(F.col("text")))).alias("word")).groupBy("created_date", "word").agg(F.count("*").alias("n_posts"))
+    with_dates = counts.withColumn("n_dates", F.count("*").over(Window.partitionBy("word")))
+    scored = with_dates.withColumn("score", F.round(F.col("n_posts") * F.ln(dates / F.col("n_dates")), 6)).where("score > 0")
+    rank = F.row_number().over(Window.partitionBy("created_date").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("created_date", "rank", "word", "n_posts", "score")
+
+
 def post_occurrences(responses: DataFrame) -> DataFrame:
     """Non-null posts with an id from every ok response (all fetch runs), with fetch time and day."""
     posts = explode_posts(parsed_ok_responses(responses, "extract_date", "fetched_at"), "response_id", "extract_date", "fetched_at")

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 CASES = [
     (social.daily_engagement, social_sql.DAILY_ENGAGEMENT_SQL),
     (social.weekday_engagement, social_sql.WEEKDAY_ENGAGEMENT_SQL),
+    (social.weekday_engagement_chart_data, social_sql.WEEKDAY_ENGAGEMENT_CHART_DATA_SQL),
     (social.top_engagement_days, social_sql.TOP_ENGAGEMENT_DAYS_SQL),
     (social.parse_responses, social_sql.PARSE_RESPONSES_SQL),
     (social.quarantine_responses, social_sql.QUARANTINE_RESPONSES_SQL),
@@ -33,6 +34,7 @@ CASES = [
     (social.user_profiles_latest, social_sql.USER_PROFILES_LATEST_SQL),
     (social.user_history, social_sql.USER_HISTORY_SQL),
     (social.upsert_posts, social_sql.UPSERT_POSTS_SQL),
+    (social.daily_trending_words, social_sql.DAILY_TRENDING_WORDS_SQL),
     (social.search_posts, social_sql.SEARCH_POSTS_SQL),
     (social.build_search_requests, social_sql.BUILD_SEARCH_REQUESTS_SQL),
     (social.unfetched_search_days, social_sql.UNFETCHED_SEARCH_DAYS_SQL),
