@@ -33,7 +33,7 @@ def daily_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekday_engagement(spark: SparkSession, root: str) -> DataFrame:
-    """Daily engagement summed by weekday name, as plotted by the analysis notebook."""
+    """Daily engagement summed by weekday name."""
     return engagement.weekday_engagement(daily_engagement(spark, root))
 
 

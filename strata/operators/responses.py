@@ -112,23 +112,12 @@ def quarantine_responses(responses: DataFrame) -> DataFrame:
         "http_status",
         failure_reason(F.col("http_status"), F.col("body")).alias("reason"),
     )
-    failed = status.where(F.col("reason").isNotNull())
-    last_ok = (
-        status.where(F.col("reason").isNull())
-        .groupBy("fetch_id", "page_no")
-        .agg(F.max("fetched_at").alias("last_ok_at"))
-    )
-    return (
-        failed.join(last_ok, ["fetch_id", "page_no"], "left")
-        .select(
-            "response_id",
-            "fetch_id",
-            "page_no",
-            "http_status",
-            "reason",
-            F.coalesce(F.col("last_ok_at") > F.col("fetched_at"), F.lit(False)).alias("retried"),
-        )
-    )
+    # Bodies are read once; only keys and the reason are shuffled to compare a page's attempts.
+    ok_at = F.when(F.col("reason").isNull(), F.col("fetched_at"))
+    last_ok_at = F.max(ok_at).over(Window.partitionBy("fetch_id", "page_no"))
+    retried = F.coalesce(last_ok_at > F.col("fetched_at"), F.lit(False)).alias("retried")
+    attempts = status.select("response_id", "fetch_id", "page_no", "http_status", "reason", retried)
+    return attempts.where(F.col("reason").isNotNull())
 
 
 def page_stats(responses: DataFrame) -> DataFrame:
