@@ -34,34 +34,91 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = {"article", "main"}
+WHOLE = MAIN | {"html", "body"}
 
 
 class _Element:
-    __slots__ = ("name", "digest", "aside", "main", "first")
-
-    def __init__(self, name: str, aside: bool, main: bool, first: int):
-        self.name, self.aside, self.main, self.first = name, aside, main, first
+    __slots__ = ("name", "said", "up", "named", "aside", "main", "link", "digest", "first", "end", "own")
+
+    def __init__(self, name: str, said: str, up: _Element | None, first: int):
+        self.name, self.said, self.up, self.first, self.end, self.own = name, said, up, first, first, 0
+        self.main = name in MAIN or up is not None and up.main
+        self.link = name == "a" or up is not None and up.link
+        # Pages and articles are no asides, whatever class they have.
+        self.named = name not in WHOLE and (name in ASIDE and not (self.main and name == "header") or bool(said and ASIDE_WORDS.search(said)))
         self.digest = xxhash.xxh3_64(name.encode())
 
 
+def _unwrap(elements: list[_Element], inner: _Element | None) -> None:
+    """Take ``inner`` and all around it, and elements of the same name and class, for wrappers instead of asides."""
+    kinds = set()
+    while inner:
+        if inner.named and inner.said:
+            kinds.add((inner.name, inner.said))
+        inner.named, inner = False, inner.up
+    if kinds:
+        for e in elements:
+            e.named = e.named and (e.name, e.said) not in kinds
+
+
+def _spread(elements: list[_Element]) -> bool:
+    """Let elements inherit from those around them; whether the page marks its article."""
+    for e in elements[1:]:
+        e.aside = e.named or e.up.aside
+        e.main = not e.aside and (e.up.main or e.name in MAIN)
+    return any(e.main for e in elements)
+
+
+def _find_main(elements: list[_Element]) -> bool:
+    """Settle which elements are asides and which are in the article; whether the page marks its article.
+
+    Names mislead: a page with ``no-sidebar`` or a form around everything is no aside.  What holds the
+    main element or the longest article is a wrapper, while shorter articles in asides are comments and
+    teasers.  So is the largest form or element with such a class when nothing but links is left otherwise.
+    """
+    if not any(e.named for e in elements):
+        return _spread(elements)
+    homes, sizes = {}, {}
+    for e in elements:
+        home = homes[e] = e if e.name in MAIN else None if e.named or not e.up else homes[e.up]
+        if home:
+            sizes[home] = sizes.get(home, 0) + e.own
+    _spread(elements)
+    for e in [*(e for e in sizes if e.name == "main"), *([max(sizes, key=lambda e: (sizes[e], not e.aside))] if sizes else [])]:
+        _unwrap(elements, e)
+    while True:
+        marked = _spread(elements)
+        if any(e.own for e in elements if not e.aside and (e.main or not marked)):
+            return marked
+        held = {e: e.own for e in elements}
+        for e in reversed(elements[1:]):
+            held[e.up] += held[e]
+        wrappers = [e for e in elements if e.named and held[e] and not e.up.aside and (e.up.main or not marked) and e.name not in ASIDE - {"form"}]
+        if not wrappers:
+            return marked
+        _unwrap(elements, max(wrappers, key=held.get))
+
+
 def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]]]:
     """Whether the page marks its article, the pieces of text kept so far (blocks are set apart by
     pieces of one space), and for each element outside articles (hash, first piece, end)."""
     html = html or ""
-    page = _Element("", False, False, 0)
-    stack, pieces, elements, marked = [page], [], [], False
+    page = _Element("", "", None, 0)
+    page.aside = False
+    stack, pieces, elements = [page], [], [page]
 
     def add(text: str) -> None:
         top = stack[-1]
         top.digest.update(text.encode("utf-8", "surrogatepass"))
-        if not top.aside:
-            pieces.append((top.main, unescape(text)))
+        text = unescape(text)
+        if not top.link:
+            top.own += len(text.strip())
+        pieces.append((top, text))
 
     def close() -> None:
         done = stack.pop()
         stack[-1].digest.update(done.digest.digest())
-        if not done.main:
-            elements.append((done.digest.intdigest() - 2**63, done.first, len(pieces)))
+        done.end = len(pieces)
 
     at = 0
     for m in MARKUP.finditer(html):
@@ -74,7 +131,7 @@ def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]]
             continue
         name = m[2].lower()
         if name not in INLINE:
-            pieces.append((stack[-1].main, " "))
+            pieces.append((stack[-1], " "))
         if m[1]:
             if any(e.name == name for e in stack[1:]):
                 while stack[-1].name != name:
@@ -86,17 +143,16 @@ def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]]
         elif name not in VOID and not m[0].endswith("/>"):
             if name == "p" and stack[-1].name == "p":
                 close()
-            top = stack[-1]
             said = " ".join(a or b or c for a, b, c in NAMES.findall(m[3])) if m[3] else ""
-            aside = top.aside or name in ASIDE and not (top.main and name == "header") or bool(said and ASIDE_WORDS.search(said))
-            main = top.main or name in MAIN and not aside
-            marked |= main
-            stack.append(_Element(name, aside, main, len(pieces)))
+            stack.append(_Element(name, said, stack[-1], len(pieces)))
+            elements.append(stack[-1])
     if at < len(html):
         add(html[at:])
     while len(stack) > 1:
         close()
-    return marked, [text if main or not marked else "" for main, text in pieces], elements
+    marked = _find_main(elements)
+    texts = [text if text == " " or not e.aside and (e.main or not marked) else "" for e, text in pieces]
+    return marked, texts, [(e.digest.intdigest() - 2**63, e.first, e.end) for e in elements[1:] if not e.main]
 
 
 def _join(pieces: list[str]) -> str:

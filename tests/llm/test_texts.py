@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from strata.llm import toxicity
-from strata.llm.page_text import extract_text, page_articles
+from strata.llm.page_text import extract_text, page_articles, parse
 from strata.llm.secret_scan import find_secrets, looks_random, most_random_window, scan_documents, spans_text
 from strata.llm.source_mixing import document_rates, fit_rates, mix_stage
 from strata.llm.token_files import _Frequencies, decode_blocks, encode_blocks, read_files, write_files
@@ -75,6 +75,17 @@ def test_site_templates_of_unmarked_pages(spark):
     assert found[3] == "Story 3&more ends" and found[8] == "Our site sells things Story 8&more ends Call us" and found[9] == found[10] == ""
 
 
+@pytest.mark.parametrize(
+    "around",
+    ["<body class='single no-sidebar'>{}</body>", "<body><div class='comments-open'>{}</div></body>", "<form id=all>{}</form>", "<main class='no-sidebar'><form>{}</form></main>", "<html class='no social'>{}"],
+)
+@pytest.mark.parametrize("story", ["<article class='post share'><p>The whole story</p></article>", "<div><p>The whole story</p></div>"])
+def test_wrappers_with_misleading_names_keep_the_article(around, story):
+    aside = "<nav>Home</nav><div class='comments'><article>Nice</article></div>" if "article" in story else "<nav>Home</nav><div class='menu'><a>More</a></div>"
+    _, pieces, _ = parse(around.format(story + aside))
+    assert "".join(pieces).split() == ["The", "whole", "story"]
+
+
 def test_held_out_toxicity(spark):
     folder = os.path.join(data_root(), "sf0.1")
     toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
