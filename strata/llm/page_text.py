@@ -1,6 +1,6 @@
 """Main text of web pages, without what a site repeats around its articles.
 
-Every element outside an article is hashed with all it holds.  Hashes that recur on many pages of a
+Every block outside an article is hashed with all it holds.  Hashes that recur on many pages of a
 host belong to the site's template, and their elements are deleted.  So are elements whose name,
 class or id says that they are menus, notices, forms and the like.
 """
@@ -101,7 +101,7 @@ def _find_main(elements: list[_Element]) -> bool:
 
 def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]]]:
     """Whether the page marks its article, the pieces of text kept so far (blocks are set apart by
-    pieces of one space), and for each element outside articles (hash, first piece, end)."""
+    pieces of one space), and for each block outside articles (hash, first piece, end)."""
     html = html or ""
     page = _Element("", "", None, 0)
     page.aside = False
@@ -152,7 +152,7 @@ def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]]
         close()
     marked = _find_main(elements)
     texts = [text if text == " " or not e.aside and (e.main or not marked) else "" for e, text in pieces]
-    return marked, texts, [(e.digest.intdigest() - 2**63, e.first, e.end) for e in elements[1:] if not e.main]
+    return marked, texts, [(e.digest.intdigest() - 2**63, e.first, e.end) for e in elements[1:] if not e.main and e.name not in INLINE]
 
 
 def _join(pieces: list[str]) -> str:

@@ -86,6 +86,18 @@ def test_wrappers_with_misleading_names_keep_the_article(around, story):
     assert "".join(pieces).split() == ["The", "whole", "story"]
 
 
+def _texts(spark, pages):
+    """Texts by number of ``pages``, a list of (url, html)."""
+    rows = [(n, *page) for n, page in enumerate(pages)]
+    return {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_repeated_words_stay_in_sentences(spark):
+    word = lambda n: "<em>not</em>" if n % 5 == 0 else "<b>Note</b>"
+    found = _texts(spark, [("http://a.test/x", f"<div>Story {n} does {word(n)} end</div>") for n in range(50)])
+    assert all(found[n] == f"Story {n} does {'Note' if n % 5 else 'not'} end" for n in range(50))
+
+
 def test_held_out_toxicity(spark):
     folder = os.path.join(data_root(), "sf0.1")
     toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
