@@ -1,6 +1,6 @@
 """Main text of web pages, without what a site repeats around its articles.
 
-Every block outside an article is hashed with all it holds.  Hashes that recur on many pages of a
+Every block outside an article is hashed with all it holds.  Hashes that recur on several pages of a
 host belong to the site's template, and their elements are deleted.  So are elements whose name,
 class or id says that they are menus, notices, forms and the like.
 """
@@ -32,6 +32,8 @@ ASIDE_WORDS = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Elements inside a line of text; all others end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Blocks that are parts of running text, lists and tables; short ones recur by chance.
+LINES = {"blockquote", "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "td", "th", "tr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MAIN = {"article", "main"}
 WHOLE = MAIN | {"html", "body"}
@@ -99,9 +101,25 @@ def _find_main(elements: list[_Element]) -> bool:
         _unwrap(elements, max(wrappers, key=held.get))
 
 
-def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]]]:
+def _hash(element: _Element) -> int:
+    """Hash of an element with all it holds; odd for LINES."""
+    return (element.digest.intdigest() - 2**63) & ~1 | (element.name in LINES)
+
+
+def _story(elements: list[_Element], texts: list[str]) -> int:
+    """A hash that copies of an article share, whatever else their pages hold: of the main headings and the three longest texts."""
+    found = xxhash.xxh3_64()
+    for e in elements:
+        if e.name == "h1":
+            found.update(e.digest.digest())
+    for text in sorted(set(texts), key=lambda t: (-len(t), t))[:3]:
+        found.update(text.encode("utf-8", "surrogatepass") + b"\n")
+    return found.intdigest() - 2**63
+
+
+def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]], int]:
     """Whether the page marks its article, the pieces of text kept so far (blocks are set apart by
-    pieces of one space), and for each block outside articles (hash, first piece, end)."""
+    pieces of one space), for each block outside articles (hash, first piece, end), and a hash of the story."""
     html = html or ""
     page = _Element("", "", None, 0)
     page.aside = False
@@ -152,20 +170,26 @@ def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]]
         close()
     marked = _find_main(elements)
     texts = [text if text == " " or not e.aside and (e.main or not marked) else "" for e, text in pieces]
-    return marked, texts, [(e.digest.intdigest() - 2**63, e.first, e.end) for e in elements[1:] if not e.main and e.name not in INLINE]
+    return marked, texts, [(_hash(e), e.first, e.end) for e in elements[1:] if not e.main and e.name not in INLINE], _story(elements, texts)
 
 
 def _join(pieces: list[str]) -> str:
     return " ".join("".join(pieces).split())
 
 
+def _site(url: str | None) -> tuple[str, str]:
+    """The host of ``url``, and its section: the host with the first folder of the path."""
+    found = re.match(r"[a-z][a-z0-9+.-]*://([^/?#]*)(/[^/?#]+(?=/[^/?#]))?", url or "", re.IGNORECASE)
+    return (found[1].lower(), found[1].lower() + (found[2] or "")) if found else ("", "")
+
+
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, hosts, hashes, firsts, ends = [], [], [], [], []
+        texts, sites, stories, hashes, firsts, ends = [], [], [], [], [], []
         for url, html in zip(batch["url"].to_pylist(), batch["html"].to_pylist(), strict=True):
-            marked, pieces, elements = parse(html)
-            host = re.match(r"[a-z][a-z0-9+.-]*://([^/?#]*)", url or "", re.IGNORECASE)
-            hosts.append(host[1].lower() if host else "")
+            marked, pieces, elements, story = parse(html)
+            sites.append([xxhash.xxh3_64_intdigest(s.encode("utf-8", "surrogatepass")) - 2**63 for s in dict.fromkeys(_site(url))])
+            stories.append(story)
             # A marked article is finished; of other pages the pieces are kept until templates are known.
             texts.append([_join(pieces)] if marked else pieces)
             hashes.append([e[0] for e in elements])
@@ -173,8 +197,8 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends.append(None if marked else [e[2] for e in elements])
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch["page_id"], batch["url"], pa.array(hosts, pa.string()), pa.array(texts, pa.list_(pa.string())), pa.array(hashes, longs), pa.array(firsts, longs), pa.array(ends, longs)],
-            ["page_id", "url", "host", "pieces", "hashes", "firsts", "ends"],
+            [batch["page_id"], batch["url"], pa.array(sites, longs), pa.array(stories, pa.int64()), pa.array(texts, pa.list_(pa.string())), *[pa.array(a, longs) for a in (hashes, firsts, ends)]],
+            ["page_id", "url", "sites", "story", "pieces", "hashes", "firsts", "ends"],
         )
 
 
@@ -193,22 +217,29 @@ def _without_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1) -> DataFrame:
     """Main text of each row of ``pages`` (page_id, url, html): page_id, url and text.
 
-    Elements outside marked articles are template when at least ``least_pages`` pages and the share
-    ``least_share`` of the host's pages hold them.  Pages without a host in their url form one host.
-    Null html gives an empty text.
+    Blocks outside marked articles are template when ``least_pages`` pages of the host hold them,
+    however large the host is; copies of one article count as one page.  Paragraphs, list items and the
+    like must also be on the share ``least_share`` of the pages of the host or of one of its sections, as
+    "Yes." may be in many stories.  Pages without a host in their url form one host.  Null html gives an
+    empty text.
     """
     spark, path = pages.sparkSession, scratch_path(pages.sparkSession, "parsed-pages")
     source = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    source.mapInArrow(_parse_pages, "page_id long, url string, host string, pieces array<string>, hashes array<long>, firsts array<long>, ends array<long>").write.parquet(path)
+    source.mapInArrow(_parse_pages, "page_id long, url string, sites array<long>, story long, pieces array<string>, hashes array<long>, firsts array<long>, ends array<long>").write.parquet(path)
     parsed = spark.read.parquet(path)
     done = parsed.where("firsts IS NULL").select("page_id", "url", F.col("pieces")[0].alias("text"))
 
     unmarked = parsed.where("firsts IS NOT NULL").withColumn("row", F.monotonically_increasing_id())
-    held = unmarked.select("row", "host", F.explode(F.array_distinct("hashes")).alias("hash"))
-    sizes = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = parsed.select("host", F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
-    template = counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("pages")).select("host", "hash")
-    repeated = held.join(template, ["host", "hash"]).groupBy("row").agg(F.collect_set("hash").alias("repeated"))
+    line = F.col("hash") % 2 != 0
+    blocks = parsed.select("sites", "story", F.explode(F.array_distinct("hashes")).alias("hash"))
+    # Sections matter only to the share that lines need.
+    blocks = blocks.select(F.explode(F.when(line, F.col("sites")).otherwise(F.slice("sites", 1, 1))).alias("site"), "story", "hash")
+    counts = blocks.distinct().groupBy("site", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
+    sizes = parsed.select(F.explode("sites").alias("site"), "story").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    lines = counts.where(line).join(sizes, "site").where(F.col("n") >= least_share * F.col("pages")).select("site", "hash")
+    template = counts.where(~line).select("site", "hash").unionByName(lines)
+    held = unmarked.select("row", F.explode("sites").alias("site"), F.array_distinct("hashes").alias("hashes")).select("row", "site", F.explode("hashes").alias("hash"))
+    repeated = held.join(template, ["site", "hash"]).groupBy("row").agg(F.collect_set("hash").alias("repeated"))
     rest = unmarked.join(repeated, "row", "left").select("page_id", "url", "pieces", "hashes", "firsts", "ends", "repeated")
     return done.unionByName(rest.mapInArrow(_without_templates, "page_id long, url string, text string"))
 

@@ -82,7 +82,7 @@ def test_site_templates_of_unmarked_pages(spark):
 @pytest.mark.parametrize("story", ["<article class='post share'><p>The whole story</p></article>", "<div><p>The whole story</p></div>"])
 def test_wrappers_with_misleading_names_keep_the_article(around, story):
     aside = "<nav>Home</nav><div class='comments'><article>Nice</article></div>" if "article" in story else "<nav>Home</nav><div class='menu'><a>More</a></div>"
-    _, pieces, _ = parse(around.format(story + aside))
+    pieces = parse(around.format(story + aside))[1]
     assert "".join(pieces).split() == ["The", "whole", "story"]
 
 
@@ -98,6 +98,17 @@ def test_repeated_words_stay_in_sentences(spark):
     assert all(found[n] == f"Story {n} does {'Note' if n % 5 else 'not'} end" for n in range(50))
 
 
+@pytest.mark.parametrize("size", [10, 400])
+def test_templates_do_not_depend_on_the_size_of_the_host(spark, size):
+    notice = lambda n: "<div>Tickets are sold at the gate</div><p>Call us</p>" if n < 8 else ""
+    page = lambda n: f"<div>Story {n} begins<p>Yes.</p></div>{notice(n)}" if n % 40 == 0 else f"<div>Story {n} begins</div>{notice(n)}"
+    pages = [(f"http://a.test/{'sport' if n < 8 else 'news'}/{n}", page(n)) for n in range(size)]
+    copies = [(f"http://a.test/news/copy?{n}", f"<div><div>A story that</div><div>has several</div><div>addresses</div></div><div>Ad {n}</div>") for n in range(9)]
+    found = _texts(spark, pages + copies)
+    assert all(found[n] == f"Story {n} begins" + " Yes." * (n % 40 == 0) for n in range(size))
+    assert all(found[size + n] == f"A story that has several addresses Ad {n}" for n in range(9))
+
+
 def test_held_out_toxicity(spark):
     folder = os.path.join(data_root(), "sf0.1")
     toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
