@@ -1,8 +1,8 @@
 """Main text of web pages, without what a site repeats around its articles.
 
-Every block outside an article is hashed with all it holds.  Hashes that recur on several pages of a
-host belong to the site's template, and their elements are deleted.  So are elements whose name,
-class or id says that they are menus, notices, forms and the like.
+Every block is hashed with all it holds, in marked articles all but paragraphs and the like.  Hashes
+that recur on several pages of a host belong to the site's template, and their blocks are deleted.  So
+are elements whose name, class or id says that they are menus, notices, forms and the like.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -101,6 +102,15 @@ def _find_main(elements: list[_Element]) -> bool:
         _unwrap(elements, max(wrappers, key=held.get))
 
 
+def _merge(pieces: list[str], elements: list[tuple[int, int, int]]) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """The elements that hold text, and the pieces joined where none of them begins or ends."""
+    filled = [0, *accumulate(bool(t.strip()) for t in pieces)]
+    elements = [e for e in elements if filled[e[1]] < filled[e[2]]]
+    cuts = sorted({0, len(pieces), *(at for e in elements for at in e[1:])})
+    places = {at: n for n, at in enumerate(cuts)}
+    return ["".join(pieces[a:b]) for a, b in pairwise(cuts)], [(h, places[first], places[end]) for h, first, end in elements]
+
+
 def _hash(element: _Element) -> int:
     """Hash of an element with all it holds; odd for LINES."""
     return (element.digest.intdigest() - 2**63) & ~1 | (element.name in LINES)
@@ -119,7 +129,7 @@ def _story(elements: list[_Element], texts: list[str]) -> int:
 
 def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]], int]:
     """Whether the page marks its article, the pieces of text kept so far (blocks are set apart by
-    pieces of one space), for each block outside articles (hash, first piece, end), and a hash of the story."""
+    pieces of one space), for each block that may be template (hash, first piece, end), and a hash of the story."""
     html = html or ""
     page = _Element("", "", None, 0)
     page.aside = False
@@ -170,7 +180,8 @@ def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]]
         close()
     marked = _find_main(elements)
     texts = [text if text == " " or not e.aside and (e.main or not marked) else "" for e, text in pieces]
-    return marked, texts, [(_hash(e), e.first, e.end) for e in elements[1:] if not e.main and e.name not in INLINE], _story(elements, texts)
+    # What stands around a marked article is never deleted with it.
+    return marked, texts, [(_hash(e), e.first, e.end if e.main == marked else e.first) for e in elements[1:] if e.name not in (INLINE | LINES | MAIN if e.main else INLINE)], _story(elements, texts)
 
 
 def _join(pieces: list[str]) -> str:
@@ -187,14 +198,17 @@ def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, sites, stories, hashes, firsts, ends = [], [], [], [], [], []
         for url, html in zip(batch["url"].to_pylist(), batch["html"].to_pylist(), strict=True):
-            marked, pieces, elements, story = parse(html)
+            _, pieces, elements, story = parse(html)
+            pieces, held = _merge(pieces, elements)
             sites.append([xxhash.xxh3_64_intdigest(s.encode("utf-8", "surrogatepass")) - 2**63 for s in dict.fromkeys(_site(url))])
             stories.append(story)
-            # A marked article is finished; of other pages the pieces are kept until templates are known.
-            texts.append([_join(pieces)] if marked else pieces)
-            hashes.append([e[0] for e in elements])
-            firsts.append(None if marked else [e[1] for e in elements])
-            ends.append(None if marked else [e[2] for e in elements])
+            # Without blocks in it a text is finished; of others the pieces are kept until templates are known.
+            texts.append(pieces if held else [_join(pieces)])
+            # Blocks that hold none of the text only count for other pages; they come last.
+            inside = {e[0] for e in held}
+            hashes.append([e[0] for e in held] + [e[0] for e in elements if e[0] not in inside])
+            firsts.append([e[1] for e in held] or None)
+            ends.append([e[2] for e in held] or None)
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch["page_id"], batch["url"], pa.array(sites, longs), pa.array(stories, pa.int64()), pa.array(texts, pa.list_(pa.string())), *[pa.array(a, longs) for a in (hashes, firsts, ends)]],
@@ -207,7 +221,7 @@ def _without_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         texts = []
         for row in batch.to_pylist():
             pieces, repeated = row["pieces"], set(row["repeated"] or ())
-            for h, first, end in zip(row["hashes"], row["firsts"], row["ends"], strict=True):
+            for h, first, end in zip(row["hashes"], row["firsts"], row["ends"], strict=False):
                 if h in repeated:
                     pieces[first:end] = [" "] * (end - first)
             texts.append(_join(pieces))
@@ -217,11 +231,11 @@ def _without_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1) -> DataFrame:
     """Main text of each row of ``pages`` (page_id, url, html): page_id, url and text.
 
-    Blocks outside marked articles are template when ``least_pages`` pages of the host hold them,
-    however large the host is; copies of one article count as one page.  Paragraphs, list items and the
-    like must also be on the share ``least_share`` of the pages of the host or of one of its sections, as
-    "Yes." may be in many stories.  Pages without a host in their url form one host.  Null html gives an
-    empty text.
+    Blocks are template when ``least_pages`` pages of the host hold them, however large the host is;
+    copies of one article count as one page.  Paragraphs, list items and the like must also be on the
+    share ``least_share`` of the pages of the host or of one of its sections, as "Yes." may be in many
+    stories; in marked articles they always stay.  Pages without a host in their url form one host.
+    Null html gives an empty text.
     """
     spark, path = pages.sparkSession, scratch_path(pages.sparkSession, "parsed-pages")
     source = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
@@ -229,7 +243,7 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     parsed = spark.read.parquet(path)
     done = parsed.where("firsts IS NULL").select("page_id", "url", F.col("pieces")[0].alias("text"))
 
-    unmarked = parsed.where("firsts IS NOT NULL").withColumn("row", F.monotonically_increasing_id())
+    unfinished = parsed.where("firsts IS NOT NULL").withColumn("row", F.monotonically_increasing_id())
     line = F.col("hash") % 2 != 0
     blocks = parsed.select("sites", "story", F.explode(F.array_distinct("hashes")).alias("hash"))
     # Sections matter only to the share that lines need.
@@ -238,9 +252,9 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     sizes = parsed.select(F.explode("sites").alias("site"), "story").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     lines = counts.where(line).join(sizes, "site").where(F.col("n") >= least_share * F.col("pages")).select("site", "hash")
     template = counts.where(~line).select("site", "hash").unionByName(lines)
-    held = unmarked.select("row", F.explode("sites").alias("site"), F.array_distinct("hashes").alias("hashes")).select("row", "site", F.explode("hashes").alias("hash"))
+    held = unfinished.select("row", F.explode("sites").alias("site"), F.array_distinct(F.slice("hashes", F.lit(1), F.size("firsts"))).alias("hashes")).select("row", "site", F.explode("hashes").alias("hash"))
     repeated = held.join(template, ["site", "hash"]).groupBy("row").agg(F.collect_set("hash").alias("repeated"))
-    rest = unmarked.join(repeated, "row", "left").select("page_id", "url", "pieces", "hashes", "firsts", "ends", "repeated")
+    rest = unfinished.join(repeated, "row", "left").select("page_id", "url", "pieces", "hashes", "firsts", "ends", "repeated")
     return done.unionByName(rest.mapInArrow(_without_templates, "page_id long, url string, text string"))
 
 

@@ -109,6 +109,13 @@ def test_templates_do_not_depend_on_the_size_of_the_host(spark, size):
     assert all(found[size + n] == f"A story that has several addresses Ad {n}" for n in range(9))
 
 
+def test_templates_inside_marked_articles(spark):
+    page = "<nav>Top</nav><main><ul><li>News<li>Shop</ul><div class=text><p>Story {}</p><p>Yes.</p></div><section><p>Prices include tax</p></section></main>"
+    copy = "<main><div>A story that</div><div>has several</div><div>addresses</div><i>Visit {}</i></main>"
+    found = _texts(spark, [("http://a.test/x", page.format(n)) for n in range(8)] + [("http://a.test/y", copy.format(n)) for n in range(8)])
+    assert all(found[n] == f"Story {n} Yes." and found[8 + n] == f"A story that has several addresses Visit {n}" for n in range(8))
+
+
 def test_held_out_toxicity(spark):
     folder = os.path.join(data_root(), "sf0.1")
     toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
