@@ -9,6 +9,7 @@ probabilities, so the driver only ever holds one number per domain and step.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,10 +91,52 @@ def domain_posteriors(docs: DataFrame, row: str, weights: np.ndarray) -> DataFra
     return source.mapInArrow(judge, "row long, doc_id long, n_tokens long, posteriors array<double>")
 
 
+def _report(totals: np.ndarray, shares: np.ndarray) -> None:
+    logging.getLogger(__name__).warning("Domains have shares %s of the tokens instead of %s", (totals / max(totals.sum(), 1e-300)).round(6).tolist(), shares.round(6).tolist())
+
+
+def _repeat_rates(judged: DataFrame, shares: np.ndarray, supply: np.ndarray, steps: int, tolerance: float, growth: float = 10.0) -> Column:
+    """Rates of at least one that meet ``shares`` with the mildest repeats (least squares), whatever the total.
+
+    A rate is one plus the document's probabilities times one number per domain, where that is positive.
+    Newton steps find the numbers; for two domains the first step is exact.  The corpus gets at most
+    ``growth`` times the tokens at which no domain would have to lose any.
+    """
+    count = len(shares)
+    p = [F.col("posteriors")[k] for k in range(count)]
+    lean = lambda pull: sum((p[k] * float(pull[k]) for k in range(count)), F.lit(0.0))
+    # The pull is at right angles to the shares, which leaves the total open.
+    free = np.linalg.svd(shares[None])[2][1:].T
+    missing = free.T @ supply / max(supply.sum(), 1.0)
+    at, best, kept, totals, met = -missing, np.inf, np.zeros(count - 1), supply, False
+    for _ in range(steps):
+        pull = free @ at
+        found = judged.where(lean(pull) > 0).agg(*[F.sum(F.col("n_tokens") * p[i] * p[j]) for i in range(count) for j in range(count)]).first()
+        overlap = np.array([v or 0.0 for v in found]).reshape(count, count) / max(supply.sum(), 1.0)
+        bend = free.T @ overlap @ free
+        cost = at @ missing + at @ bend @ at / 2
+        if cost > best + 1e-12:
+            at = (at + kept) / 2
+            continue
+        best, kept, totals = cost, at, supply + overlap @ pull * supply.sum()
+        met = np.abs(missing + bend @ at).sum() <= tolerance
+        if met or not bend.any():
+            break
+        at = -np.linalg.pinv(bend) @ missing
+    most = growth * max(s / t for s, t in zip(supply, shares, strict=True) if t > 0)
+    if totals.sum() > most:
+        part = (most - supply.sum()) / (totals.sum() - supply.sum())
+        kept, totals, met = kept * part, supply + (totals - supply) * part, False
+    if not met:
+        _report(totals, shares)
+    return F.greatest(F.lit(1.0), lean(free @ kept) + 1.0)
+
+
 def fit_rates(judged: DataFrame, targets: list[float], least: float = 0.0, steps: int = 30, tolerance: float = 1e-6) -> Column:
     """The rate of each document of ``judged`` (n_tokens, posteriors) as a column of it.
 
-    The corpus gets the fewest tokens in all at which no domain has to lose any.  Residuals are
+    The corpus gets the fewest tokens in all at which no domain has to lose any; with rates of at least
+    one it gets more, as each repeated document adds to every domain.  Shares that are missed are logged.  Residuals are
     weighted by the inverse of the domains' overlap, which makes steps of length one converge at once
     unless rates meet the bound ``least``.
     """
@@ -102,6 +145,8 @@ def fit_rates(judged: DataFrame, targets: list[float], least: float = 0.0, steps
     overlap = judged.agg(*[F.sum(F.col("n_tokens") * p[i] * p[j]) for i in range(count) for j in range(count)]).first()
     overlap = np.array([v or 0.0 for v in overlap]).reshape(count, count)
     supply, shares = overlap.sum(axis=1), np.array(targets) / sum(targets)
+    if least >= 1:
+        return _repeat_rates(judged, shares, supply, steps, tolerance)
     wanted = shares * max(s / t for s, t in zip(supply, shares, strict=True) if t > 0)
     inverse = np.linalg.pinv(overlap)
     rate, totals = F.lit(1.0), supply
@@ -111,6 +156,8 @@ def fit_rates(judged: DataFrame, targets: list[float], least: float = 0.0, steps
         step = inverse @ (totals - wanted)
         rate = F.greatest(F.lit(float(least)), rate - sum((p[k] * float(step[k]) for k in range(count)), F.lit(0.0)))
         totals = np.array([v or 0.0 for v in judged.agg(*[F.sum(F.col("n_tokens") * p[k] * rate) for k in range(count)]).first()])
+    else:
+        _report(totals, shares)
     return rate
 
 

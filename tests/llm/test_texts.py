@@ -134,6 +134,22 @@ def test_rates_meet_the_targets(spark):
         assert total.low >= least and abs(total.a / (total.a + total.b) - 0.5) < 0.05
 
 
+@pytest.mark.parametrize("targets", [[0.5, 0.5], [0.9, 0.1], [0.3, 0.3, 0.4]])
+def test_repeats_meet_the_targets_exactly(spark, caplog, targets):
+    draw = np.random.default_rng(1)
+    rows = [(int(n), p.tolist()) for n, p in zip(draw.integers(1, 900, 500), draw.dirichlet([0.5, 0.1, 0.2][: len(targets)], 500), strict=True)]
+    judged = spark.createDataFrame(rows, "n_tokens long, posteriors array<double>")
+    rates = np.array([r.rate for r in judged.select(fit_rates(judged, targets, 1.0).alias("rate")).collect()])
+    totals = (rates * [n for n, _ in rows]) @ np.array([p for _, p in rows])
+    assert rates.min() >= 1 and np.abs(totals / totals.sum() - targets).max() < 1e-5 and not caplog.records
+
+
+def test_missed_targets_are_logged(spark, caplog):
+    judged = spark.createDataFrame([(10, [0.5, 0.5])] * 3, "n_tokens long, posteriors array<double>")
+    assert judged.select(fit_rates(judged, [0.9, 0.1], 1.0).alias("rate")).first().rate == 1
+    assert "[0.5, 0.5] of the tokens instead of [0.9, 0.1]" in caplog.text
+
+
 def test_mixing_keeps_every_document_at_least_once(spark, scratch):
     docs = documents(spark).selectExpr("*", "1 as row", "2 as copies")
     mixed = mix_stage(spark, written(docs, f"{scratch}/d"), SMALL)
