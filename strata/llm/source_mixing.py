@@ -60,19 +60,29 @@ def train(rows: list[np.ndarray], domains: np.ndarray, count: int, epochs: int =
 
 
 def train_on(docs: DataFrame, labelled: DataFrame, domains: list[str], sample: int = SAMPLE) -> np.ndarray:
-    """Classifier weights from at most ``sample`` rows of ``labelled`` (doc_id, domain)."""
+    """Classifier weights from at most ``sample`` rows of ``labelled`` (doc_id, domain).
+
+    Without any, every domain is as likely for every document.
+    """
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordFeatures()
+        for batch in batches:
+            held = pa.array([words.of(text).tobytes() for text in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["domain"], held], ["doc_id", "domain", "features"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, rows, names = WordFeatures(), [], []
+        rows, names = [], []
         for batch in batches:
-            rows += [words.of(t) for t in batch["text"].to_pylist()]
+            rows += [np.frombuffer(f, np.int32) for f in batch["features"].to_pylist()]
             names += [domains.index(d) for d in batch["domain"].to_pylist()]
         weights = train(rows, np.array(names, int), len(domains))
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["weights"])
 
     examples = labelled_sample(docs, labelled.select("doc_id", "domain").where(F.col("domain").isin(domains)), sample)
-    weights = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(learn, "weights binary").first()["weights"]
-    return np.frombuffer(weights, np.float32).reshape(-1, len(domains))
+    examples = examples.mapInArrow(features, "doc_id long, domain string, features binary")
+    learned = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(learn, "weights binary").first()
+    return np.frombuffer(learned["weights"], np.float32).reshape(-1, len(domains)) if learned else np.zeros((DIMENSIONS + 1, len(domains)), np.float32)
 
 
 def domain_posteriors(docs: DataFrame, row: str, weights: np.ndarray) -> DataFrame:

@@ -19,6 +19,8 @@ from strata.sources.tables import load
 
 # Most labelled documents that the classifier learns from.
 SAMPLE = 16_000
+# Least distance, in log odds, of a text without telling words from the limit of one half.
+MARGIN = 0.1
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -26,7 +28,8 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def _telling(rows: list[np.ndarray], toxic: np.ndarray, examples: int = 4, times: float = 5) -> np.ndarray:
-    """Which features are in several toxic texts and much more common there than in all texts."""
+    """Which features are in several toxic texts, two at least, and much more common there than in all texts."""
+    examples = max(2, min(examples, len(toxic) // 4))
     count = lambda chosen: np.bincount(np.concatenate([rows[i] for i in chosen]), minlength=DIMENSIONS)
     inside, overall = count(toxic), count(range(len(rows))) + 1
     return (inside >= examples) & (inside / len(toxic) >= min(times, 0.5 * len(rows) / len(toxic)) * overall / len(rows))
@@ -58,9 +61,14 @@ def train(rows: list[np.ndarray], toxic: np.ndarray, epochs: int = 10, rate: flo
             slope = np.bincount(np.concatenate(both), np.repeat(np.concatenate([slope_p, slope_u]), [len(r) for r in both]), DIMENSIONS + 1)
             squares += slope**2
             weights -= rate * slope / np.sqrt(squares)
-    # Of all texts, the share given by the class prior scores above one half.
-    scores = np.sort(weighted_sums(rows, weights))[::-1]
-    weights[-1] -= (scores[len(toxic) - 1] + scores[min(len(toxic), len(scores) - 1)]) / 2
+    # Of all texts, the share given by the class prior scores above one half, but none of those that hold
+    # no telling word: all of these score the same, by the bias alone.
+    scores, plain = np.sort(weighted_sums(rows, weights))[::-1], weights[-1]
+    limit = (scores[len(toxic) - 1] + scores[min(len(toxic), len(scores) - 1)]) / 2
+    if limit < plain + MARGIN:
+        above = scores[scores > plain + MARGIN]
+        limit = plain + max(MARGIN, (above[-1] - plain) / 2 if len(above) else 1.0)
+    weights[-1] -= limit
     return weights
 
 
@@ -80,10 +88,14 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Weights learned from at most ``sample`` labelled documents; only toxic = 1 is used as a label."""
+    """Weights learned from at most ``sample`` labelled documents; only toxic = 1 is used as a label.
+
+    Without documents or labels nothing scores as toxic.
+    """
     examples = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int")), sample).mapInArrow(_features, "doc_id long, toxic int, features binary")
     # One task reads the bounded sample, in an order that a rerun repeats.
-    return np.frombuffer(examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(_train, "weights binary").first()["weights"], np.float32)
+    learned = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(_train, "weights binary").first()
+    return np.frombuffer(learned["weights"], np.float32) if learned else train([], np.zeros(0, int)).astype(np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, *columns: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import re
+import uuid
 from collections import defaultdict
 
 import pytest
@@ -47,3 +48,16 @@ def test_stage_keeps_one_row_per_text_and_all_columns(spark, scratch):
 
 def test_empty_table(spark, scratch):
     assert drop_exact_duplicates(spark, written(spark.createDataFrame([], DOCS), f"{scratch}/d"), "").count() == 0
+
+
+def test_a_repeated_batch_decides_as_before(spark, scratch):
+    batches = {"monday": [(5, "a b"), (6, "c"), (7, "c")], "tuesday": [(1, "c"), (2, "new"), (3, None)]}
+    rows = lambda name: number_rows(written(documents(spark, [(i, t, None, None, 1) for i, t in batches[name]]), f"{scratch}/{uuid.uuid4().hex}"), "row")
+    with DigestIndex(spark, f"{scratch}/index", 4) as index:
+        run = lambda name: {r.doc_id: (r.keep_id, r.kept) for r in deduplicate(rows(name), index, "row", name).collect()}
+        first, second = run("monday"), run("tuesday")
+        assert first == {5: (5, True), 6: (6, True), 7: (6, False)} and second == {1: (6, False), 2: (2, True), 3: (3, True)}
+        assert run("monday") == first and run("tuesday") == second and run("tuesday") == second and index.read().count() == 4
+        with pytest.raises(ValueError):
+            deduplicate(rows("monday"), index, "row", "a'b")
+    assert not spark.catalog.tableExists(index.table)
