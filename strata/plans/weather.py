@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.dates import strict_date
 from strata.operators import weather
-from strata.sources.csv import CSV_OPTIONS
-from strata.sources.fetch import fetch_weather
+from strata.sources.csv import CSV_OPTIONS, csv_rows
+from strata.sources.fetch import good_answer
 from strata.sources.lake import path_exists, write_partitions
+from strata.sources.recordings import Fetcher
 
 KEYS = ["semana", "city_id"]
 
@@ -42,23 +44,35 @@ def weekly_load(forecasts: DataFrame, target: str) -> DataFrame:
     write_partitions(raw.select(*KEYS, "day", *weather.TEMPERATURE_COLUMNS), f"{target}/temperatures", KEYS, "csv", CSV_OPTIONS, requested=weeks)
     write_partitions(raw.select(*KEYS, "day", *weather.CONDITION_COLUMNS), f"{target}/conditions", KEYS, "csv", CSV_OPTIONS, requested=weeks)
     unreadable = weather.latest_download_rows(forecasts).where(F.col("day").isNull()).drop("day")
-    unreadable.withColumn("reason", F.lit("bad_date")).write.mode("overwrite").parquet(f"{target}/quarantine")
+    write_partitions(unreadable.withColumn("reason", F.lit("bad_date")), f"{target}/quarantine", KEYS, "parquet", requested=weeks)
     raw.unpersist()
     return raw
 
 
-def weather_extract(spark: SparkSession, cities: DataFrame, start, end, lake: str, fetch, base_url: str, run_id: str) -> DataFrame:
-    """Fetch every tracked city-week in [start, end] not downloaded yet, land the downloads, then
-    split them.  ``fetch(request)`` returns the provider's CSV for one request row."""
-    requests = weather.weather_requests(cities, start, end, base_url).join(
-        cities.select("city_id", "name"), "city_id"
-    )
-    landed = f"{lake}/downloads"
-    if path_exists(spark, landed):
-        done = spark.read.parquet(landed).select("city_id", "semana").distinct()
-        requests = requests.join(done, ["city_id", "semana"], "left_anti")
-    fetched = fetch_weather(requests.select("city_id", "semana", "url"), fetch, FORECAST_FIELDS)
-    stamped = fetched.withColumn("fetched_at", F.current_timestamp()).drop("url")
-    stamped.write.mode("append").parquet(f"{landed}/run_id={run_id}")
-    downloads = spark.read.parquet(landed).drop("run_id")
-    return weekly_load(downloads, f"{lake}/tables")
+def weather_extract(
+    spark: SparkSession, cities: DataFrame, start, end, lake: str, fetch: Fetcher, run_id: str, base_url: str = "", landed: DataFrame | None = None
+) -> DataFrame:
+    """Fetch the city-weeks of [start, end] not landed yet and add them to the weekly tables.
+
+    ``landed`` lists city-weeks (city_id, semana) that need no request, besides those that earlier runs noted
+    in ``lake/landed``.  An answer with a header alone lands an empty week.  The tables of weeks landed before
+    stay untouched.  Requests without a good answer are listed in ``lake/reports/failed_requests`` and made
+    again by the next run.  A run repeated under its ``run_id`` replaces what it wrote.  Returns the forecast
+    rows of this run as received, with ``day`` where the date can be read.
+    """
+    requests = weather.weather_requests(cities, start, end, base_url)
+    done = spark.createDataFrame([], "city_id long, semana date") if landed is None else landed.select("city_id", "semana")
+    if path_exists(spark, f"{lake}/landed"):
+        done = done.unionByName(spark.read.parquet(f"{lake}/landed").where(F.col("run_id") != run_id).select("city_id", "semana"))
+    answers = f"{lake}/answers/run_id={run_id}"
+    fetch(requests.join(done, ["city_id", "semana"], "left_anti")).write.mode("overwrite").parquet(answers)
+    answered = spark.read.parquet(answers)
+
+    good = answered.where(good_answer())
+    texts = csv_rows(good.select("city_id", "semana", "fetched_at", "body"), "body", *FORECAST_FIELDS.fieldNames())
+    forecasts = texts.select("city_id", "semana", "fetched_at", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in FORECAST_FIELDS])
+    weekly_load(forecasts, f"{lake}/tables")
+    answered.where(~good_answer()).drop("body").write.mode("overwrite").parquet(f"{lake}/reports/failed_requests")
+    # Noted last: a run that breaks off before is made again.
+    good.select("city_id", "semana").write.mode("overwrite").parquet(f"{lake}/landed/run_id={run_id}")
+    return forecasts.withColumn("day", strict_date(F.col("datetime")))

@@ -7,8 +7,13 @@ declared schema would bind columns by position and an extra column would shift e
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,3 +71,27 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.csv(path)
+
+
+def csv_rows(texts: DataFrame, column: str, *names: str) -> DataFrame:
+    """The records of CSV texts held in ``column``: one row for each, with the other columns of ``texts``.
+
+    Every text has its own header, whose fields may come in any order.  The fields ``names`` are returned
+    as text, null where empty or missing.  Quoted fields may hold commas, doubled quotes and line breaks.
+    """
+    kept = [f for f in texts.schema.fields if f.name != column]
+    schema = T.StructType([*kept, *(T.StructField(n, T.StringType()) for n in names)])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            origins, fields = [], [[] for _ in names]
+            for k, text in enumerate(batch[column].to_pylist()):
+                for record in csv.DictReader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")):
+                    origins.append(k)
+                    for values, name in zip(fields, names, strict=True):
+                        values.append(record.get(name) or None)
+            carried = [batch[f.name].take(pa.array(origins, pa.int32())) for f in kept]
+            yield pa.RecordBatch.from_arrays([*carried, *(pa.array(v, pa.string()) for v in fields)], schema.fieldNames())
+
+    return texts.select(*(f.name for f in kept), column).mapInArrow(read, schema)

@@ -1,90 +1,198 @@
-"""Executor-side fetchers and extract runs against replayed, made-up API responses.
+"""Extracts: against plain Python over the recorded answers, and against made-up services that fail.
 
-The search, weather and price services below are made up for the tests: they answer from fixed
-rules so that paging, caps, failures and reruns can be checked without a network.
+The search, weather and price services below are made up for the tests, as are their posts and prices.
 """
 
 import datetime as dt
 import json
+import os
+from collections import Counter
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from strata.jobs import extracts
 from strata.operators import intervals
-from strata.plans import markets as market_plans
-from strata.plans import social as social_plans
-from strata.plans import weather as weather_plans
-from strata.sources.fetch import FetchError, fetch_search_pages
-
-
-class FakeSearch:
-    """Made-up search service: topic t answers a chain of ``pages[t]`` pages with two posts each."""
-
-    def __init__(self, pages, fail_on=None):
-        self.pages, self.fail_on = pages, fail_on
-
-    def __call__(self, request, token):
-        n = 1 if token is None else int(token) + 1
-        if self.fail_on == (request["topic_id"], n):
-            return 503, json.dumps({"title": "Service Unavailable"})
-        day = str(request["day"])
-        data = [
-            {"author_id": f"a{k}", "id": f"{request['topic_id']}-{day}-{n}-{k}", "created_at": f"{day}T10:00:00.000Z",
-             "public_metrics": {"like_count": k + 1, "quote_count": 0, "reply_count": 0, "retweet_count": 1},
-             "text": "made up post"}
-            for k in range(2)
-        ]
-        body = {"data": data, "includes": {"users": [{"id": "a0", "name": "A", "username": "a"}]}, "meta": {}}
-        if n < self.pages[request["topic_id"]]:
-            body["meta"]["next_token"] = str(n)
-        return 200, json.dumps(body, indent=2)
-
-
-def _requests(spark, topics):
-    return spark.createDataFrame([(t, dt.date(2024, 1, 1)) for t in topics], "topic_id long, day date")
-
-
-def test_cursors_are_followed_to_the_last_page(spark):
-    fake = FakeSearch({1: 1, 2: 3, 3: 100, 4: 101})
-    found = fetch_search_pages(_requests(spark, [1, 2, 3, 4]), fake)
-    assert found.rdd.getNumPartitions() > 1
-    per_topic = {}
-    for p in found.collect():
-        per_topic.setdefault(p.topic_id, []).append(p)
-    assert {t: len(v) for t, v in per_topic.items()} == {1: 1, 2: 3, 3: 100, 4: 101}
-    assert all("\n" in p.body for v in per_topic.values() for p in v)
-
-
-def test_a_cursor_that_leads_back_fails_the_run(spark):
-    circle = lambda request, token: (200, json.dumps({"meta": {"next_token": "b" if token == "a" else "a"}}))
-    with pytest.raises(Exception, match="leads back"):
-        fetch_search_pages(_requests(spark, [1]), circle).collect()
-
-
-def test_failed_page_fails_the_run(spark):
-    fake = FakeSearch({1: 3}, fail_on=(1, 2))
-    with pytest.raises(Exception) as err:
-        fetch_search_pages(_requests(spark, [1]), fake).collect()
-    assert "status 503" in str(err.value) or isinstance(err.value, FetchError)
-
-
-def test_social_extract_end_to_end(spark, scratch):
-    topics = spark.createDataFrame(
-        [(1, "made up", dt.date(2024, 1, 1), None), (2, "other words", dt.date(2024, 1, 2), None)],
-        "topic_id long, query string, active_from date, active_to date",
-    )
-    fake = FakeSearch({1: 2, 2: 1})
-    gold = social_plans.social_extract(spark, topics, "2024-01-01", "2024-01-03", scratch, fake, "https://x.test", "r1")
-    first_rows = gold.collect()
-    rows = {r.created_date: r for r in first_rows}
-    # topic 1: 3 days x 2 pages x 2 posts; topic 2: 2 days x 1 page x 2 posts
-    assert sum(r.n_like for r in rows.values()) == (3 * 2 + 2 * 1) * (1 + 2)
-    assert rows[dt.date(2024, 1, 1)].n_tweets == 2
-    silver = spark.read.json(f"{scratch}/silver/tweet")
-    assert silver.count() == (3 * 2 + 2) * 2
-    again = social_plans.social_extract(spark, topics, "2024-01-01", "2024-01-03", scratch, fake, "https://x.test", "r1")
-    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first_rows), key=str)
+from strata.plans import markets, searches, social, weather
+from strata.sources.csv import csv_rows, read_csv
+from strata.sources.fetch import fetch_answers, fetch_searches
+from tests import replays
+
+DAY = dt.date(2024, 1, 1)
+
+
+class Search:
+    """Made-up search service: topic t has ``pages[t]`` pages of two posts.
+
+    ``broken`` lists (topic, page) that always fail.  It is asked on executors, so it keeps no state.
+    """
+
+    def __init__(self, pages, broken=()):
+        self.pages, self.broken = pages, broken
+
+    def __call__(self, request, cursor):
+        topic, n = request["topic_id"], int(cursor or 1)
+        if (topic, n) in self.broken:
+            raise TimeoutError
+        data = [{"author_id": f"a{k}", "id": f"{topic}-{n}-{k}", "created_at": f"{request['day']}T10:00:00.000Z", "public_metrics": {"like_count": 1}} for k in range(2)]
+        meta = {"next_token": str(n + 1)} if n < self.pages[topic] else {}
+        return 200, json.dumps({"data": data, "meta": meta}, indent=2)
+
+
+def _from(service, **options):
+    return lambda requests: fetch_searches(requests, service, pause=0, **options)
+
+
+def _pairs(spark, topics, day=DAY):
+    return spark.createDataFrame([(t, day) for t in topics], "topic_id long, day date")
+
+
+def _outcomes(df):
+    return {r.topic_id: (r.n_pages, r.n_posts, r.n_failed, r.outcome, r.pending_cursor) for r in df.collect()}
+
+
+def test_searches_match_following_cursors_by_hand(spark, lake):
+    rows = extracts.fetch_search_pages(spark, lake).collect()
+    found = {(r.topic_id, r.day): (r.n_pages, r.n_posts, r.n_failed, r.outcome, r.pending_cursor) for r in rows}
+    posts = lambda pages: sum(p is not None for page in pages for p in page.get("data") or [])
+    assert len(rows) == len(found) and found == {k: (len(pages), posts(pages), *rest) for k, (pages, *rest) in replays.search_chains(lake).items()}
+
+
+def test_a_failed_search_goes_on_where_it_stopped(spark, scratch):
+    run = lambda service, run_id: searches.run_searches(spark, _pairs(spark, [1, 2, 3]), _from(service, attempts=2), f"{scratch}/s", run_id)
+    pages = {1: 1, 2: 120, 3: 5}
+    first = {1: (1, 2, 0, "complete", None), 2: (120, 240, 0, "complete", None), 3: (3, 6, 2, "failed", "4")}
+    assert _outcomes(run(Search(pages, {(3, 4)}), "r1")) == first
+    assert _outcomes(run(Search(pages, {(3, 4)}), "r1")) == first  # repeated under its name: nothing is counted twice
+    assert _outcomes(run(Search(pages, {(3, 1), (1, 1)}), "r2"))[3] == (5, 10, 2, "complete", None)
+    stored = searches.complete_pages(spark, f"{scratch}/s").groupBy("topic_id").agg(F.sort_array(F.collect_list("page_no")).alias("n")).collect()
+    assert {r.topic_id: r.n for r in stored} == {t: list(range(1, n + 1)) for t, n in pages.items()}
+
+
+def test_searches_that_run_in_a_circle_start_anew(spark, scratch):
+    circle = lambda request, cursor: (200, json.dumps({"data": [None, {}], "meta": {"next_token": {None: "a", "a": "b", "b": "a"}[cursor]}}))
+    run = lambda service, run_id: _outcomes(searches.run_searches(spark, _pairs(spark, [1]), _from(service), f"{scratch}/s", run_id))
+    assert run(circle, "r1") == {1: (3, 3, 0, "loop", "a")} and searches.complete_pages(spark, f"{scratch}/s").count() == 0
+    assert run(Search({1: 2}), "r2") == {1: (2, 4, 0, "complete", None)} and searches.complete_pages(spark, f"{scratch}/s").count() == 2
+
+
+def test_social_catch_up_matches_plain_python(spark, lake):
+    rows = extracts.social_catchup_load(spark, lake).collect()
+    found = {r.created_date: (r.n_tweets, r.n_like, r.n_quote, r.n_reply, r.n_retweet, r.weekday) for r in rows}
+    assert len(rows) == len(found) and found == replays.engagement_after_catch_up(lake)
+
+
+def test_social_catch_up_asks_only_for_what_is_missing(spark, scratch):
+    topics = spark.createDataFrame([(1, "made up", DAY, None), (2, "other words", dt.date(2024, 1, 2), None)], "topic_id long, query string, active_from date, active_to date")
+    asked = lambda run_id: {(r.topic_id, r.day.day) for r in spark.read.parquet(f"{scratch}/searches/run_id={run_id}").select("topic_id", "day").collect()}
+    run = lambda service, run_id, end: social.social_extract(spark, topics, DAY, end, scratch, _from(service, attempts=1), run_id).collect()
+    likes = lambda rows: {r.created_date.day: r.n_like for r in rows}
+    pages = {1: 2, 2: 3}
+    assert likes(run(Search(pages, {(2, 3)}), "r1", "2024-01-02")) == {1: 4, 2: 4}
+    missing = spark.read.parquet(f"{scratch}/reports/missing_searches").collect()
+    assert [(r.topic_id, r.day.day, r.outcome, r.pending_cursor) for r in missing] == [(2, 2, "failed", "3")]
+    # The second run completes topic 2 from its third page and adds a day; what has landed is not asked for.
+    assert likes(run(Search(pages), "r2", "2024-01-03")) == {1: 4, 2: 10, 3: 10} and asked("r2") == {(2, 2), (1, 3), (2, 3)}
+    assert likes(run(Search(pages), "r3", "2024-01-03")) == {1: 4, 2: 10, 3: 10} and asked("r3") == set()
+    assert spark.read.json(f"{scratch}/silver/tweet").count() == spark.read.parquet(f"{scratch}/bronze").count() * 2 == 24
+    # Cumulative runs copy all earlier days, so Gold counts a day once for each run since.
+    replayed = social.social_extract(spark, topics, DAY, "2024-01-03", scratch, _from(Search(pages)), "r4", mode="cumulative")
+    assert likes(replayed.collect()) == {1: 12, 2: 20, 3: 10}
+
+
+def test_forecasts_match_plain_python(spark, lake, scratch):
+    found = extracts.weather_extract(spark, lake, lake=scratch)
+    assert Counter(map(tuple, found.collect())) == Counter(replays.forecast_days(lake))
+    # A second run asks only for the weeks that failed, and leaves the tables as they are.
+    files = lambda: {p for p, _, names in os.walk(f"{scratch}/tables/raw") if any(n.startswith("part-") for n in names)}
+    failed, before = spark.read.parquet(f"{scratch}/reports/failed_requests").count(), files()
+    assert extracts.weather_extract(spark, lake, lake=scratch).count() == 0 and files() == before
+    runs = spark.read.parquet(f"{scratch}/answers").groupBy("run_id").count().orderBy("run_id").collect()
+    assert len(runs) == (2 if failed else 1) and runs[-1]["count"] == (failed or runs[0]["count"])
+
+
+def test_weather_tables_and_empty_weeks(spark, scratch):
+    header = "icon,datetime,name,tempmin,temp,tempmax,description\n"
+    cities = spark.createDataFrame([(n, f"City {n}", dt.date(2024, 1, 1)) for n in (1, 2, 3)], "city_id long, name string, tracked_from date")
+
+    def ask(request):
+        if request["city_id"] == 3:
+            return 503, None
+        rows = [f'fog,{request["semana"]},c,1.5,,3,"Fog, ""dense""\nuntil noon"\n', "rain,05/01/2024,c,1,2,3,x\n"]
+        return 200, header + "".join(rows if request["city_id"] == 1 else [])
+
+    fetch = lambda requests: fetch_answers(requests, ask, attempts=2, pause=0)
+    for run_id, end in [("r1", "2024-01-08"), ("r2", "2024-01-15")]:
+        weather.weather_extract(spark, cities, DAY, end, scratch, fetch, run_id)
+    table = lambda name: read_csv(spark, f"{scratch}/tables/{name}").collect()
+    assert sorted((str(r.semana), r.description, r.icon) for r in table("conditions")) == [(f"2024-01-{d}", 'Fog, "dense"\nuntil noon', "fog") for d in ("01", "08", "15")]
+    assert {(r.tempmin, r.temp, r.tempmax) for r in table("temperatures")} == {("1.5", None, "3.0")}
+    # Each week keeps its own quarantine, and the empty weeks of city 2 aren't asked for again.
+    assert spark.read.parquet(f"{scratch}/tables/quarantine").count() == 3
+    asked = {(r.city_id, r.semana.day) for r in spark.read.parquet(f"{scratch}/answers/run_id=r2").collect()}
+    assert asked == {(1, 15), (2, 15), (3, 1), (3, 8), (3, 15)}
+
+
+def test_price_files_match_plain_python(spark, lake, scratch):
+    found = {(r.ticker, r.ds): (r.n_requests, r.landed, r.n_bars, r.first_ts, r.low, r.high, r.volume) for r in extracts.market_extract(spark, lake, lake=scratch).collect()}
+    expected = replays.price_files(lake)
+    assert found == expected
+    folders = [p for p, _, names in os.walk(f"{scratch}/bars") if any(n.startswith("part-") for n in names)]
+    assert len(folders) == sum(landed for _, landed, *_ in expected.values())
+    assert spark.read.parquet(f"{scratch}/reports/missing_files").count() == sum(not landed for _, landed, *_ in expected.values())
+
+
+def test_one_failed_symbol_does_not_end_the_market_run(spark, scratch):
+    symbols = spark.createDataFrame([(t, c, DAY, None) for t, c in [("A", "crypto"), ("7", "crypto"), ("S", "stock")]], "ticker string, asset_class string, tracked_from date, tracked_to date")
+
+    def ask(request):
+        if request["ticker"] == "A":
+            raise ConnectionError
+        return 200, f"Volume,Datetime,Open,High,Low,Close\n5,{request['window_start']:%Y-%m-%d} 04:00:00-05:00,1,2,0.5,\n"
+
+    run = lambda run_id: markets.market_extract(spark, symbols, "2024-01-03", "2024-01-04", scratch, lambda r: fetch_answers(r, ask, attempts=1), run_id, "crypto").collect()
+    assert sorted((r.ticker, r.ds.day, r.attempt, r.landed) for r in run("r1")) == [("7", 3, 1, True), ("7", 4, 1, True), ("A", 3, 1, False), ("A", 4, 1, False)]
+    assert sorted((r.ticker, r.ds.day, r.attempt, r.landed) for r in run("r2")) == [("A", 3, 2, False), ("A", 4, 2, False)]
+    bars = spark.read.option("header", True).csv(f"{scratch}/bars").orderBy("ds").collect()
+    assert [(b.ts, b.low, b.close, b.volume) for b in bars] == [(f"2024-01-0{d}T09:00:00.000Z", "0.5", None, "5") for d in (2, 3)]
+
+
+def test_exports_match_plain_python(spark, lake):
+    found = extracts.price_range_extract(spark, lake).collect()
+    assert Counter(map(tuple, found)) == Counter(replays.exported_bars(lake))
+
+
+def test_exports_are_replaced_only_by_good_answers(spark, scratch):
+    header, bar = "Datetime,Open,High,Low,Close,Volume\n", "2024-01-0{}T00:00:00+00:00,1,1,1,1,1\n"
+    texts = {("A", 1): header + bar.format(1), ("A", 2): header + bar.format(2), ("B", 1): header + bar.format(3), ("B", 2): None, ("C", 1): header + bar.format(4), ("C", 2): header}
+
+    def run(turns):
+        requests = spark.createDataFrame([(t, DAY, DAY, n) for t, n in turns], "ticker string, start_date date, end_date date, turn long")
+        rows = markets.price_range_extract(spark, requests, f"{scratch}/x", lambda r: fetch_answers(r, lambda q: (200, texts[q["ticker"], q["turn"]]), attempts=1))
+        return sorted((r.ticker, r.ts.day) for r in rows.collect())
+
+    assert run([("A", 1), ("B", 1), ("C", 1)]) == [("A", 1), ("B", 3), ("C", 4)]
+    assert run([("B", 2), ("C", 2)]) == [("A", 1), ("B", 3)]
+    assert run([("A", 2), ("A", 1)]) == [("A", 2), ("B", 3)]
+    files = {d: [n for n in os.listdir(f"{scratch}/x/ticker={d}") if n.startswith("part-")] for d in "ABC"}
+    assert all(len(names) == 1 for names in files.values())
+    assert open(f"{scratch}/x/ticker=C/{files['C'][0]}").read() == "ts,open,high,low,close,volume\n"
+
+
+def test_csv_texts(spark):
+    texts = ['a,b\r\n1,"x, ""y""\nz"\r\n\r\n,\r\n', "\ufeffb,c,a\n2,3\n", "a", "", None]
+    rows = csv_rows(spark.createDataFrame(list(enumerate(texts)), "n long, text string"), "text", "a", "b").collect()
+    assert sorted(map(tuple, rows), key=str) == [(0, "1", 'x, "y"\nz'), (0, None, None), (1, None, "2")]
+
+
+def test_command_line(spark, lake, scratch, capsys, monkeypatch):
+    if lake.endswith("odd"):
+        pytest.skip("one clean lake and one size are enough")
+    monkeypatch.setattr(extracts, "build_session", lambda: spark)
+    extracts.main(["market", lake, "--lake", scratch, "--start", "2024-04-01", "--end", "2024-04-03", "--asset-class", "stock"])
+    expected = {ds for (_, ds) in replays.price_files(lake)}
+    found = {r.ds for r in markets.request_log(spark, scratch).collect()}
+    assert found <= expected and all(dt.date(2024, 4, 1) <= ds <= dt.date(2024, 4, 3) for ds in found) and "n_requests" in capsys.readouterr().out
 
 
 def test_run_intervals_calendars(spark):
@@ -95,52 +203,3 @@ def test_run_intervals_calendars(spark):
     weekly = intervals.run_intervals(spark, "2024-01-01", "2024-01-15", intervals.WEEKLY_MONDAY).collect()
     assert [r.interval_start for r in weekly] == [dt.date(2024, 1, 1), dt.date(2024, 1, 8)]
     assert intervals.run_intervals(spark, "2024-01-05", "2024-01-01").count() == 0
-
-
-class FakeWeather:
-    """Made-up forecast service returning eight days of CSV with an unnamed index column."""
-
-    def __call__(self, request):
-        start = request["semana"]
-        rows = [
-            {"name": "Cidade", "datetime": str(start + dt.timedelta(days=i)), "tempmin": 10.0 + i, "temp": 15.0,
-             "tempmax": 20.0 + i, "description": 'Céu, "nublado", frio', "icon": "rain"}
-            for i in range(8)
-        ]
-        return pd.DataFrame(rows).to_csv()
-
-
-def test_weather_extract_shares_a_day_between_weeks(spark, scratch):
-    cities = spark.createDataFrame([(7, "Cidade", dt.date(2024, 1, 1))], "city_id long, name string, tracked_from date")
-    weather_plans.weather_extract(spark, cities, "2024-01-01", "2024-01-08", scratch, FakeWeather(), "https://w.test", "r1")
-    raw = spark.read.option("header", "true").option("escape", '"').csv(f"{scratch}/tables/raw")
-    assert raw.count() == 16
-    assert raw.where(F.col("day") == "2024-01-08").count() == 2
-    assert raw.select("description").distinct().first()[0] == 'Céu, "nublado", frio'
-
-
-class FakePrices:
-    """Made-up price service: hourly bars over the request window, none on 2024-01-15."""
-
-    def __call__(self, request, interval, prepost):
-        start = request["window_start"]
-        if start.date() == dt.date(2024, 1, 15):
-            return pd.DataFrame(columns=["ts", "open", "high", "low", "close", "volume"])
-        ts = [start + dt.timedelta(hours=h) for h in range(8, 24)]
-        return pd.DataFrame({"ts": ts, "open": 1.0, "high": 2.0, "low": 0.5, "close": 1.5, "volume": 10})
-
-
-def test_market_extract_catch_up_and_holiday(spark, scratch):
-    symbols = spark.createDataFrame(
-        [("S", "stock", dt.date(2024, 1, 1), None)], "ticker string, asset_class string, tracked_from date, tracked_to date"
-    )
-    target = f"{scratch}/stocks"
-    first = market_plans.market_extract(spark, symbols, "2024-01-16", "2024-01-17", target, FakePrices())
-    assert first.count() == 2
-    second = market_plans.market_extract(spark, symbols, "2024-01-16", "2024-01-18", target, FakePrices())
-    assert [r.ds for r in second.collect()] == [dt.date(2024, 1, 18)]
-    landed = spark.read.option("header", "true").csv(target)
-    assert landed.where(F.col("ds") == "2024-01-16").count() == 0  # holiday: landed empty
-    assert landed.count() == 32
-    third = market_plans.market_extract(spark, symbols, "2024-01-16", "2024-01-18", target, FakePrices())
-    assert third.count() == 0
