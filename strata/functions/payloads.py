@@ -71,10 +71,11 @@ def _page_with_post_fields(*names: str) -> T.StructType:
 
 
 # Pruned page schemas: engagement reads authors, creation times and metrics; timestamp checks
-# read creation times only; repeat detection reads ids only.
+# read creation times only; repeat detection reads ids only; the reply network reads who answers whom.
 ENGAGEMENT_PAGE_SCHEMA = _page_with_post_fields("author_id", "created_at", "public_metrics")
 TIMESTAMP_PAGE_SCHEMA = _page_with_post_fields("created_at")
 ID_PAGE_SCHEMA = _page_with_post_fields("id")
+REPLY_PAGE_SCHEMA = _page_with_post_fields("author_id", "in_reply_to_user_id")
 
 # Flat Silver post columns, in the order the Silver table stores them.
 SILVER_POST_COLUMNS = ["author_id", "conversation_id", "created_at", "id", *METRIC_FIELDS, "text"]

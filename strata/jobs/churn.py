@@ -80,6 +80,21 @@ def churn_holdout_evaluation(spark: SparkSession, root: str, folds: int = 5) ->
     return counts.select("n_train", F.col("n_rows").alias("n_test"), *evaluation.metric_columns())
 
 
+def select_churn_model(spark: SparkSession, root: str, held_out: int = 5, model_path: str | None = None) -> DataFrame:
+    """Choose the churn classifier by cross-validation and test it once on accounts held out from the choice.
+
+    One in ``held_out`` accounts, those whose id is divisible by it, is held out.  The chosen model is saved.
+    """
+    use_utc(spark)
+    rows = churn.training_rows(load(spark, root, "churn_accounts")).cache()
+    out = F.col("account_id") % held_out == 0
+    train, test = rows.where(~out), rows.where(out)
+    found = churn.choose_model(train, test, path=model_path or scratch_path(spark, "churn-choice"))
+    counts = rows.agg(F.count_if(~out), F.count_if(out)).first()
+    schema = "candidate string, cv_auc double, chosen boolean, test_auc double, n_train long, n_test long"
+    return spark.createDataFrame([(*r.values(), *counts) for r in found], schema)
+
+
 def score_churn_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Fit on the extract and score every distinct account once."""
     use_utc(spark)

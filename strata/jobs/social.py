@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.payloads import ENGAGEMENT_PAGE_SCHEMA, SILVER_POST_COLUMNS
-from strata.operators import engagement, explore, posts, requests, responses, users
+from strata.functions.payloads import ENGAGEMENT_PAGE_SCHEMA, PAGE_SHAPE_SCHEMA, SILVER_POST_COLUMNS, parse_page
+from strata.operators import engagement, explore, network, posts, requests, responses, users
+from strata.plans import erasure
 from strata.plans import social as social_plans
 from strata.session import scratch_path, use_utc
 from strata.sources.bronze import read_bronze
-from strata.sources.lake import read_partitions, read_table, write_partitions, write_snapshot
+from strata.sources.lake import path_exists, read_partitions, read_table, write_partitions, write_snapshot
 from strata.sources.tables import load
 
 
@@ -255,6 +256,35 @@ def upsert_posts(spark: SparkSession, root: str, lake: str | None = None) -> Dat
     return spark.read.parquet(f"{target}/current")
 
 
+def forget_account(spark: SparkSession, root: str, account_id: str | None = None, lake: str | None = None) -> DataFrame:
+    """Erase one account (default: the one with the most posts) from every layer of the lake.
+
+    A lake without Bronze gets the landed responses first.  Returns what is left on each kept page.
+    """
+    raw = _responses(spark, root)
+    if account_id is None:
+        counts = _engagement_posts(spark, root).where("author_id IS NOT NULL").groupBy("author_id").count()
+        top = counts.orderBy(F.desc("count"), "author_id").first()
+        account_id = top["author_id"] if top else ""
+    target = _lake(spark, lake, "social-lake")
+    if not path_exists(spark, f"{target}/bronze"):
+        social_plans.land_bronze(raw, target)
+        social_plans.bronze_to_silver_all_days(spark, target)
+        social_plans.silver_to_gold(spark, f"{target}/silver", f"{target}/gold", _day_span(raw)[1])
+    changed = erasure.erase_account(spark, target, account_id).withColumn("changed", F.lit(True))
+    page = parse_page(F.col("body"), PAGE_SHAPE_SCHEMA)
+    left = read_bronze(spark, f"{target}/bronze").select("fetch_id", "page_no", page.alias("page")).select(
+        "fetch_id", "page_no",
+        *[F.coalesce(F.array_size(c), F.lit(0)).cast("long").alias(n) for n, c in [("n_posts", "page.data"), ("n_users", "page.includes.users")]],
+    )
+    return left.join(changed, ["fetch_id", "page_no"], "left").withColumn("changed", F.coalesce("changed", F.lit(False)))
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of all accounts in the reply network of the kept posts."""
+    return network.influence(network.reply_links(_responses(spark, root)))
+
+
 def search_posts(spark: SparkSession, root: str, query: str | None = None, start=None, end=None) -> DataFrame:
     """Kept posts matching every word of ``query`` (default: the first saved search's query) and
     created within [start, end) (default: the whole searched span)."""

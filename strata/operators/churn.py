@@ -9,9 +9,11 @@ as their own category.  Everything is Spark ML, so fitting runs distributed over
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,12 @@ def feature_columns(accounts: DataFrame) -> tuple[list[str], list[str]]:
 
 def churn_estimator(accounts: DataFrame, max_iter: int = 100, reg_param: float = 0.01) -> Pipeline:
     """Unfitted estimator: impute and flag numeric nulls, one-hot categoricals, logistic regression."""
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param)
+    return Pipeline(stages=[*feature_stages(accounts), regression])
+
+
+def feature_stages(accounts: DataFrame) -> list:
+    """Unfitted stages that make the feature vector of each account."""
     numeric, categorical = feature_columns(accounts)
     stages = []
     as_double = [f"{c}__num" for c in numeric]
@@ -54,8 +62,42 @@ def churn_estimator(accounts: DataFrame, max_iter: int = 100, reg_param: float =
         stages.append(OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[*imputed, *missing, *encoded], outputCol="raw_features"))
     stages.append(StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param))
-    return Pipeline(stages=stages)
+    return stages
+
+
+def candidate_classifiers() -> dict[str, object]:
+    """Classifiers to choose from, by name."""
+    columns = {"featuresCol": "features", "labelCol": "label"}
+    return {
+        "logistic_regression": LogisticRegression(regParam=0.01, **columns),
+        "sparse_logistic_regression": LogisticRegression(regParam=0.01, elasticNetParam=1.0, **columns),
+        "random_forest": RandomForestClassifier(numTrees=40, maxDepth=6, seed=0, **columns),
+    }
+
+
+def choose_model(train: DataFrame, test: DataFrame, folds: int = 5, candidates: dict | None = None, path: str | None = None) -> list[dict]:
+    """Compare classifiers by cross-validation on ``train``, refit the best on all of it, and test that once.
+
+    Folds are dealt by a hash of account_id, so a rerun deals them alike.  ``test`` takes no part in the
+    choice.  Returns for each candidate its name, cv_auc, chosen and test_auc (only of the chosen one);
+    ``path`` is where the chosen model is saved.
+    """
+    candidates, pipeline = candidates or candidate_classifiers(), Pipeline(stages=[])
+    area = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+    features = feature_stages(train)
+    search = CrossValidator(
+        estimator=pipeline, estimatorParamMaps=[{pipeline.stages: [*features, c]} for c in candidates.values()], evaluator=area, numFolds=folds, foldCol="fold", parallelism=4
+    )
+    fold = F.pmod(F.xxhash64("account_id"), F.lit(folds)).cast("int")
+    fitted = search.fit(prepare(train).withColumn("fold", fold))
+    if path:
+        fitted.bestModel.write().overwrite().save(path)
+    best = max(range(len(candidates)), key=lambda k: fitted.avgMetrics[k])
+    tested = area.evaluate(fitted.bestModel.transform(prepare(test)))
+    return [
+        {"candidate": name, "cv_auc": float(auc), "chosen": k == best, "test_auc": float(tested) if k == best else None}
+        for k, (name, auc) in enumerate(zip(candidates, fitted.avgMetrics, strict=True))
+    ]
 
 
 def prepare(accounts: DataFrame) -> DataFrame:

@@ -58,3 +58,16 @@ def test_reloaded_model_has_no_summary(spark, lake, scratch):
     assert ops.training_summary_metrics(model)["accuracy"] > 0
     with pytest.raises(ValueError):
         ops.training_summary_metrics(PipelineModel.load(os.path.join(scratch, "model")))
+
+
+def test_chosen_model_is_the_best_candidate(spark, lake, scratch):
+    from pyspark.ml import PipelineModel
+
+    rows = churn.select_churn_model(spark, lake, model_path=f"{scratch}/model").collect()
+    accounts = {tuple(r) for r in spark.read.parquet(f"{lake}/churn_accounts.parquet").collect()}
+    held = sum(a[0] % 5 == 0 for a in accounts)
+    chosen = [r for r in rows if r.chosen]
+    assert len(rows) >= 3 and len(chosen) == 1 and chosen[0].cv_auc == max(r.cv_auc for r in rows)
+    assert all((r.n_train, r.n_test) == (len(accounts) - held, held) and (r.test_auc is None) != r.chosen for r in rows)
+    assert chosen[0].cv_auc > 0.7 and chosen[0].test_auc > 0.7
+    assert PipelineModel.load(f"{scratch}/model").stages
