@@ -8,6 +8,7 @@ are elements whose name, class or id says that they are menus, notices, forms an
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import accumulate, pairwise
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from strata.session import scratch_path
 from strata.sources.tables import load
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)/?>""", re.DOTALL)
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>"']*)""")
+TAG_SIGNS = re.compile(r"""[>"']""")
 # Elements whose content is not text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
 # Elements that are never part of the main text.
@@ -40,6 +42,49 @@ MAIN = {"article", "main"}
 WHOLE = MAIN | {"html", "body"}
 
 
+def markup(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Comments, declarations and tags as (start, end, "/" of closing tags, name, attributes).
+
+    A tag ends at the first ``>`` outside quotes; without one its ``<`` is text, and an open comment takes
+    the rest of the page.  What was found on the way to no end is remembered, so that the time stays in
+    proportion to the page, however many tags and quotes are left open.
+    """
+    last, sign, endless = html.rfind(">"), None, set()
+
+    def end_of_tag(at: int) -> int:
+        nonlocal sign
+        passed = []
+        while at <= last:
+            if sign is None or not sign[0] <= at <= sign[1]:
+                found = TAG_SIGNS.search(html, at)
+                sign = (at, found.start())
+            at = sign[1]
+            if html[at] == ">":
+                return at + 1
+            if at in endless:
+                break
+            passed.append(at)
+            at = html.find(html[at], at + 1) + 1
+            if not at:
+                break
+        endless.update(passed)
+        return 0
+
+    at = html.find("<")
+    while at >= 0:
+        end = 0
+        if html.startswith("<!--", at):
+            end = html.find("-->", at + 4) + 3
+            yield at, end if end > 2 else len(html), "", "", ""
+            end = end if end > 2 else len(html)
+        elif at < last and html[at + 1] in "!?":
+            end = html.find(">", at) + 1
+            yield at, end, "", "", ""
+        elif at < last and (tag := TAG.match(html, at)) and (end := end_of_tag(tag.end())):
+            yield at, end, tag[1], tag[2], html[tag.end() : end - 1]
+        at = html.find("<", end or at + 1)
+
+
 class _Element:
     __slots__ = ("name", "said", "up", "named", "aside", "main", "link", "digest", "first", "end", "own")
 
@@ -52,13 +97,15 @@ class _Element:
         self.digest = xxhash.xxh3_64(name.encode())
 
 
-def _unwrap(elements: list[_Element], inner: _Element | None) -> None:
-    """Take ``inner`` and all around it, and elements of the same name and class, for wrappers instead of asides."""
-    kinds = set()
-    while inner:
-        if inner.named and inner.said:
-            kinds.add((inner.name, inner.said))
-        inner.named, inner = False, inner.up
+def _unwrap(elements: list[_Element], *inside: _Element) -> None:
+    """Take ``inside`` and all around them, and elements of the same name and class, for wrappers instead of asides."""
+    kinds, seen = set(), set()
+    for inner in inside:
+        while inner and inner not in seen:
+            seen.add(inner)
+            if inner.named and inner.said:
+                kinds.add((inner.name, inner.said))
+            inner.named, inner = False, inner.up
     if kinds:
         for e in elements:
             e.named = e.named and (e.name, e.said) not in kinds
@@ -87,8 +134,7 @@ def _find_main(elements: list[_Element]) -> bool:
         if home:
             sizes[home] = sizes.get(home, 0) + e.own
     _spread(elements)
-    for e in [*(e for e in sizes if e.name == "main"), *([max(sizes, key=lambda e: (sizes[e], not e.aside))] if sizes else [])]:
-        _unwrap(elements, e)
+    _unwrap(elements, *(e for e in sizes if e.name == "main"), *([max(sizes, key=lambda e: (sizes[e], not e.aside))] if sizes else []))
     while True:
         marked = _spread(elements)
         if any(e.own for e in elements if not e.aside and (e.main or not marked)):
@@ -145,35 +191,37 @@ def parse(html: str | None) -> tuple[bool, list[str], list[tuple[int, int, int]]
 
     def close() -> None:
         done = stack.pop()
+        still_open[done.name] -= 1
         stack[-1].digest.update(done.digest.digest())
         done.end = len(pieces)
 
-    at = 0
-    for m in MARKUP.finditer(html):
-        if m.start() < at:
+    at, still_open = 0, Counter()
+    for start, end, closing, name, attributes in markup(html):
+        if start < at:
             continue
-        if m.start() > at:
-            add(html[at : m.start()])
-        at = m.end()
-        if not m[2]:
+        if start > at:
+            add(html[at:start])
+        at = end
+        if not name:
             continue
-        name = m[2].lower()
+        name = name.lower()
         if name not in INLINE:
             pieces.append((stack[-1], " "))
-        if m[1]:
-            if any(e.name == name for e in stack[1:]):
+        if closing:
+            if still_open[name]:
                 while stack[-1].name != name:
                     close()
                 close()
         elif name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
-        elif name not in VOID and not m[0].endswith("/>"):
+            shut = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
+            at = shut.end() if shut else len(html)
+        elif name not in VOID and not attributes.endswith("/"):
             if name == "p" and stack[-1].name == "p":
                 close()
-            said = " ".join(a or b or c for a, b, c in NAMES.findall(m[3])) if m[3] else ""
+            said = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
             stack.append(_Element(name, said, stack[-1], len(pieces)))
             elements.append(stack[-1])
+            still_open[name] += 1
     if at < len(html):
         add(html[at:])
     while len(stack) > 1:

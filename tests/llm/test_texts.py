@@ -92,6 +92,22 @@ def _texts(spark, pages):
     return {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
 
 
+@pytest.mark.parametrize(
+    "piece",
+    ["<a href='x ", "<a href='x' \"", "<a", "<a<b", "<! ", "<!-- ", "</p>", "<p></b>", "<main><p>x", "<p title=\"'>", "'<a \"<b ", "<aaaa' ", "<script>", "&am", "<div class=menu>x</div>"],
+)
+def test_malformed_pages_take_time_in_proportion(piece):
+    """A page of two million characters that leaves tags, quotes or comments open."""
+    for rest in ("", "<p>The end", "'>"):
+        parse("<article><p>Story" + piece * (2_000_000 // len(piece)) + rest)
+
+
+def test_open_quotes_and_tags_are_text():
+    text = lambda html: " ".join("".join(parse(html)[1]).split())
+    assert text("<p>1 < 2 <b class='x>y'>bold</b> <a href='open>link</a> end") == "1 < 2 bold <a href='open>link end"
+    assert text("<p>a<!-- <p>b --> c<!x> d <!-- e") == "a c d" and text("a <b") == "a <b" and text('<img alt="a > b">x<br/>y') == "x y"
+
+
 def test_repeated_words_stay_in_sentences(spark):
     word = lambda n: "<em>not</em>" if n % 5 == 0 else "<b>Note</b>"
     found = _texts(spark, [("http://a.test/x", f"<div>Story {n} does {word(n)} end</div>") for n in range(50)])
