@@ -31,7 +31,7 @@ PROVIDER_FIELDS = {
 
 def write_daily_prices(rows: DataFrame, target: str, requested: DataFrame) -> None:
     """Replace each requested (ticker, ds) folder, those without bars by empty ones."""
-    write_partitions(rows, target, KEYS, "csv", CSV_OPTIONS, requested=requested)
+    write_partitions(rows, target, KEYS, "csv", CSV_OPTIONS, requested=requested, keep_empty=True)
 
 
 def provider_bars(answers: DataFrame, *keys: str) -> DataFrame:

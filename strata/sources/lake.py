@@ -8,9 +8,10 @@ but came back empty is replaced by an empty one, so an empty rerun really clears
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from typing import Iterable
+from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +52,16 @@ def cluster_for_write(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.hint("rebalance", *keys)
 
 
+def partition_files(spark: SparkSession, root: str, depth: int) -> dict[str, set[str]]:
+    """The data files of each partition folder of ``root``, named by its last ``depth`` parts (``key=value``)."""
+    found = defaultdict(set)
+    if path_exists(spark, root):
+        for path in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).inputFiles():
+            *folders, name = unquote(path).split("/")
+            found["/".join(folders[-depth:])].add(name)
+    return found
+
+
 def write_partitions(
     df: DataFrame,
     root: str,
@@ -58,34 +69,44 @@ def write_partitions(
     fmt: str = "parquet",
     options: dict | None = None,
     requested: DataFrame | None = None,
+    keep_empty: bool = False,
 ) -> None:
     """Replace the partitions of ``root`` that ``df`` holds rows for, leaving the others.
 
-    Rows are clustered by the partition keys first (see ``cluster_for_write``).
+    Rows are clustered by the partition keys first (see ``cluster_for_write``) and computed once.
 
-    ``requested`` lists key combinations the run was responsible for; those with no rows in ``df``
-    are overwritten with an empty partition.  That list is the run's own partition list (days and
-    symbols asked for), so bringing the few empty ones to the driver is bounded by the request.
+    ``requested`` lists key combinations the run was responsible for.  Those that had files before and got
+    no rows now are emptied.  Which ones these are shows in the files: every write names its files anew.
+    Partitions that never existed take no work, unless ``keep_empty`` asks for an empty file in each.  The
+    list is the run's own request (days and symbols), so bringing it to the driver is bounded.
     """
-    clustered = cluster_for_write(df, keys)
-    if requested is not None:
-        # The present keys are read from the same persisted rows that are written, so the input
-        # is computed once.
-        clustered = clustered.persist(StorageLevel.MEMORY_AND_DISK)
-    writer = _writer(clustered, fmt, options).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark, before = df.sparkSession, {} if requested is None else partition_files(df.sparkSession, root, len(keys))
+    writer = _writer(cluster_for_write(df, keys), fmt, options).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*keys).save(root)
     if requested is None:
         return
-    clear_partitions(clustered, root, keys, requested, fmt, options)
-    clustered.unpersist()
+    after = partition_files(spark, root, len(keys))
+    wanted = {leaf_path("", keys, values)[1:]: values for values in requested.select(*keys).distinct().collect()}
+    if keep_empty or not after:
+        # A table needs one file at least for its columns to be known.
+        unwritten = [leaf for leaf in wanted if leaf not in after][: None if keep_empty else 1]
+    else:
+        unwritten = []
+    stale = [leaf for leaf in wanted if leaf in before and after[leaf] == before[leaf]]
+    empty_partitions(df, root, keys, [wanted[leaf] for leaf in unwritten + stale], fmt, options)
 
 
 def clear_partitions(rows: DataFrame, root: str, keys: list[str], requested: DataFrame, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Replace by empty ones the ``requested`` partitions of ``root`` that ``rows`` has nothing for."""
-    empty = requested.select(*keys).distinct().join(rows.select(*keys).distinct(), keys, "left_anti").collect()
-    blank = rows.sparkSession.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name not in keys]))
-    for row in empty:
-        _writer(blank, fmt, options).mode("overwrite").save(leaf_path(root, keys, [row[k] for k in keys]))
+    """Make the ``requested`` partitions of ``root`` empty that ``rows`` has nothing for."""
+    without = requested.select(*keys).distinct().join(rows.select(*keys).distinct(), keys, "left_anti")
+    empty_partitions(rows, root, keys, without.collect(), fmt, options)
+
+
+def empty_partitions(df: DataFrame, root: str, keys: list[str], values: Iterable, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Make the partitions of ``root`` with these key values empty, with the columns of ``df``."""
+    blank = df.sparkSession.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name not in keys]))
+    for each in values:
+        _writer(blank, fmt, options).mode("overwrite").save(leaf_path(root, keys, each))
 
 
 def write_snapshot(df: DataFrame, root: str, key: str, value, fmt: str = "json", options: dict | None = None) -> str:
@@ -99,14 +120,6 @@ def write_snapshot(df: DataFrame, root: str, key: str, value, fmt: str = "json",
     return path
 
 
-def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace ``path`` with JSON Lines; null fields are omitted from each line.
-
-    ``single_file`` funnels the write through one task and is meant for small outputs only.
-    """
-    (df.coalesce(1) if single_file else df).write.mode("overwrite").json(path)
-
-
 def read_table(spark: SparkSession, root: str, schema: T.StructType | None = None, fmt: str = "json") -> DataFrame:
     """Read every partition of a table, discovering partition columns from folder names."""
     reader = spark.read.format(fmt).option("basePath", root)

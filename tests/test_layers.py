@@ -13,6 +13,7 @@ from strata.operators import engagement, posts, users
 from strata.plans import social as plans
 from strata.sources.bronze import bronze_page_summary, read_bronze, read_bronze_json
 from strata.sources.csv import read_csv
+from strata.sources.lake import write_partitions
 from strata.streaming.social import RESPONSE_SCHEMA
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -121,7 +122,7 @@ def test_user_history_merged_day_by_day_equals_rebuild(spark):
 
 
 def test_keyed_posts_rerun_leaves_table_unchanged(spark, scratch):
-    from strata.sources.lake import write_partitions
+
 
     rows = [
         _response(1, D1, 1, [_post(1, "a", "2024-01-01T08:00:00.000Z", (1, 0, 0, 0))]),
@@ -214,3 +215,19 @@ def test_engagement_inflation_hand_case(spark, hand_responses):
     assert rows == {D1: (16, 32), D2: (7, 7)}
     upto_first = {r.created_date: (r.n_like, r.n_like_cumulative) for r in engagement.engagement_inflation(kept, D1).collect()}
     assert upto_first == {D1: (16, 16)}
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+def test_emptied_partitions(spark, scratch, fmt):
+    """Only partitions that existed and got no rows are emptied; others take no work."""
+    table = lambda rows: spark.createDataFrame(rows, "a string, x long")
+    days = spark.createDataFrame([(f"d:{k}",) for k in range(300)] + [(None,)], "a string")
+    found = lambda: {(r.a, r.x) for r in spark.read.schema("x long, a string").format(fmt).load(scratch).collect()}
+    folders = lambda: {d for d in os.listdir(scratch) if d.startswith("a=")}
+    write_partitions(table([]), scratch, ["a"], fmt, requested=days)
+    assert found() == set() and len(folders()) == 1
+    write_partitions(table([("d:1", 1), ("d:2", 2), (None, 3), ("other", 4)]), scratch, ["a"], fmt, requested=days)
+    write_partitions(table([("d:2", 5)]), scratch, ["a"], fmt, requested=days)
+    assert found() == {("d:2", 5), ("other", 4)} and len(folders()) <= 5
+    write_partitions(table([("d:3", 6)]), scratch, ["a"], fmt, requested=days.limit(5), keep_empty=True)
+    assert found() == {("d:3", 6), ("other", 4)} and len(folders()) <= 8
