@@ -51,10 +51,12 @@ def fetch_search_pages(spark: SparkSession, root: str, folder: str | None = None
     return outcomes.drop("begun")
 
 
-def social_catchup_load(spark: SparkSession, root: str, start=None, end=None, lake: str | None = None, fetch: Fetcher | None = None) -> DataFrame:
+def social_catchup_load(
+    spark: SparkSession, root: str, start=None, end=None, lake: str | None = None, fetch: Fetcher | None = None, base_url: str = ""
+) -> DataFrame:
     """Search the active topic-days not landed yet, land them, and return the daily engagement of all posts.
 
-    The first run in a lake lands the search responses at hand.
+    The first run in a lake lands the search responses at hand.  ``base_url`` is where a real service is.
     """
     use_utc(spark)
     answers, responses = load(spark, root, "search_answers"), load(spark, root, "search_responses")
@@ -64,17 +66,19 @@ def social_catchup_load(spark: SparkSession, root: str, start=None, end=None, la
         social.land_bronze(responses, lake)
         social.bronze_to_silver_all_days(spark, lake)
     landed = responses.where(ok_flag(F.col("http_status"), F.col("body"))).select("topic_id", F.col("extract_date").alias("day")).distinct()
-    return social.social_extract(spark, load(spark, root, "search_topics"), start, end, lake, fetch or recorded_searches(answers), _run_id(), landed=landed)
+    return social.social_extract(spark, load(spark, root, "search_topics"), start, end, lake, fetch or recorded_searches(answers), _run_id(), base_url, landed)
 
 
-def weather_extract(spark: SparkSession, root: str, start=None, end=None, lake: str | None = None, fetch: Fetcher | None = None) -> DataFrame:
+def weather_extract(
+    spark: SparkSession, root: str, start=None, end=None, lake: str | None = None, fetch: Fetcher | None = None, base_url: str = ""
+) -> DataFrame:
     """Fetch the city-weeks not downloaded yet, land them, and return their forecast days."""
     use_utc(spark)
     answers = load(spark, root, "forecast_answers")
     start, end = _span(answers, "semana", start, end)
     forecasts = weather.weather_extract(
         spark, load(spark, root, "cities"), start, end, lake or scratch_path(spark, "weather-extract"), fetch or first_good_answers(answers, "city_id", "semana"),
-        _run_id(), landed=load(spark, root, "forecast_days").select("city_id", "semana").distinct(),
+        _run_id(), base_url, landed=load(spark, root, "forecast_days").select("city_id", "semana").distinct(),
     )
     return forecasts.where(F.col("day").isNotNull()).select("city_id", "semana", "day", "tempmin", "temp", "tempmax", "description", "icon")
 
