@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from strata.functions.payloads import ENGAGEMENT_PAGE_SCHEMA, PAGE_SHAPE_SCHEMA, SILVER_POST_COLUMNS, parse_page
 from strata.operators import engagement, explore, network, posts, requests, responses, users
-from strata.plans import erasure
+from strata.plans import erasure, keyed
 from strata.plans import social as social_plans
 from strata.session import scratch_path, use_utc
 from strata.sources.bronze import read_bronze
@@ -122,6 +123,12 @@ def _day_span(raw: DataFrame):
     return row["lo"], row["hi"]
 
 
+def _weeks(raw: DataFrame, day) -> list[list[dt.date]]:
+    """The days of ``raw`` in order, by calendar week; a calendar is short enough for the driver."""
+    days = [r.day for r in raw.select(day.alias("day")).where("day IS NOT NULL").distinct().orderBy("day").collect()]
+    return [list(week) for _, week in itertools.groupby(days, lambda d: d.isocalendar()[:2])]
+
+
 def _lake(spark: SparkSession, lake: str | None, name: str) -> str:
     return lake or scratch_path(spark, name)
 
@@ -239,21 +246,21 @@ def user_profiles_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_history(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Spells of unchanged user names, written as the history table and returned."""
-    history = users.user_history(users.user_occurrences(_responses(spark, root)))
+    """History of user names, into which the days of each week of fetches are merged in turn."""
+    raw = _responses(spark, root)
     target = _lake(spark, lake, "user-history")
-    history.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    for days in _weeks(raw, F.to_date("fetched_at")):
+        keyed.merge_user_names(raw, target, days)
+    return keyed.read_keyed(spark, target, keyed.NAME_HISTORY)
 
 
 def upsert_posts(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Keyed post table: day partials written idempotently by search day, then merged by id."""
+    """Keyed post table, into which the search days of each week are merged in turn."""
+    raw = _responses(spark, root)
     target = _lake(spark, lake, "keyed-posts")
-    partials = posts.post_day_partials(posts.post_occurrences(_responses(spark, root)))
-    write_partitions(partials, f"{target}/partials", ["extract_date"], "parquet")
-    merged = posts.keyed_posts(spark.read.parquet(f"{target}/partials"))
-    merged.write.mode("overwrite").parquet(f"{target}/current")
-    return spark.read.parquet(f"{target}/current")
+    for days in _weeks(raw, F.col("extract_date")):
+        keyed.merge_posts(raw, target, days)
+    return keyed.read_keyed(spark, target, keyed.KEYED_POSTS)
 
 
 def forget_account(spark: SparkSession, root: str, account_id: str | None = None, lake: str | None = None) -> DataFrame:

@@ -48,6 +48,21 @@ def _close_spells(starts: DataFrame) -> DataFrame:
     )
 
 
+def name_changes(occurrences: DataFrame) -> DataFrame:
+    """Per account and fetch day, the first occurrence and those where (username, name) changed."""
+    distinct = occurrences.select("id", "fetched_at", "username", "name").distinct()
+    day_w = Window.partitionBy("id", F.to_date("fetched_at")).orderBy(*_ORDER)
+    prev = F.lag(F.struct("username", "name")).over(day_w)
+    return distinct.withColumn("_prev", prev).where(
+        F.col("_prev").isNull() | ~F.struct("username", "name").eqNullSafe(F.col("_prev"))
+    ).drop("_prev")
+
+
+def name_spells(changes: DataFrame) -> DataFrame:
+    """Spells of unchanged (username, name) per account from the ``name_changes`` of whole fetch days."""
+    return _close_spells(_spell_starts(changes))
+
+
 def user_history(occurrences: DataFrame) -> DataFrame:
     """Spells of unchanged (username, name) per user id, ordered by fetch time.
 
@@ -57,13 +72,7 @@ def user_history(occurrences: DataFrame) -> DataFrame:
     change plus one per day.  The last value of a day equals the value of its last candidate, so
     comparing consecutive candidates finds exactly the real spell starts.
     """
-    distinct = occurrences.select("id", "fetched_at", "username", "name").distinct()
-    day_w = Window.partitionBy("id", F.to_date("fetched_at")).orderBy(*_ORDER)
-    prev = F.lag(F.struct("username", "name")).over(day_w)
-    candidates = distinct.withColumn("_prev", prev).where(
-        F.col("_prev").isNull() | ~F.struct("username", "name").eqNullSafe(F.col("_prev"))
-    ).drop("_prev")
-    return _close_spells(_spell_starts(candidates))
+    return name_spells(name_changes(occurrences))
 
 
 def merge_user_history(history: DataFrame, occurrences: DataFrame) -> DataFrame:

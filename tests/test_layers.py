@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import engagement, posts, users
+from strata.plans import keyed
 from strata.plans import social as plans
 from strata.sources.bronze import bronze_page_summary, read_bronze, read_bronze_json
 from strata.sources.csv import read_csv
@@ -180,13 +181,29 @@ def test_daily_merges_of_posts_and_user_history(spark, scratch):
 
     d1 = spark.createDataFrame([page(1, D1, 1, "ana", 1)], RESPONSE_SCHEMA)
     d2 = spark.createDataFrame([page(2, D2, 1, "bia", 5)], RESPONSE_SCHEMA)
-    for day_rows in (d1, d2, d2):
-        keyed = plans.merge_posts_day(spark, day_rows, f"{scratch}/posts").collect()
-    assert len(keyed) == 1 and keyed[0].like_count == 5 and keyed[0].n_seen == 2
-    plans.merge_user_history_day(spark, d1, f"{scratch}/users", "r1")
-    history = plans.merge_user_history_day(spark, d2, f"{scratch}/users", "r2").orderBy("valid_from").collect()
+    for rows, day in ((d2, D2), (d1, D1), (d2, D2)):
+        keyed.merge_posts(rows, f"{scratch}/posts", [day])
+        keyed.merge_user_names(rows, f"{scratch}/users", [day + dt.timedelta(days=1)])
+    post = keyed.read_keyed(spark, f"{scratch}/posts", keyed.KEYED_POSTS).collect()
+    assert len(post) == 1 and post[0].like_count == 5 and post[0].n_seen == 2
+    history = keyed.read_keyed(spark, f"{scratch}/users", keyed.NAME_HISTORY).orderBy("valid_from").collect()
     assert [(h.username, h.is_current) for h in history] == [("ana", False), ("bia", True)]
     assert history[0].valid_to == history[1].valid_from
+    # The second day again, now with nothing on it: what it brought is gone.
+    keyed.merge_posts(d1, f"{scratch}/posts", [D2])
+    keyed.merge_posts(d1.limit(0), f"{scratch}/posts", [D1])
+    assert keyed.read_keyed(spark, f"{scratch}/posts", keyed.KEYED_POSTS).count() == 0
+
+
+def test_a_merge_writes_only_the_buckets_of_its_day(spark, scratch):
+    page = lambda rid, day, post: _response(rid, day, rid, [_post(post, "u", f"{day}T01:00:00.000Z", (1, 0, 0, 0))])
+    rows = spark.createDataFrame([page(1, D1, 1741 * 10**15), page(2, D2, 1745 * 10**15)], RESPONSE_SCHEMA)
+    files = lambda bucket: set(os.listdir(f"{scratch}/current/bucket={bucket}"))
+    keyed.merge_posts(rows, scratch, [D1])
+    first = files(1741)
+    keyed.merge_posts(rows, scratch, [D2])
+    assert files(1741) == first and files(1745)
+    assert keyed.read_keyed(spark, scratch, keyed.KEYED_POSTS).count() == 2
 
 
 def test_layers_in_parquet(spark, scratch, hand_responses):

@@ -9,7 +9,7 @@ from strata.functions.payloads import is_json_object
 from strata.jobs import markets
 from strata.operators.posts import search_posts
 from strata.operators.weather import city_name_check
-from strata.plans import social
+from strata.plans import keyed, social
 from strata.sources.csv import read_csv
 
 COLUMNS = (
@@ -52,11 +52,13 @@ def test_export_without_bars_empties_the_file(spark, scratch):
 
 
 def test_eleven_history_merges_keep_every_change(spark, scratch):
+    history = lambda: keyed.read_keyed(spark, scratch, keyed.NAME_HISTORY).count()
     for n in range(1, 12):
         day = spark.createDataFrame([response(n, n, name=f"name{n}")], COLUMNS)
-        history = social.merge_user_history_day(spark, day, scratch, f"r{n}")
-    assert history.count() == 11
-    assert social.merge_user_history_day(spark, day, scratch, "r11").count() == 11
+        keyed.merge_user_names(day, scratch, [dt.date(2024, 1, n)])
+    assert history() == 11
+    keyed.merge_user_names(day, scratch, [dt.date(2024, 1, 11)])
+    assert history() == 11
 
 
 def test_csv_columns_follow_each_file(spark, scratch):
