@@ -192,7 +192,7 @@ def group_near_duplicates(docs: DataFrame, row: str, words: int = 5, percent: in
     leaders = facts.join(copies.select(F.col("leader").alias("row")), "row", "left_semi")
     in_bands = leaders.select("row", "n_shingles", F.explode("bands").alias("band"))
     buckets = in_bands.groupBy("band").agg(
-        F.count(F.lit(1)).alias("members"), F.min("row").alias("first"), F.sum("n_shingles").alias("weight"), F.sum(F.shiftright(F.xxhash64("row"), 24)).alias("who")
+        F.count(F.lit(1)).alias("members"), F.min("row").alias("first"), F.struct(F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y")).alias("who")
     ).where("members > 1")
     members = _written(in_bands.join(buckets, "band"), "bucket-members")
 
@@ -202,16 +202,20 @@ def group_near_duplicates(docs: DataFrame, row: str, words: int = 5, percent: in
     links = _written(_pair_with(near, sets, {"hashes": "hashes"}).mapInArrow(_confirmed(percent), "a long, b long"), "confirmed")
     parts = connected_components(links)
 
-    # Buckets that still hold different components: compare all their members.  In a bucket of two
-    # that has been done, and buckets with the same members need it once.
+    # Buckets that still hold different components: compare the members outside the largest one, the
+    # strays, with all.  In a bucket of two that has been done, and buckets with the same members need
+    # it once.  Members of the largest component are copied once for each block of strays, usually once.
     placed = members.where("members > 2").join(parts.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
-    mixed = placed.groupBy("band", "members", "weight", "who").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    mixed = mixed.groupBy("members", "who").agg(F.min("band").alias("band"), F.first("weight").alias("weight"))
-    split = F.ceil(F.col("weight") / BLOCK).cast("int")
-    open_buckets = mixed.select("band", split.alias("split"))
-    mine = F.pmod(F.xxhash64("row"), F.col("split")).cast("int")
+    held = placed.groupBy("band", "members", "who", "component").agg(F.sum("n_shingles").alias("size"))
+    mixed = held.groupBy("band", "members", "who").agg(F.count(F.lit(1)).alias("parts"), F.sum("size").alias("weight"), F.max(F.struct("size", "component")).alias("home")).where("parts > 1")
+    mixed = mixed.groupBy("members", "who").agg(F.min(F.struct("band", "weight", "home")).alias("b")).select("b.band", "b.weight", F.col("b.home.size").alias("size"), F.col("b.home.component").alias("home"))
+    blocks_of = lambda weight: F.ceil(weight / BLOCK).cast("int")
+    open_buckets = mixed.select("band", "home", blocks_of(F.col("weight") - F.col("size")).alias("strays"), blocks_of(F.col("size")).alias("rest"))
+    at_home, drawn = F.col("component") == F.col("home"), F.xxhash64("row")
+    mine = F.when(at_home, F.col("strays") + F.pmod(drawn, F.col("rest"))).otherwise(F.pmod(drawn, F.col("strays"))).cast("int")
+    last = F.when(at_home, F.col("strays")).otherwise(F.col("strays") + F.col("rest")) - 1
     blocks = placed.select("band", "row", "component").join(open_buckets, "band").withColumn("mine", mine)
-    blocks = blocks.select("band", "row", "component", "mine", F.explode(F.sequence(F.lit(0), F.col("split") - 1)).alias("other"))
+    blocks = blocks.select("band", "row", "component", "mine", F.explode(F.sequence(F.lit(0), last)).alias("other")).where("mine <> other")
     blocks = blocks.select("band", "row", "component", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
     more = blocks.join(sets, "row").groupBy("band", "i", "j").applyInPandas(_compare_block(percent), "a long, b long")
     known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))

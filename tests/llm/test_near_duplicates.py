@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from strata.llm import near_duplicates as near_duplicate_groups
 from strata.llm.components import connected_components
 from strata.llm.near_duplicates import drop_near_duplicates, estimated_similarity, links_between, near_duplicates, registers, shingles
 from tests.conftest import data_root
@@ -40,8 +41,11 @@ def test_matches_all_pairs(spark, size):
     assert len(found) == len(docs) and {tuple(r) for r in found} == brute_force(docs)
 
 
-def test_chains_and_borderline_copies(spark, scratch):
-    """Versions that drift away from each other: links exist only between close ones."""
+@pytest.mark.parametrize("block", [near_duplicate_groups.BLOCK, 900])
+def test_chains_and_borderline_copies(spark, scratch, monkeypatch, block):
+    """Versions that drift away from each other: links exist only between close ones, also where buckets are
+    compared in many small blocks."""
+    monkeypatch.setattr(near_duplicate_groups, "BLOCK", block)
     words, rows = prose(7, 150).split(), []
     for i in range(150):
         words[(i * 37) % 150] = f"edit{i}"
