@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import churn, evaluation
+from strata.operators import churn, evaluation, thresholds
 from strata.session import scratch_path, use_utc
 from strata.sources.tables import load
 
@@ -45,6 +45,11 @@ def prediction_quality_check(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.prediction_quality_check(_scored(spark, root), load(spark, root, "churn_accounts"))
 
 
+def choose_churn_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Per model version: how well it ranks accounts, and the score from which on they should count as churning."""
+    return thresholds.churn_thresholds(_scored(spark, root))
+
+
 def train_churn_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fit on the deduplicated account extract, save the model, and report its metrics on its
     own training rows, which are kept beside the model as ``<model path>-summary``."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from strata.jobs import churn, churn_sql
-from strata.operators import evaluation
+from strata.operators import evaluation, thresholds
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -96,3 +96,32 @@ def test_metric_text_matches_shortest_round_trip(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(evaluation.shortest_decimal(df.x)).collect()]
     assert got == [repr(v) for v in values]
+
+
+def _threshold_by_hand(rows):
+    """(auc, threshold, f1, precision, recall, f1 at 0.5) from every pair and every score."""
+    pos, neg = ([p for y, p in rows if y == k] for k in (1, 0))
+
+    def at(t):
+        tp, fp = sum(p >= t for p in pos), sum(p >= t for p in neg)
+        return 2 * tp / (tp + fp + len(pos)) if tp + fp + len(pos) else 0, tp / (tp + fp) if tp + fp else 0, tp / len(pos) if pos else 0
+
+    auc = sum((p > q) + (p == q) / 2 for p in pos for q in neg) / (len(pos) * len(neg)) if pos and neg else None
+    best = max({p for _, p in rows}, key=lambda t: (at(t)[0], t))
+    return [auc, best, *at(best), at(0.5)[0]]
+
+
+def test_churn_thresholds_equal_trying_every_score(spark, lake):
+    rows = [tuple(r) for r in spark.read.parquet(f"{lake}/scored_examples.parquet").select("model_version", "label", "probability").collect()]
+    # Made up for the test: versions with one label alone, ties and no usable label.
+    rows += [("no churn", 0.0, 0.2), ("no churn", 0.0, 0.4), ("all churn", 1.0, 0.3), ("ties", 1.0, 0.7), ("ties", 0.0, 0.7), ("unlabelled", None, 0.1)]
+    found = {r.model_version: r for r in thresholds.churn_thresholds(spark.createDataFrame(rows, "model_version string, label double, probability double")).collect()}
+    versions = {}
+    for version, label, probability in rows:
+        if label in (0, 1):
+            versions.setdefault(version, []).append((label, probability))
+    assert set(found) == set(versions)
+    for version, own in versions.items():
+        assert found[version].n_rows == len(own)
+        for got, wanted in zip(found[version][2:], _threshold_by_hand(own), strict=True):
+            assert got == (None if wanted is None else pytest.approx(wanted))
