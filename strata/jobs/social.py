@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.payloads import ENGAGEMENT_PAGE_SCHEMA, PAGE_SHAPE_SCHEMA, SILVER_POST_COLUMNS, parse_page
-from strata.operators import engagement, explore, network, posts, requests, responses, users
+from strata.operators import engagement, explore, network, posts, requests, responses, topics, users
 from strata.plans import erasure, keyed
 from strata.plans import social as social_plans
 from strata.session import scratch_path, use_utc
@@ -308,12 +308,17 @@ def search_posts(spark: SparkSession, root: str, query: str | None = None, start
 def daily_engagement_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Daily engagement per saved search and creation date, with the search's label."""
     daily = engagement.daily_engagement(_engagement_posts(spark, root, "topic_id"), by=("topic_id",))
-    topics = load(spark, root, "search_topics").select("topic_id", "label")
-    return daily.join(topics, "topic_id", "left").select(
+    labels = load(spark, root, "search_topics").select("topic_id", "label")
+    return daily.join(labels, "topic_id", "left").select(
         "topic_id", "label", "created_date", "n_tweets", "n_like", "n_quote", "n_reply", "n_retweet"
     )
 
 
+def weekly_topic_report(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, authors, newcomers and engagement of every saved search by week, with its most liked post."""
+    return topics.weekly_topic_report(_responses(spark, root), load(spark, root, "search_topics"))
+
+
 def profile_post_columns(spark: SparkSession, root: str) -> DataFrame:
     """Column profile of the flattened post table: type, non-null and row counts."""
     flat = posts.kept_posts(_responses(spark, root)).select(*SILVER_POST_COLUMNS)
@@ -332,12 +337,12 @@ def build_search_requests(spark: SparkSession, root: str, start=None, end=None,
     """Per-day search requests of the saved topics over [start, end] (default: from the first
     topic start to twelve weeks after the last)."""
     use_utc(spark)
-    topics = load(spark, root, "search_topics")
+    saved = load(spark, root, "search_topics")
     if start is None or end is None:
-        row = topics.agg(F.min("active_from").alias("lo"), F.max("active_from").alias("hi")).first()
+        row = saved.agg(F.min("active_from").alias("lo"), F.max("active_from").alias("hi")).first()
         start = start or row["lo"]
         end = end or row["hi"] + dt.timedelta(weeks=DEFAULT_PLAN_WEEKS)
-    return requests.build_search_requests(topics, start, end, base_url)
+    return requests.build_search_requests(saved, start, end, base_url)
 
 
 def unfetched_search_days(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:

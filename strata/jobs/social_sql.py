@@ -459,3 +459,35 @@ SELECT created_date, sum(like_count)::BIGINT AS n_like,
             THEN sum(like_count * greatest((SELECT max(extract_date) FROM dated) - extract_date + 1, 0))::DOUBLE / sum(like_count) END AS inflation
 FROM dated GROUP BY created_date
 """
+
+WEEKLY_TOPIC_REPORT_SQL = "WITH" + RESPONSE_STATUS + """,
+pages AS (SELECT topic_id, fetched_at, response_id, from_json(json_extract(body, '$.data'), '["json"]') AS data FROM r WHERE ok),
+places AS (SELECT topic_id, fetched_at, response_id, unnest(data) AS post, generate_subscripts(data, 1) AS place FROM pages),
+found AS (
+  SELECT topic_id, post ->> 'id' AS id, post ->> 'author_id' AS author_id,
+         date_trunc('week', CASE WHEN regexp_matches(post ->> 'created_at', '^[0-9]{4}-[0-9]{2}-[0-9]{2}($|[T ])')
+                                 THEN TRY_CAST(substr(post ->> 'created_at', 1, 10) AS DATE) END)::DATE AS week,
+         coalesce(TRY_CAST(post -> 'public_metrics' ->> 'like_count' AS BIGINT), 0) AS likes,
+         coalesce(TRY_CAST(post -> 'public_metrics' ->> 'quote_count' AS BIGINT), 0) AS quotes,
+         coalesce(TRY_CAST(post -> 'public_metrics' ->> 'reply_count' AS BIGINT), 0) AS replies,
+         coalesce(TRY_CAST(post -> 'public_metrics' ->> 'retweet_count' AS BIGINT), 0) AS retweets,
+         fetched_at, response_id, place
+  FROM places
+),
+posts AS (
+  SELECT * FROM found WHERE id IS NOT NULL AND week IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic_id, id ORDER BY fetched_at DESC, response_id DESC, place DESC) = 1
+),
+marked AS (SELECT *, min(week) OVER (PARTITION BY topic_id, author_id) AS first_week FROM posts),
+weeks AS (
+  SELECT topic_id, week, count(*) AS n_posts, count(DISTINCT author_id) AS n_authors,
+         count(DISTINCT author_id) FILTER (WHERE week = first_week) AS n_new_authors,
+         sum(likes)::BIGINT AS n_like, sum(quotes)::BIGINT AS n_quote, sum(replies)::BIGINT AS n_reply,
+         sum(retweets)::BIGINT AS n_retweet, first(id ORDER BY likes DESC, id) AS top_post_id
+  FROM marked GROUP BY topic_id, week
+)
+SELECT w.topic_id, w.week, t.label, w.n_posts, w.n_authors, w.n_new_authors, w.n_like, w.n_quote, w.n_reply, w.n_retweet,
+       w.n_like - b.n_like AS like_change, w.top_post_id
+FROM weeks w LEFT JOIN weeks b ON b.topic_id = w.topic_id AND b.week = w.week - 7
+LEFT JOIN search_topics t ON t.topic_id = w.topic_id
+"""

@@ -27,6 +27,7 @@ CASES = [
     (social.read_silver_partitions, social_sql.READ_SILVER_PARTITIONS_SQL),
     (social.gold_snapshot_roundtrip, social_sql.GOLD_SNAPSHOT_ROUNDTRIP_SQL),
     (social.daily_engagement_by_topic, social_sql.DAILY_ENGAGEMENT_BY_TOPIC_SQL),
+    (social.weekly_topic_report, social_sql.WEEKLY_TOPIC_REPORT_SQL),
     (social.profile_post_columns, social_sql.PROFILE_POST_COLUMNS_SQL),
     (social.posts_with_authors, social_sql.POSTS_WITH_AUTHORS_SQL),
     (social.late_posts, social_sql.LATE_POSTS_SQL),
