@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import markets
+from strata.plans.markets import write_daily_prices
 from strata.session import scratch_path, use_utc
 from strata.sources.csv import CSV_OPTIONS
-from strata.sources.lake import clear_partitions, write_partitions
+from strata.sources.lake import clear_partitions
 from strata.sources.tables import load
 
 
@@ -111,9 +112,7 @@ def market_daily_load(
         .select("ticker", "ds")
         .distinct()
     )
-    write_partitions(
-        rows, f"{target}/bars", ["ticker", "ds"], "csv", CSV_OPTIONS, requested=landed
-    )
+    write_daily_prices(rows, f"{target}/bars", landed)
     catch_up = markets.missing_price_partitions(bars, symbols, start, end)
     catch_up.write.mode("overwrite").parquet(f"{target}/catch_up")
     return rows

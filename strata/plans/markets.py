@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from strata.operators import markets
 from strata.session import checkpoint_root
-from strata.sources.csv import CSV_OPTIONS, csv_rows
+from strata.sources.csv import CSV_OPTIONS, csv_rows, write_csv_folders
 from strata.sources.fetch import good_answer
-from strata.sources.lake import clear_partitions, path_exists, write_partitions
+from strata.sources.lake import clear_partitions, path_exists
 from strata.sources.recordings import Fetcher
 
 KEYS = ["ticker", "ds"]
@@ -31,7 +31,7 @@ PROVIDER_FIELDS = {
 
 def write_daily_prices(rows: DataFrame, target: str, requested: DataFrame) -> None:
     """Replace each requested (ticker, ds) folder, those without bars by empty ones."""
-    write_partitions(rows, target, KEYS, "csv", CSV_OPTIONS, requested=requested, keep_empty=True)
+    write_csv_folders(rows, target, KEYS, requested)
 
 
 def provider_bars(answers: DataFrame, *keys: str) -> DataFrame:

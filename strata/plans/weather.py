@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from strata.functions.dates import strict_date
 from strata.operators import weather
-from strata.sources.csv import CSV_OPTIONS, csv_rows
+from strata.sources.csv import csv_rows, write_csv_folders
 from strata.sources.fetch import good_answer
 from strata.sources.lake import path_exists, write_partitions
 from strata.sources.recordings import Fetcher
@@ -40,9 +40,9 @@ def weekly_load(forecasts: DataFrame, target: str) -> DataFrame:
     """
     raw = weather.raw_table(forecasts).persist(StorageLevel.MEMORY_AND_DISK)
     weeks = forecasts.select(*KEYS).distinct()
-    write_partitions(raw, f"{target}/raw", KEYS, "csv", CSV_OPTIONS, requested=weeks)
-    write_partitions(raw.select(*KEYS, "day", *weather.TEMPERATURE_COLUMNS), f"{target}/temperatures", KEYS, "csv", CSV_OPTIONS, requested=weeks)
-    write_partitions(raw.select(*KEYS, "day", *weather.CONDITION_COLUMNS), f"{target}/conditions", KEYS, "csv", CSV_OPTIONS, requested=weeks)
+    write_csv_folders(raw, f"{target}/raw", KEYS, weeks)
+    write_csv_folders(raw.select(*KEYS, "day", *weather.TEMPERATURE_COLUMNS), f"{target}/temperatures", KEYS, weeks)
+    write_csv_folders(raw.select(*KEYS, "day", *weather.CONDITION_COLUMNS), f"{target}/conditions", KEYS, weeks)
     unreadable = weather.latest_download_rows(forecasts).where(F.col("day").isNull()).drop("day")
     write_partitions(unreadable.withColumn("reason", F.lit("bad_date")), f"{target}/quarantine", KEYS, "parquet", requested=weeks)
     raw.unpersist()

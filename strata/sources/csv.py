@@ -9,15 +9,21 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import sys
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.lake import leaf_path, mounted_folder, path_exists, write_partitions
+
 # Writer options that keep text byte for byte: a header, doubled-quote escaping, and no trimming
 # of leading or trailing spaces (Spark's CSV writer trims by default).
 CSV_OPTIONS = {
@@ -73,6 +79,41 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     w.csv(path)
 
 
+def write_csv_folders(df: DataFrame, root: str, keys: list[str], requested: DataFrame) -> None:
+    """Replace the partitions ``root/key=value/...`` that ``df`` has rows for or ``requested`` lists, those
+    without rows by a header alone.
+
+    Made for very many small partitions, such as one a symbol and day.  In a mounted folder the tasks write one
+    file for each, ``part-rows.csv``: Spark's own writer starts processes there to set the permissions of every file
+    and folder, which takes far longer than the rows.  Other stores, and tables that Spark's writer began, are
+    left to it.
+    """
+    spark = df.sparkSession
+    folder = mounted_folder(spark, root)
+    if folder is None or path_exists(spark, f"{root}/_SUCCESS"):
+        write_partitions(df, root, keys, "csv", CSV_OPTIONS, requested=requested, keep_empty=True)
+        return
+    names = [c for c in df.columns if c not in keys]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft = f".{TaskContext.get().taskAttemptId()}.csv"
+        rows = ((values, line) for batch in batches for *values, line in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for values, lines in groupby(rows, itemgetter(0)):
+            leaf = leaf_path(folder, keys, values)
+            os.makedirs(leaf, exist_ok=True)
+            with open(f"{leaf}/{draft}", "w", encoding="utf-8", newline="") as out:
+                csv.writer(out, lineterminator="\n").writerow(names)
+                out.writelines(f"{line}\n" for _, line in lines if line is not None)
+            os.replace(f"{leaf}/{draft}", f"{leaf}/part-rows.csv")
+        yield from ()
+
+    lines = df.select(*keys, F.to_csv(F.struct(*names), CSV_OPTIONS).alias("line"))
+    lines = lines.unionByName(requested.select(*keys, F.lit(None).cast("string").alias("line")))
+    # The number of files decides how long a task takes, not the few bytes by which Spark would join tasks.
+    dealt = lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).sortWithinPartitions(*keys)
+    dealt.mapInArrow(write, "written int").write.format("noop").mode("overwrite").save()
+
+
 def csv_rows(texts: DataFrame, column: str, *names: str) -> DataFrame:
     """The records of CSV texts held in ``column``: one row for each, with the other columns of ``texts``.
 
