@@ -34,12 +34,20 @@ CSV_OPTIONS = {
 }
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Files under ``path``, grouped by their first line."""
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line (``header``) of each file (``file_path``) under ``path``."""
     lines = spark.read.text(path).select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    headers = lines.where("block = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header")
-    return [[unquote(f) for f in row["files"]] for row in groups.collect()]
+    return lines.where("block = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+
+
+def _text_schema(header: str, file: str) -> T.StructType | None:
+    """The columns that Spark finds for a header, all text, or None where it has to look itself: at names that
+    repeat, also in the file's folders, and at headers of several lines."""
+    names = [name or f"_c{k}" for k, name in enumerate(next(csv.reader([header]), []))]
+    plain = header.count('"') % 2 == 0 and not header.startswith("\ufeff") and len({n.lower() for n in names}) == len(names)
+    if not names or not plain or any(f"/{n.lower()}=" in file.lower() for n in names):
+        return None
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, base_path: str | None = None) -> DataFrame:
@@ -53,12 +61,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         .option("multiLine", "true")
         .option("inferSchema", "false")
     )
-    groups = _files_by_header(spark, path)
+    headers = _headers(spark, path)
+    kinds = headers.groupBy("header").agg(F.min("file_path").alias("file")).orderBy("header").collect()
+    groups = [(path, _text_schema(*kind)) for kind in kinds] or [(path, None)]
+    if len(kinds) > 1:
+        listed = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
+        files = {row["header"]: [unquote(f) for f in row["files"]] for row in listed}
+        groups = [(files[header], _text_schema(header, file)) for header, file in kinds]
     if base_path or len(groups) > 1:
         reader = reader.option("basePath", base_path or path)
     df = None
-    for files in groups if len(groups) > 1 else [path]:
-        part = reader.csv(files)
+    for files, columns in groups:
+        # With the columns known, Spark needn't list all files once more to find a first line.
+        part = reader.csv(files, schema=columns)
         part = part.drop(*[c for c in part.columns if c == "" or (c.startswith("_c") and c[2:].isdigit())])
         df = part if df is None else df.unionByName(part, allowMissingColumns=True)
     if schema is None:
