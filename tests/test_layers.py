@@ -72,6 +72,14 @@ def test_cumulative_replay_in_one_job(spark, scratch, hand_responses):
     assert snapshots == 2
 
 
+def test_cumulative_copies_are_compressed(spark, scratch, hand_responses):
+    plans.land_bronze(hand_responses, scratch)
+    plans.cumulative_replay(spark, scratch, D1, D2)
+    for table in ("tweet", "user"):
+        names = [n for _, _, files in os.walk(f"{scratch}/silver/{table}") for n in files if n.startswith("part-")]
+        assert names and all(n.endswith(".json.gz") for n in names)
+
+
 def test_rerun_is_idempotent_and_empty_rerun_clears(spark, scratch, hand_responses):
     plans.land_bronze(hand_responses, scratch)
     first = sorted(read_bronze(spark, f"{scratch}/bronze").select("response_id", "body").collect())
