@@ -94,6 +94,16 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     w.csv(path)
 
 
+def deal_folders(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows sorted by ``keys`` and dealt evenly to as many tasks as a shuffle has, each folder to one of them.
+
+    The number of files decides how long a task takes, not the few bytes by which Spark would join tasks.  Rows
+    grouped by the keys before are dealt anew by a hash, as Spark would leave them in their joined tasks.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys)
+
+
 def write_csv_folders(df: DataFrame, root: str, keys: list[str], requested: DataFrame) -> None:
     """Replace the partitions ``root/key=value/...`` that ``df`` has rows for or ``requested`` lists, those
     without rows by a header alone.
@@ -124,9 +134,7 @@ def write_csv_folders(df: DataFrame, root: str, keys: list[str], requested: Data
 
     lines = df.select(*keys, F.to_csv(F.struct(*names), CSV_OPTIONS).alias("line"))
     lines = lines.unionByName(requested.select(*keys, F.lit(None).cast("string").alias("line")))
-    # The number of files decides how long a task takes, not the few bytes by which Spark would join tasks.
-    dealt = lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys).sortWithinPartitions(*keys)
-    dealt.mapInArrow(write, "written int").write.format("noop").mode("overwrite").save()
+    deal_folders(lines, keys).mapInArrow(write, "written int").write.format("noop").mode("overwrite").save()
 
 
 def csv_rows(texts: DataFrame, column: str, *names: str) -> DataFrame:

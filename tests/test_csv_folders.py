@@ -5,7 +5,7 @@ import pytest
 
 from strata.plans.markets import write_daily_prices
 from strata.plans.weather import FORECAST_FIELDS, weekly_load
-from strata.sources.csv import read_csv, write_csv_folders
+from strata.sources.csv import deal_folders, read_csv, write_csv_folders
 
 DAYS = [dt.date(2024, 1, 1) + dt.timedelta(days=k) for k in range(40)]
 
@@ -49,6 +49,14 @@ def test_a_table_of_sparks_own_files_is_continued(spark, scratch):
     assert {(r.t, int(r.k)) for r in read_csv(spark, scratch).collect()} == {("x", 5), ("z", 3)}
 
 
+def test_folders_of_grouped_rows_are_dealt_to_all_tasks(spark):
+    days = spark.createDataFrame([("AAA", d) for d in DAYS], "ticker string, ds date")
+    grouped = days.distinct().unionByName(days.groupBy("ticker", "ds").count().drop("count"))
+    dealt = deal_folders(grouped, ["ticker", "ds"]).mapInArrow(lambda batches: batches, "ticker string, ds date").rdd.glom().collect()
+    assert len(dealt) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(r.ds for part in dealt for r in set(part)) == DAYS
+
+
 def test_days_without_bars_take_no_job_each(spark, scratch, n_jobs):
     bars = spark.createDataFrame([], "ticker string, ds date, ts timestamp, open double")
     days = spark.createDataFrame([("AAA", d) for d in DAYS], "ticker string, ds date")
