@@ -7,11 +7,18 @@ those of its words in order.  Remembering the words makes encoding several times
 from __future__ import annotations
 
 import os
+import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 1
+# Lower-case Latin letters with punctuation after them, in which normalising changes nothing.
+_PLAIN = re.compile(r"([a-zß-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# Vocabularies of byte pairs hold bytes as printable characters: those that are none follow from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 _loaded: dict[str, "WordTokenizer"] = {}
 
 
@@ -32,35 +39,44 @@ class WordTokenizer:
         self._tokenizer, self._max_words = Tokenizer.from_file(path), max_words
         self._ids: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
+        self._punctuation: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
         self._separator = self._encode("\x01")[0]
-        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
-        self._ends_word[[i for word, i in self._tokenizer.get_vocab().items() if word.endswith("</w>")]] = True
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode words many at a time.
+        """Encode new words.
 
-        A word of letters alone is one piece, whose last id marks the end of a word.  Other words are
-        set apart by a character that none of them contains.
+        Letters are one piece, and punctuation after them is another, so most words go to the vocabulary's
+        model as they are.  The rest is encoded many at a time, set apart by a character that none of them contains.
         """
-        letters, mixed = [], []
+        rest, known, punctuation, split = [], self._ids, self._punctuation, self._model.tokenize
         for w in words:
-            if b"<|" in w or b"\x01" in w:
-                self._ids[w] = self._encode(w.decode()).tobytes()
-            else:
-                (letters if w.isalpha() or w.decode().isalpha() else mixed).append(w)
-        ids = self._encode(b" ".join(letters).decode())
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) == len(letters):
-            self._store(letters, ids, [0, *ends.tolist()][: len(ends)], ends.tolist())
-        else:
-            mixed += letters
-        if mixed:
-            ids = self._encode(b" \x01 ".join(mixed).decode())
+            text = w.decode().lower()
+            plain = _PLAIN.fullmatch(text)
+            if plain is None:
+                if b"<|" in w or b"\x01" in w:
+                    known[w] = self._encode(w.decode()).tobytes()
+                else:
+                    rest.append(w)
+                continue
+            letters, end = plain.groups()
+            ids = known.get(letters.encode()) if end else None
+            if ids is None:
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(_BYTE_NAMES)
+                ids = array("I", [t.id for t in split(letters)]).tobytes()
+            if end:
+                if end not in punctuation:
+                    punctuation[end] = self._encode(end).tobytes()
+                ids += punctuation[end]
+            known[w] = ids
+        if rest:
+            ids = self._encode(b" \x01 ".join(rest).decode())
             ends = np.flatnonzero(ids == self._separator).tolist()
-            self._store(mixed, ids, [0, *[e + 1 for e in ends]], [*ends, len(ids)])
+            self._store(rest, ids, [0, *[e + 1 for e in ends]], [*ends, len(ids)])
 
     def _store(self, words: list[bytes], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
         raw = ids.tobytes()

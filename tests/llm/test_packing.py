@@ -18,6 +18,14 @@ def test_words_encode_as_the_whole_text(text):
         assert np.frombuffer(encoder.encode([text and text.encode()])[0], "<u4").tolist() == ids_of(text)
 
 
+def test_words_of_letters_need_no_call_of_the_whole_tokenizer(monkeypatch):
+    encoder, whole, calls = WordTokenizer(vocabulary_path()), WordTokenizer._encode, []
+    monkeypatch.setattr(WordTokenizer, "_encode", lambda self, text: calls.append(text) or whole(self, text))
+    text = "Größe, naïve token. Tokens!! (a) l'été 42 größe."
+    assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == ids_of(text)
+    assert sorted(calls[:-1]) == ["!!", ",", "."] and set(calls[-1].split(" \x01 ")) == {"(a)", "l'été", "42"}
+
+
 def check(packed, rows, size):
     sequences, pieces = {}, {}
     for r in packed.collect():
