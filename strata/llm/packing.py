@@ -121,15 +121,12 @@ def _pack_texts(path: str, size: int, count: int):
         encoder, windows, end = tokenizer(path), Windows(size, count), np.array([END_ID], "<u4").tobytes()
 
         def rows() -> Iterator[tuple]:
-            for batch in batches:
-                for i in range(0, batch.num_rows, 200):
-                    part = batch.slice(i, 200)
-                    for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist()), strict=True):
-                        ids += end
-                        tokens = len(ids) // 4
-                        for start in range(0, tokens, size):
-                            piece = ids[4 * start : 4 * (start + size)]
-                            yield from windows.place((doc_id, start, len(piece) // 4, tokens, piece))
+            for doc_id, ids in encoder.encode_rows(batches):
+                ids += end
+                tokens = len(ids) // 4
+                for start in range(0, tokens, size):
+                    piece = ids[4 * start : 4 * (start + size)]
+                    yield from windows.place((doc_id, start, len(piece) // 4, tokens, piece))
             yield from windows.close(last=False)
 
         yield from _batches(rows(), _task())

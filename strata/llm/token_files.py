@@ -3,9 +3,10 @@
 A file table holds segments of whole documents in ascending order of doc_id.  A segment's ids are cut
 into blocks, each coded on its own from a fresh state and with its own checksum, so that a damaged
 block is noticed and spoils no other.  The coder mixes three predictions of the next id: the id that
-last followed the two ids before it, the one that last followed the id before it, and how common each
-id is in the segment.  The share of each adapts to how often it was right, and the mixture drives a
-range coder.  Blocks are coded side by side, one id of every block at a time.
+lately followed the two ids before it, the one that lately followed the id before it, and how common
+each id is in the segment.  The share of each adapts to how often it was right, and the mixture drives
+a range coder.  A block's ids are dealt to streams of neighbouring ids, which are coded side by side,
+one id of every stream at a time, and learn from each other.
 """
 
 from __future__ import annotations
@@ -23,48 +24,62 @@ from strata.llm.tokens import END_ID, tokenizer, vocabulary_path
 from strata.session import scratch_path
 from strata.sources.tables import load
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1 << 21
+STREAM_IDS = 512
 # Ids after which a segment is closed; a longer document makes a longer segment.
 SEGMENT_IDS = 2_000_000
-_SLOTS = 1 << 11  # contexts remembered for each block and order
-_TOTAL = 16  # bits of the probabilities
+_PAIRS = 1 << 18  # contexts of two ids that a block remembers
+_SHARE, _TOTAL = 12, 16  # bits of the shares and of the ids' frequencies
+_ALL = _SHARE + _TOTAL
 _U = np.uint64
-_LOW48, _TOP = _U((1 << 48) - 1), _U(1 << 32)
 
 
 class _Mixer:
-    """Predictions and their shares for many blocks at once; encoder and decoder keep equal copies."""
-
-    def __init__(self, blocks: int):
-        self.rows = np.arange(blocks) * _SLOTS
-        self.next = [np.full(blocks * _SLOTS, -1, np.int32) for _ in range(2)]
-        self.right = [np.zeros(blocks * _SLOTS, np.int8) for _ in range(2)]
-        # Hits per 2^12 by order and by how often the context has been right of late.
-        self.share = [np.tile(np.array([400, 1800, 2600, 3200], np.int32), (blocks, 1)).ravel() for _ in range(2)]
-        self.previous = np.zeros((2, blocks), np.int64)
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For the first ``n`` blocks: the ids that orders 2 and 1 predict, and their probabilities."""
-        one, two = self.previous[0, :n], self.previous[1, :n]
-        self.at = [self.rows[:n] + ((one * 40503 + two * 30011) >> 3 & _SLOTS - 1), self.rows[:n] + (one * 25173 >> 2 & _SLOTS - 1)]
-        self.guess = [self.next[k][self.at[k]] for k in range(2)]
-        self.state = [np.arange(n) * 4 + self.right[k][self.at[k]] for k in range(2)]
-        p = [self.share[k][self.state[k]].astype(np.int64) << (_TOTAL - 12) for k in range(2)]
-        p[0][self.guess[0] < 0] = 0
-        p[1][(self.guess[1] < 0) | (self.guess[1] == self.guess[0])] = 0
-        p[1] = p[1] * ((1 << _TOTAL) - p[0]) >> _TOTAL
-        return self.guess[0], self.guess[1], p[0], p[1]
+    """Predictions of the next id of every stream and their shares; encoder and decoder keep equal copies.
+
+    Ids are numbered from 1 by their place among the segment's; 0 stands for none.
+    """
+
+    def __init__(self, streams: int, kinds: int):
+        # For each context the id that is expected, and in the lowest 3 bits how far it has proven right.
+        self.expected = np.zeros(_PAIRS + kinds + 1, np.int32)
+        self.share = np.tile(np.array([400, 1800, 2600, 3200, 3400, 3600, 3700, 3800]), 2)  # by order and proof
+        self.last, self.before = np.zeros(streams, np.int64), np.zeros(streams, np.int64)
+        self.at = np.zeros((2, streams), np.int64)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids that orders 2 and 1 expect, the share of order 2, and that of both."""
+        np.add(self.last * 25173, self.before * 40503, out=self.at[0])
+        self.at[0] >>= 4
+        self.at[0] &= _PAIRS - 1
+        np.add(self.last, _PAIRS, out=self.at[1])
+        found = self.expected.take(self.at)
+        self.proof, self.guess = found & 7, found >> 3
+        self.proof[1] += 8
+        two, one = self.share.take(self.proof)
+        one *= (1 << _SHARE) - two
+        one >>= _SHARE
+        one *= self.guess[0] != self.guess[1]
+        one += two
+        return self.guess, two, one
 
     def learn(self, ids: np.ndarray) -> None:
-        n = len(ids)
-        for k in range(2):
-            hit = self.guess[k] == ids
-            share = self.share[k][self.state[k]]
-            self.share[k][self.state[k]] = np.clip(share + np.where(hit, (4096 - share) >> 4, -(share >> 4)), 64, 3900)
-            self.right[k][self.at[k]] = np.where(hit, np.minimum(self.right[k][self.at[k]] + 1, 3), 0)
-            self.next[k][self.at[k]] = ids
-        self.previous[1, :n] = self.previous[0, :n]
-        self.previous[0, :n] = ids
+        ids = ids.astype(np.int32)
+        right, proof = self.guess == ids, self.proof
+        wrong, hits = np.bincount((proof + (right << np.int32(4))).ravel(), minlength=32).reshape(2, 16)
+        seen = wrong + hits
+        self.share += ((hits << _SHARE) // np.maximum(seen, 1) - self.share) * np.minimum(seen, 64) >> 8
+        np.clip(self.share, 16, (1 << _SHARE) - 16, out=self.share)
+        # A miss costs an id some of its proof; without any it is replaced.
+        proof[1] -= 8
+        kept = (proof > 0) | right
+        proof += right
+        proof += right
+        proof -= 1
+        np.clip(proof, 0, 7, out=proof)
+        proof |= np.where(kept, self.guess, ids) << 3
+        self.expected[self.at] = proof
+        self.before, self.last = self.last, ids.astype(np.int64)
 
 
 class _Frequencies:
@@ -86,108 +101,89 @@ class _Frequencies:
         return cls(kinds.astype(np.int64), parts)
 
 
-def _lengths(total: int) -> np.ndarray:
-    """Ids of each block; only the last is shorter."""
-    return np.array([min(BLOCK_IDS, total - i) for i in range(0, total, BLOCK_IDS)])
-
-
-def _narrow(low: np.ndarray, width: np.ndarray, start: np.ndarray, part: np.ndarray) -> None:
-    unit = width >> _U(_TOTAL)
-    low += start.astype(_U) * unit
-    width[:] = part.astype(_U) * unit
-
-
-def _settle(low: np.ndarray, width: np.ndarray, moved) -> None:
-    """Widen narrow intervals by moving their first 16-bit word out, with ``moved(blocks, words)``.
-
-    An interval that crosses a word boundary is cut there, so a word never changes after it has moved.
-    """
-    blocks = np.flatnonzero(width < _TOP)
-    while len(blocks):
-        start = low[blocks]
-        width[blocks] = np.minimum(width[blocks], _TOP - (start & (_TOP - _U(1)))) << _U(16)
-        low[blocks] = start << _U(16) & _LOW48
-        moved(blocks, start >> _U(32))
-        blocks = blocks[width[blocks] < _TOP]
+def _shape(total: int) -> tuple[int, int]:
+    """Steps and streams of a block; the last streams are filled up with ids that are not read."""
+    streams = -(-total // STREAM_IDS)
+    return -(-total // streams), streams
+
+
+def _encode(ids: np.ndarray, common: _Frequencies) -> bytes:
+    steps, streams = _shape(len(ids))
+    number = np.zeros(int(common.kinds[-1]) + 1, np.int64)
+    number[common.kinds] = np.arange(1, len(common.kinds) + 1)
+    table = np.ones(steps * streams, np.int64)
+    table[: len(ids)] = number.take(ids)
+    table = np.ascontiguousarray(table.reshape(streams, steps).T)
+    # Where each id's part of the mixture starts, and its width, in parts of 2^_ALL.
+    starts, widths = np.empty_like(table), np.empty_like(table)
+    mixer = _Mixer(streams, len(common.kinds))
+    for now, start, width in zip(table, starts, widths, strict=True):
+        guess, two, both = mixer.predict()
+        rest = (1 << _SHARE) - both
+        two, both = two << _TOTAL, both << _TOTAL
+        np.multiply(common.parts.take(now - 1), rest, out=width)
+        np.multiply(common.starts.take(now - 1), rest, out=start)
+        start += both
+        by_two, by_one = guess == now.astype(np.int32)
+        by_one &= both > two
+        np.copyto(start, two, where=by_one)
+        np.copyto(width, both - two, where=by_one)
+        np.copyto(start, 0, where=by_two)
+        np.copyto(width, two, where=by_two)
+        mixer.learn(now)
+    # The last id is coded first, so that the decoder meets the first one first.
+    state = np.full(streams, 1 << 31, _U)
+    words, moved = np.empty(table.shape, "<u4"), np.empty(table.shape, bool)
+    for step in range(steps - 1, -1, -1):
+        width = widths[step].view(_U)
+        words[step] = state
+        np.greater_equal(state, width << _U(63 - _ALL), out=moved[step])
+        np.right_shift(state, _U(32), out=state, where=moved[step])
+        whole = state // width
+        state += whole * (_U(1 << _ALL) - width)
+        state += starts[step].view(_U)
+    return state.astype("<u8").tobytes() + words[moved].tobytes()
+
+
+def _decode(coded: bytes, total: int, common: _Frequencies) -> np.ndarray:
+    steps, streams = _shape(total)
+    coded = coded.ljust(8 * streams, b"\0")
+    state, words, at = np.frombuffer(coded, "<i8", streams).copy(), np.frombuffer(coded, "<u4", offset=8 * streams), 0
+    table, mixer = np.empty((steps, streams), np.int64), _Mixer(streams, len(common.kinds))
+    for now in table:
+        guess, two, both = mixer.predict()
+        rest = (1 << _SHARE) - both
+        two, both = two << _TOTAL, both << _TOTAL
+        slot = state & (1 << _ALL) - 1
+        kind = common.of_slot.take(((slot - both) / rest).astype(np.int64), mode="clip")
+        width, start = common.parts.take(kind) * rest, common.starts.take(kind) * rest
+        start += both
+        np.add(kind, 1, out=now)
+        by_one, by_two = slot < both, slot < two
+        for chosen, first, wide, ids in ((by_one, two, both - two, guess[1]), (by_two, 0, two, guess[0])):
+            np.copyto(start, first, where=chosen)
+            np.copyto(width, wide, where=chosen)
+            np.copyto(now, ids, where=chosen)
+        state >>= _ALL
+        state *= width
+        slot -= start
+        state += slot
+        # A damaged block may ask for more words than there are; its checksum tells.
+        more = np.flatnonzero(state < 1 << 31)[: len(words) - at]
+        state[more] = state[more] << 32 | words[at : at + len(more)]
+        at += len(more)
+        mixer.learn(now)
+    return common.kinds.take(table.T.ravel()[:total] - 1, mode="clip").astype("<u4")
 
 
 def encode_blocks(ids: np.ndarray, common: _Frequencies) -> list[bytes]:
     """Code ``ids`` in blocks of BLOCK_IDS."""
-    lengths = _lengths(len(ids))
-    table = np.zeros(len(lengths) * BLOCK_IDS, np.int32)
-    table[: len(ids)] = ids
-    table = np.ascontiguousarray(table.reshape(-1, BLOCK_IDS).T)
-    rank = np.searchsorted(common.kinds, table)
-    mixer, out, at = _Mixer(len(lengths)), np.zeros((len(lengths), 3 * BLOCK_IDS + 4), "<u2"), np.zeros(len(lengths), np.int64)
-    low, width = np.zeros(len(lengths), _U), np.full(len(lengths), 1 << 48, _U)
-
-    def moved(blocks: np.ndarray, words: np.ndarray) -> None:
-        out[blocks, at[blocks]] = words
-        at[blocks] += 1
-
-    for step in range(BLOCK_IDS):
-        n = int((lengths > step).sum())
-        if not n:
-            break
-        now = table[step, :n]
-        two, one, p_two, p_one = mixer.predict(n)
-        by_two = (two == now) & (p_two > 0)
-        by_one = (one == now) & (p_one > 0)
-        both = p_two + p_one
-        start = np.where(by_two, 0, np.where(by_one, p_two, both))
-        _narrow(low[:n], width[:n], start, np.where(by_two, p_two, np.where(by_one, p_one, (1 << _TOTAL) - both)))
-        _settle(low[:n], width[:n], moved)
-        rest = np.flatnonzero(~(by_two | by_one))
-        if len(rest):
-            kind, some, wide = rank[step, rest], low[rest], width[rest]
-            _narrow(some, wide, common.starts[kind], common.parts[kind])
-            low[rest], width[rest] = some, wide
-            _settle(low[:n], width[:n], moved)
-        mixer.learn(now)
-    moved(np.arange(len(lengths)), low + (_TOP - _U(1)) >> _U(32))
-    return [out[i, : at[i]].tobytes() for i in range(len(lengths))]
+    return [_encode(ids[i : i + BLOCK_IDS], common) for i in range(0, len(ids), BLOCK_IDS)]
 
 
 def decode_blocks(blocks: list[bytes], total: int, common: _Frequencies) -> np.ndarray:
     """The ``total`` ids of coded blocks."""
-    lengths = _lengths(total)
-    words = np.zeros((len(blocks), max(map(len, blocks), default=0) // 2 + 8), _U)
-    for i, block in enumerate(blocks):
-        words[i, : len(block) // 2] = np.frombuffer(block, "<u2")
-    mixer, at = _Mixer(len(blocks)), np.full(len(blocks), 3)
-    ahead = words[:, 0] << _U(32) | words[:, 1] << _U(16) | words[:, 2]  # the coded number less the interval's start
-    low, width, table = np.zeros(len(blocks), _U), np.full(len(blocks), 1 << 48, _U), np.zeros((BLOCK_IDS, len(blocks)), np.int32)
-
-    def moved(chosen: np.ndarray, _) -> None:
-        # A damaged block may ask for more words than there are; its checksum tells.
-        ahead[chosen] = ahead[chosen] << _U(16) | words[chosen, np.minimum(at[chosen], words.shape[1] - 1)]
-        at[chosen] += 1
-
-    for step in range(BLOCK_IDS):
-        n = int((lengths > step).sum())
-        if not n:
-            break
-        two, one, p_two, p_one = mixer.predict(n)
-        unit = width[:n] >> _U(_TOTAL)
-        slot = np.minimum(ahead[:n] // unit, _U((1 << _TOTAL) - 1)).astype(np.int64)
-        both = p_two + p_one
-        by_two, rest = slot < p_two, slot >= both
-        start = np.where(by_two, 0, np.where(rest, both, p_two))
-        ahead[:n] -= start.astype(_U) * unit
-        _narrow(low[:n], width[:n], start, np.where(by_two, p_two, np.where(rest, (1 << _TOTAL) - both, p_one)))
-        _settle(low[:n], width[:n], moved)
-        now, rest = np.where(by_two, two, one), np.flatnonzero(rest)
-        if len(rest):
-            some, wide = low[rest], width[rest]
-            unit = wide >> _U(_TOTAL)
-            kind = common.of_slot[np.minimum(ahead[rest] // unit, _U((1 << _TOTAL) - 1)).astype(np.int64)]
-            ahead[rest] -= common.starts[kind].astype(_U) * unit
-            _narrow(some, wide, common.starts[kind], common.parts[kind])
-            low[rest], width[rest], now[rest] = some, wide, common.kinds[kind]
-            _settle(low[:n], width[:n], moved)
-        table[step, :n] = now
-        mixer.learn(now)
-    return table.T.ravel()[:total].astype("<u4")
+    return np.concatenate([_decode(block, min(BLOCK_IDS, total - i * BLOCK_IDS), common) for i, block in enumerate(blocks)])
 
 
 SEGMENTS = pa.schema(
@@ -217,16 +213,13 @@ def write_files(docs: DataFrame, path: str, vocabulary: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, part = tokenizer(vocabulary), np.array([END_ID], "<u4").tobytes(), TaskContext.get().partitionId()
         doc_ids, texts, size, start = [], [], 0, 0
-        for whole in batches:
-            for i in range(0, whole.num_rows, 200):
-                batch = whole.slice(i, 200)
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
-                    doc_ids.append(doc_id)
-                    texts.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= SEGMENT_IDS:
-                        yield _segment(part, start, doc_ids, texts)
-                        doc_ids, texts, size, start = [], [], 0, start + size
+        for doc_id, ids in encoder.encode_rows(batches):
+            doc_ids.append(doc_id)
+            texts.append(ids + end)
+            size += len(ids) // 4 + 1
+            if size >= SEGMENT_IDS:
+                yield _segment(part, start, doc_ids, texts)
+                doc_ids, texts, size, start = [], [], 0, start + size
         if texts:
             yield _segment(part, start, doc_ids, texts)
 

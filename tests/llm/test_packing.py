@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,6 +27,14 @@ def test_words_of_letters_need_no_call_of_the_whole_tokenizer(monkeypatch):
     assert sorted(calls[:-1]) == ["!!", ",", "."] and set(calls[-1].split(" \x01 ")) == {"(a)", "l'été", "42"}
 
 
+def test_rows_of_any_length_encode_together():
+    texts = ["Ab, ab", None, "", " \n ", "x" * 50, "<|endoftext|> Ab", "é 7"] * 3
+    batches = [pa.record_batch({"doc_id": pa.array(range(n)), "text": pa.array([t and t.encode() for t in texts[:n]], pa.binary())}) for n in (21, 0, 3)]
+    found = list(WordTokenizer(vocabulary_path()).encode_rows(batches, size=9))
+    assert [i for i, _ in found] == [*range(21), *range(3)]
+    assert [np.frombuffer(ids, "<u4").tolist() for _, ids in found] == [ids_of(t) for t in [*texts, *texts[:3]]]
+
+
 def check(packed, rows, size):
     sequences, pieces = {}, {}
     for r in packed.collect():

@@ -50,6 +50,26 @@ def test_blocks_round_trip(n):
         assert (decode_blocks(encode_blocks(ids, common), n, common) == ids).all()
 
 
+def test_predictions_are_learned_by_all_streams_of_a_block():
+    """Coding steps are few and wide, and what one stream has seen shortens the others."""
+    phrase = np.random.default_rng(1).integers(0, 40_000, 3000).astype("<u4")
+    ids = np.tile(phrase, 50)
+    common = _Frequencies.count(ids)
+    coded = encode_blocks(ids, common)
+    assert len(coded) == 1 and 8 * len(coded[0]) < 1.5 * len(ids)
+    assert (decode_blocks(coded, len(ids), common) == ids).all()
+
+
+def test_damaged_and_cut_blocks_decode_to_other_ids():
+    ids = np.random.default_rng(2).integers(0, 900, 5000).astype("<u4")
+    common = _Frequencies.count(ids)
+    (coded,) = encode_blocks(ids, common)
+    # Blocks damaged on purpose: bytes turned over, cut off and missing.
+    for damaged in (coded[:900] + bytes(255 - b for b in coded[900:1000]) + coded[1000:], coded[:-400], b"", bytes(255 - b for b in coded)):
+        found = decode_blocks([damaged], len(ids), common)
+        assert len(found) == len(ids) and (found != ids).any()
+
+
 def test_files_hold_documents_in_order_and_notice_damage(spark, scratch):
     write_files(documents(spark), f"{scratch}/t", vocabulary_path())
     rows = sorted(read_files(spark, f"{scratch}/t").collect(), key=lambda r: r.start)
