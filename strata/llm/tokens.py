@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -23,7 +24,8 @@ _PLAIN = re.compile(r"([a-zß-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 _MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Vocabularies of byte pairs hold bytes as printable characters: those that are none follow from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_NAMES = "".join(chr(b if b in _PRINTABLE else 256 + _OTHERS.index(b)) for b in range(256))
 _loaded: dict[str, "WordTokenizer"] = {}
 
 
@@ -75,7 +77,7 @@ class WordTokenizer:
             ids = known.get(letters.encode()) if end else None
             if ids is None:
                 if not letters.isascii():
-                    letters = letters.encode().decode("latin-1").translate(_BYTE_NAMES)
+                    letters = charmap_decode(letters.encode(), "strict", _BYTE_NAMES)[0]
                 ids = array("I", [t.id for t in split(letters)]).tobytes()
             if end:
                 if end not in punctuation:
